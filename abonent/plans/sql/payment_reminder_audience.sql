@@ -1,0 +1,50 @@
+-- Subscribers who must top up before their billing day two days after
+-- 2025-03-01 00:00 UTC (local zone UTC+5), written in outer-join style.
+WITH prof AS (
+    SELECT uid,
+           max(CASE WHEN "key" = 'ext_discount_extended' THEN "value" END) AS x_ext,
+           max(CASE WHEN "key" = 'ext_discount_global' THEN "value" END) AS x_glob,
+           max(CASE WHEN "key" = 'ext_discount_global_fixed' THEN "value" END) AS x_gfix,
+           max(CASE WHEN "key" = 'ext_discount_packet' THEN "value" END) AS x_pack,
+           max(CASE WHEN "key" = 'ext_discount_packet_fixed' THEN "value" END) AS x_pfix
+    FROM users_custom_fields
+    GROUP BY uid
+),
+num AS (
+    SELECT uid, x_ext, x_glob, x_gfix, x_pack, x_pfix,
+           CASE WHEN x_glob IS NULL THEN NULL ELSE coalesce(TRY_CAST(nullif(regexp_extract(x_glob, '^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))', 1), '') AS DECIMAL(12,4)), 0) END AS x_gnum,
+           CASE WHEN x_pack IS NULL THEN NULL ELSE coalesce(TRY_CAST(nullif(regexp_extract(x_pack, '^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))', 1), '') AS DECIMAL(12,4)), 0) END AS x_pnum
+    FROM prof
+),
+rated AS (
+    SELECT u.uid, u."user", u.sms_tel, u.deposit, u.credit, u.credit_unlimited,
+           p.fixed_cost, p.razresh_minus, n.*,
+           CASE WHEN u.real_ip = 0 OR u.real_ipfree = 1 THEN 0
+                WHEN u.real_price = 0 THEN p.real_price END AS ip_fee
+    FROM users u
+    LEFT JOIN packets p ON p.gid = u.gid
+    LEFT JOIN num n ON n.uid = u.uid
+    WHERE u.state = 1 AND p.fixed = 11 AND u.blocked = 0
+      AND u.sms_tel IS NOT NULL AND u.sms_tel <> ''
+      AND u.date_abonka = 3
+),
+charged AS (
+    SELECT *,
+           fixed_cost + ip_fee - CASE
+               WHEN x_ext IS NULL OR x_ext = '0' THEN
+                   CASE WHEN x_glob IS NULL OR x_glob = '0' THEN 0
+                        WHEN x_gfix IS NULL OR x_gfix = '0' THEN (fixed_cost + ip_fee) * x_gnum * 0.01
+                        ELSE x_gnum END
+               ELSE
+                   CASE WHEN x_pack IS NULL OR x_pack = '0' THEN 0
+                        WHEN x_pfix IS NULL OR x_pfix = '0' THEN fixed_cost * x_pnum * 0.01
+                        ELSE x_pnum END
+           END AS charge,
+           deposit + CASE WHEN credit_unlimited = 1 THEN credit ELSE 0 END + razresh_minus AS funds
+    FROM rated
+)
+SELECT uid, "user", sms_tel,
+       CAST(abs(round(CAST(funds - charge AS DECIMAL(38,12)), 2)) AS DECIMAL(38,2)) AS amount,
+       '3 марта' AS date
+FROM charged
+WHERE funds - charge < 0 AND round(CAST(funds - charge AS DECIMAL(38,12)), 2) <> 0
