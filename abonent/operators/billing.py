@@ -35,10 +35,13 @@ CHARGE_TYPE = "decimal(38,12)"
 # narrow enough that ``fee - discount`` stays exact.
 _DISCOUNT_WORK = "decimal(35,12)"
 
-TARIFF_COLUMNS = (
-    "gid", "fixed", "fixed_cost", "fixed_cost2", "razresh_minus",
-    F.col("real_price").alias("tariff_ip_price"), "do_credit_vremen", "do_credit_swing_date",
-)
+def tariff_columns() -> list[Column]:
+    """Tariff columns joined onto subscribers; the tariff IP price is renamed."""
+    return [
+        F.col("gid"), F.col("fixed"), F.col("fixed_cost"), F.col("fixed_cost2"), F.col("razresh_minus"),
+        F.col("real_price").alias("tariff_ip_price"), F.col("do_credit_vremen"),
+        F.col("do_credit_swing_date"),
+    ]
 
 
 def discount_profile(fields: DataFrame) -> DataFrame:
@@ -92,7 +95,7 @@ def rate(
     Tariff values are NULL for an unknown ``gid``. ``charge`` is not floored
     and is NULL when any term is.
     """
-    tariffs = packets.select(*TARIFF_COLUMNS)
+    tariffs = packets.select(*tariff_columns())
     rated = users.join(tariffs, "gid", "left").join(profile, "uid", "left")
     rated = rated.withColumn("ip_fee", _ip_fee(personal_ip_price))
     rated = rated.withColumn("discount", _discount())
@@ -143,7 +146,7 @@ DEFAULT_DAYS = {"payment": 2, "block": 5, "stop": 1, "credit": 1}
 def _candidates(users: DataFrame, packets: DataFrame) -> DataFrame:
     """Active subscribers with a phone on a tariff billed on their own day."""
     u = users.filter((F.col("state") == 1) & has_text("sms_tel"))
-    return u.join(packets.select(*TARIFF_COLUMNS).filter(F.col("fixed") == 11), "gid")
+    return u.join(packets.select(*tariff_columns()).filter(F.col("fixed") == 11), "gid")
 
 
 def _fee_not_below_threshold() -> Column:
