@@ -70,18 +70,23 @@ def _ip_fee(personal_ip_price: bool) -> Column:
     return fee.cast("decimal(18,6)")
 
 
+def _percent() -> Column:
+    """One percent as an exact decimal; a float literal would make the discount a double."""
+    return F.lit("0.01").cast("decimal(2,2)")
+
+
 def _discount() -> Column:
     base_all = F.col("fixed_cost") + F.col("ip_fee")
     g, gf = F.col("global"), F.col("global_fixed")
     p, pf = F.col("packet"), F.col("packet_fixed")
     by_global = (
-        F.when(is_off(g), F.lit(0))
-        .when(is_off(gf), base_all * numeric_prefix(g) * F.lit(0.01))
+        F.when(is_off(g), F.lit(0).cast("decimal(1,0)"))
+        .when(is_off(gf), base_all * numeric_prefix(g) * _percent())
         .otherwise(numeric_prefix(g))
     )
     by_packet = (
-        F.when(is_off(p), F.lit(0))
-        .when(is_off(pf), F.col("fixed_cost") * numeric_prefix(p) * F.lit(0.01))
+        F.when(is_off(p), F.lit(0).cast("decimal(1,0)"))
+        .when(is_off(pf), F.col("fixed_cost") * numeric_prefix(p) * _percent())
         .otherwise(numeric_prefix(p))
     )
     return F.when(is_off(F.col("extended")), by_global).otherwise(by_packet).cast(_DISCOUNT_WORK)
