@@ -42,7 +42,9 @@ def subscriber_logins(
     earlier = ok.filter(between("auth_date", as_of, quiet, window)).select(
         login_key("login").alias("_key")
     ).distinct()
-    subs = users.filter(has_text("sms_tel")).select("uid", "sms_tel", login_key("user").alias("_key"))
+    subs = users.filter(has_text("sms_tel") & F.col("user").isNotNull()).select(
+        "uid", "sms_tel", login_key("user").alias("_key")
+    )
     hit = subs.join(recent, "_key", "left_semi").join(earlier, "_key", "left_anti")
     return hit.groupBy("sms_tel").agg(F.min("uid").alias("uid"))
 

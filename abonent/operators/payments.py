@@ -292,7 +292,13 @@ def order_reconciliation(orders: DataFrame, ledger: DataFrame, as_of, days: int
     postings = ledger.filter(F.col("creation_time") <= ts_lit(now)).groupBy(
         F.col("category"), F.col("misc_id").alias("ext_id")
     ).agg(F.count(F.lit(1)).alias("postings"), F.sum("amount").alias("paid_amount"))
-    joined = recent.join(postings, ["category", "ext_id"], "left")
+    # Unregistered orders have no postings and skip the join, so their NULL ids
+    # never gather in one shuffle partition.
+    registered = recent.filter(F.col("ext_id").isNotNull()).join(postings, ["category", "ext_id"], "left")
+    unregistered = recent.filter(F.col("ext_id").isNull()).withColumn(
+        "postings", F.lit(None).cast("long")
+    ).withColumn("paid_amount", F.lit(None).cast("decimal(20,2)"))
+    joined = registered.unionByName(unregistered)
     n = F.coalesce(F.col("postings"), F.lit(0)).cast("long")
     state = (
         F.when(F.col("ext_id").isNull(), F.lit("unregistered"))
@@ -302,12 +308,14 @@ def order_reconciliation(orders: DataFrame, ledger: DataFrame, as_of, days: int
     )
     return joined.select(
         "provider", "id", "user_id", "ext_id", state.alias("state"), n.alias("postings"),
-        F.when(F.col("ext_id").isNotNull(), F.col("paid_amount")).cast("decimal(20,2)").alias("paid_amount"),
+        F.col("paid_amount").cast("decimal(20,2)").alias("paid_amount"),
     )
 
 
 # --- fiscal receipts -------------------------------------------------------------
 
+RECEIPT_COLUMNS = ("user_id", "int_id", "ext_id", "contact", "state", "error", "update_time")
+
 def pending_receipts(receipts: DataFrame, as_of, days: int = 1) -> DataFrame:
     """Receipts updated in the look-back that are not final yet (NULL state excluded)."""
     return receipts.filter(
@@ -324,24 +332,33 @@ def apply_receipt_status(
     """Next receipts table: pending receipts take their latest reported state and error.
 
     Ties on ``ts`` go to the greatest state. ``update_time`` becomes ``as_of``
-    only where a value changed; every other row passes through.
+    only where a value changed; every other row passes through untouched and
+    never enters the join, so receipts without a service id cannot crowd one
+    shuffle partition.
     """
     latest = statuses.filter(F.col("ts") <= ts_lit(as_of)).groupBy("ext_id").agg(
         F.max(F.struct("ts", "state", "error_description")).alias("_s")
     )
-    pend = pending_receipts(receipts, as_of, days).select("int_id").withColumn("_pending", F.lit(True))
-    joined = receipts.join(pend, "int_id", "left").join(latest, "ext_id", "left")
-    take = F.coalesce(F.col("_pending"), F.lit(False)) & F.col("_s").isNotNull()
-    new_state = F.when(take, F.col("_s.state")).otherwise(F.col("state"))
-    new_error = F.when(take, F.col("_s.error_description")).otherwise(F.col("error"))
+    is_pending = (
+        within("update_time", as_of, timedelta(days=days))
+        & F.col("ext_id").isNotNull()
+        & F.col("state").isNotNull()
+        & ~F.col("state").isin("done", "error")
+    )
+    flagged = receipts.withColumn("_pending", F.coalesce(is_pending, F.lit(False)))
+    others = flagged.filter(~F.col("_pending")).select(*RECEIPT_COLUMNS)
+    joined = flagged.filter(F.col("_pending")).join(latest, "ext_id", "left")
+    take = F.col("_s").isNotNull()
     changed = take & (
         ~F.col("state").eqNullSafe(F.col("_s.state")) | ~F.col("error").eqNullSafe(F.col("_s.error_description"))
     )
-    return joined.select(
+    updated = joined.select(
         "user_id", "int_id", "ext_id", "contact",
-        new_state.alias("state"), new_error.alias("error"),
+        F.when(take, F.col("_s.state")).otherwise(F.col("state")).alias("state"),
+        F.when(take, F.col("_s.error_description")).otherwise(F.col("error")).alias("error"),
         F.when(changed, ts_lit(as_of)).otherwise(F.col("update_time")).alias("update_time"),
     )
+    return others.unionByName(updated)
 
 
 def receipt_link(link_base: str) -> Column:

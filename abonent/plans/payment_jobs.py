@@ -12,11 +12,11 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from abonent.operators import billing, maintenance, payments
 from abonent.plans.defaults import AS_OF, ZONE
 from abonent.session import prepare
+from abonent.streaming.runner import path_exists
 from abonent.sources.tables import Tables, conform
 from abonent.sources.schemas import SCHEMAS
 
@@ -126,10 +126,8 @@ def order_reconciliation(spark: SparkSession, tables_dir: str, as_of=AS_OF, days
 
 def read_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame | None:
     """The table ``name`` under an output folder, or None before its first write."""
-    try:
-        return spark.read.parquet(f"{out_dir}/{name}")
-    except AnalysisException:
-        return None
+    path = f"{out_dir}/{name}"
+    return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
 def run_reminder_orders(
