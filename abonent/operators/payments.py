@@ -312,6 +312,27 @@ def order_reconciliation(orders: DataFrame, ledger: DataFrame, as_of, days: int
     )
 
 
+def duplicate_postings(ledger: DataFrame) -> DataFrame:
+    """Payments posted more than once under one (category, misc_id), with the excess.
+
+    The first posting (lowest ``record_id``) is the real one; every later one
+    is excess to refund or reverse. Bonuses (empty ``misc_id``) and rows
+    without an id are not payments of one order and are left out.
+    """
+    paid = ledger.filter(F.col("misc_id").isNotNull() & (F.col("misc_id") != "") & (F.col("category") >= 0))
+    grouped = paid.groupBy("category", "misc_id").agg(
+        F.count(F.lit(1)).alias("postings"),
+        F.sum("amount").alias("total_amount"),
+        F.min(F.struct("record_id", "amount", "user_ref")).alias("_first"),
+    )
+    return grouped.filter(F.col("postings") > 1).select(
+        "category", "misc_id", F.col("_first.user_ref").alias("user_ref"), "postings",
+        F.col("_first.record_id").alias("first_record_id"),
+        F.col("total_amount").cast("decimal(20,2)").alias("total_amount"),
+        (F.col("total_amount") - F.col("_first.amount")).cast("decimal(20,2)").alias("excess_amount"),
+    )
+
+
 # --- fiscal receipts -------------------------------------------------------------
 
 RECEIPT_COLUMNS = ("user_id", "int_id", "ext_id", "contact", "state", "error", "update_time")

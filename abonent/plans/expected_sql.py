@@ -258,6 +258,16 @@ LEFT JOIN posts p ON p.category = CASE o.provider WHEN 'bank_a' THEN 1 WHEN 'ban
                  AND p.misc_id = o.ext_id
 WHERE o.order_time > {AS_OF} - INTERVAL 9 DAY AND o.order_time <= {AS_OF}"""
 
+DUPLICATE_POSTINGS = """WITH paid AS (
+    SELECT *, row_number() OVER (PARTITION BY category, misc_id ORDER BY record_id) AS k,
+           count(*) OVER (PARTITION BY category, misc_id) AS n,
+           sum(amount) OVER (PARTITION BY category, misc_id) AS total
+    FROM addons_pay_api WHERE misc_id IS NOT NULL AND misc_id <> '' AND category >= 0
+)
+SELECT category, misc_id, user_ref, n AS postings, record_id AS first_record_id,
+       CAST(total AS DECIMAL(20,2)) AS total_amount, CAST(total - amount AS DECIMAL(20,2)) AS excess_amount
+FROM paid WHERE k = 1 AND n > 1"""
+
 _UNASSIGNED = "(performer_ids IS NULL OR len(performer_ids) = 0)"
 
 NEW_TICKET_ALERT_JOB = f"""SELECT count(*) AS new_tickets FROM tickets_tickets
@@ -429,6 +439,7 @@ EXPECTED = {
     "order_settlement_job": ORDER_SETTLEMENT_JOB,
     "stale_order_job": STALE_ORDER_JOB,
     "order_reconciliation": ORDER_RECONCILIATION,
+    "duplicate_postings": DUPLICATE_POSTINGS,
     "new_ticket_alert_job": NEW_TICKET_ALERT_JOB,
     "ageing_ticket_alert_job": AGEING_TICKET_ALERT_JOB,
     "overnight_ticket_digest": OVERNIGHT_TICKET_DIGEST,

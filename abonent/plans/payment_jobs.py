@@ -122,6 +122,12 @@ def order_reconciliation(spark: SparkSession, tables_dir: str, as_of=AS_OF, days
     return payments.order_reconciliation(t.payment_orders, t.addons_pay_api, as_of, days)
 
 
+def duplicate_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments posted twice or more under one bank id, with the excess amount."""
+    t = Tables(prepare(spark), tables_dir)
+    return payments.duplicate_postings(t.addons_pay_api)
+
+
 # --- jobs that write ----------------------------------------------------------------
 
 def read_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame | None:
