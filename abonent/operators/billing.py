@@ -8,7 +8,7 @@ candidates, and the tariff table joins as a small dimension.
 
 from __future__ import annotations
 
-from datetime import timedelta, timezone
+from datetime import datetime, time, timedelta, timezone
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame
@@ -175,8 +175,18 @@ def _credit_uids(services: DataFrame, as_of, days: int, zone: str) -> DataFrame:
     ).select("uid")
 
 
+def candidate_profile(cand: DataFrame, fields: DataFrame) -> DataFrame:
+    """Discount profile of the candidates only.
+
+    The attribute table is cut to the candidates' ids before the pivot, so
+    a narrow audience never aggregates every subscriber's attributes; a small
+    candidate set is broadcast into the scan side by adaptive execution.
+    """
+    return discount_profile(fields.join(cand.select("uid"), "uid", "left_semi"))
+
+
 def _due_for(cand: DataFrame, fields: DataFrame, personal_ip_price: bool = False) -> DataFrame:
-    rated = cand.join(discount_profile(fields), "uid", "left")
+    rated = cand.join(candidate_profile(cand, fields), "uid", "left")
     rated = rated.withColumn("ip_fee", _ip_fee(personal_ip_price)).withColumn("discount", _discount())
     rated = rated.withColumn(
         "charge", (F.col("fixed_cost") + F.col("ip_fee") - F.col("discount")).cast(CHARGE_TYPE)
@@ -347,10 +357,12 @@ def birthday_bonus(
         & (F.month("date_birth") == today.month)
         & (F.dayofmonth("date_birth") == today.day)
     ).select("uid")
-    eligible = born.join(discount_profile(fields), "uid", "left").filter(no_discount())
+    eligible = born.join(candidate_profile(born, fields), "uid", "left").filter(no_discount())
+    day_start = datetime.combine(today, time.min, ZoneInfo(zone))
     posted = ledger.filter(
         (F.col("category") == -1)
-        & (F.to_date(local_ts("creation_time", zone)) == F.lit(today.isoformat()).cast("date"))
+        & (F.col("creation_time") >= ts_lit(day_start))
+        & (F.col("creation_time") < ts_lit(day_start + timedelta(days=1)))
     ).select(F.col("user_ref").alias("uid"))
     fresh = eligible.join(posted, "uid", "left_anti")
     now = ts_lit(as_of)

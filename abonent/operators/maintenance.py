@@ -19,7 +19,7 @@ from abonent.operators.ids import dense_ids, max_id
 def new_rows(target: DataFrame, rows: DataFrame, key: list[str]) -> DataFrame:
     """Rows whose key is not yet in ``target`` (and one row per key)."""
     fresh = rows.dropDuplicates(key)
-    return fresh.join(target.select(*key).distinct(), key, "left_anti").select(*rows.columns)
+    return fresh.join(target.select(*key), key, "left_anti").select(*rows.columns)
 
 
 def append_rows(target: DataFrame, rows: DataFrame, key: list[str], path: str) -> DataFrame:

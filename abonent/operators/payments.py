@@ -289,9 +289,12 @@ def order_reconciliation(orders: DataFrame, ledger: DataFrame, as_of, days: int
     recent = orders.filter(
         (F.col("order_time") > ts_lit(now - timedelta(days=3 * days))) & (F.col("order_time") <= ts_lit(now))
     ).withColumn("category", provider_category())
-    postings = ledger.filter(F.col("creation_time") <= ts_lit(now)).groupBy(
-        F.col("category"), F.col("misc_id").alias("ext_id")
-    ).agg(F.count(F.lit(1)).alias("postings"), F.sum("amount").alias("paid_amount"))
+    wanted = recent.filter(F.col("ext_id").isNotNull()).select(F.col("ext_id").alias("misc_id"), "category")
+    postings = ledger.filter(F.col("creation_time") <= ts_lit(now)).join(
+        wanted, ["misc_id", "category"], "left_semi"
+    ).groupBy(F.col("category"), F.col("misc_id").alias("ext_id")).agg(
+        F.count(F.lit(1)).alias("postings"), F.sum("amount").alias("paid_amount")
+    )
     # Unregistered orders have no postings and skip the join, so their NULL ids
     # never gather in one shuffle partition.
     registered = recent.filter(F.col("ext_id").isNotNull()).join(postings, ["category", "ext_id"], "left")
