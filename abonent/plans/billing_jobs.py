@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from abonent.operators import billing
 from abonent.plans.defaults import AS_OF, ZONE
 from abonent.session import prepare
-from abonent.sources.tables import Tables, load_subscribers, table_path
+from abonent.sources.tables import Tables, load_subscribers, next_version, table_path
 
 
 def discount_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,3 +95,19 @@ def load_subscribers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     rows, _ = load_subscribers(spark.read.parquet(table_path(tables_dir, "users")))
     return rows
+
+
+def run_load_subscribers(spark: SparkSession, source: DataFrame, out_dir: str) -> tuple[str, str]:
+    """Write the conformed subscribers and, beside them, the quarantined rows with a reason.
+
+    ``source`` is a landed copy or a partitioned database read
+    (``sources.tables.read_users_jdbc``). Both outputs go to new version
+    folders, so an interrupted load leaves the previous one readable.
+    """
+    prepare(spark)
+    rows, quarantine = load_subscribers(source)
+    rows_path = next_version(spark, f"{out_dir}/users")
+    rows.write.mode("errorifexists").parquet(rows_path)
+    quarantine_path = next_version(spark, f"{out_dir}/users_quarantine")
+    quarantine.write.mode("errorifexists").parquet(quarantine_path)
+    return rows_path, quarantine_path

@@ -185,5 +185,8 @@ def run_order_settlement(
     if written is None:
         ledger.write.mode("append").parquet(f"{out_dir}/addons_pay_api")
     numbered.write.mode("append").parquet(f"{out_dir}/addons_pay_api")
+    seen = read_output(spark, out_dir, "rejected_orders")
+    if seen is not None:
+        rejected = maintenance.new_rows(seen, rejected, ["provider", "id"])
     rejected.write.mode("append").parquet(f"{out_dir}/rejected_orders")
     return numbered, rejected

@@ -6,10 +6,12 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from abonent.operators import tickets
+from abonent.operators import maintenance, tickets
 from abonent.plans.defaults import AS_OF
-from abonent.session import prepare
-from abonent.sources.tables import Tables
+from abonent.session import ensure_checkpoint_dir, prepare
+from abonent.sources.schemas import SCHEMAS
+from abonent.sources.tables import Tables, conform, latest_version, next_version
+from abonent.streaming.runner import path_exists
 
 
 def new_ticket_alert(
@@ -51,22 +53,18 @@ def run_ticket_transition(
     spark: SparkSession, tables_dir: str, out_dir: str, which: str = "start", as_of=AS_OF,
     days: int = 3, staff: int = 1,
 ) -> DataFrame:
-    """Write the next tickets snapshot and append one log row and one note per change.
+    """Append one log row and one note per change, then write the next tickets snapshot.
 
     The change set is checkpointed once and every output derives from it, so
-    the snapshot, the logs and the notes agree. Tickets already carrying the
-    change (a re-run with the same ``as_of``) are not selected again, because
-    the next run reads the written snapshot.
+    they agree. Logs and notes are appended only for keys not yet written,
+    and the snapshot is a new version folder; a run that dies part-way is
+    simply run again and converges. The next run reads the newest snapshot,
+    so tickets already changed are not selected again.
     """
     prepare(spark)
-    from abonent.plans.payment_jobs import read_output
-    from abonent.session import ensure_checkpoint_dir
-    from abonent.sources.schemas import SCHEMAS
-    from abonent.sources.tables import conform
-
-    written = read_output(spark, out_dir, "tickets_tickets")
-    base = Tables(spark, tables_dir).tickets_tickets if written is None else conform(
-        written, SCHEMAS["tickets_tickets"]
+    current = latest_version(spark, f"{out_dir}/tickets_tickets")
+    base = Tables(spark, tables_dir).tickets_tickets if current is None else conform(
+        spark.read.parquet(current), SCHEMAS["tickets_tickets"]
     )
     if which == "start":
         changes = tickets.start_open_tickets(base, as_of, days, staff)
@@ -76,11 +74,14 @@ def run_ticket_transition(
         staff_col, cols = "closed_by_stuffid", ["closingdate", "closed_by_stuffid"]
     ensure_checkpoint_dir(spark)
     changes = changes.checkpoint(eager=True)
-    nxt = tickets.apply_ticket_changes(base, changes, cols)
-    snapshot = f"{out_dir}/tickets_snapshots/{which}-{abs(hash(str(as_of)))}-{spark.sparkContext.applicationId}"
-    nxt.write.mode("overwrite").parquet(snapshot)
-    spark.read.parquet(snapshot).write.mode("overwrite").parquet(f"{out_dir}/tickets_tickets")
     logs, notes = tickets.ticket_audit(changes, as_of, staff_col)
-    logs.write.mode("append").parquet(f"{out_dir}/tickets_logs")
-    notes.write.mode("append").parquet(f"{out_dir}/tickets_notes")
+    for name, rows, key in (
+        ("tickets_logs", logs, ["ticketid", "logdate", "record"]),
+        ("tickets_notes", notes, ["ticketid", "note"]),
+    ):
+        path = f"{out_dir}/{name}"
+        existing = spark.read.parquet(path) if path_exists(spark, path) else spark.createDataFrame([], SCHEMAS[name])
+        maintenance.new_rows(existing, rows, key).write.mode("append").parquet(path)
+    nxt = tickets.apply_ticket_changes(base, changes, cols)
+    nxt.write.mode("errorifexists").parquet(next_version(spark, f"{out_dir}/tickets_tickets"))
     return changes

@@ -54,6 +54,32 @@ class Tables:
         raise AttributeError(name)
 
 
+def _children(spark: SparkSession, folder: str) -> list[str]:
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(jvm_path) if st.isDirectory()]
+
+
+def latest_version(spark: SparkSession, folder: str) -> str | None:
+    """The newest complete snapshot ``v=<n>`` under ``folder``, or None before the first."""
+    done = []
+    for name in _children(spark, folder):
+        if not name.startswith("v="):
+            continue
+        marker = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}/_SUCCESS")
+        if marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker):
+            done.append(int(name[2:]))
+    return f"{folder}/v={max(done)}" if done else None
+
+
+def next_version(spark: SparkSession, folder: str) -> str:
+    """A new snapshot folder after every existing one, complete or not."""
+    seen = [int(n[2:]) for n in _children(spark, folder) if n.startswith("v=")]
+    return f"{folder}/v={max(seen, default=0) + 1}"
+
+
 def load_subscribers(
     source: DataFrame,
 ) -> tuple[DataFrame, DataFrame]:

@@ -213,3 +213,33 @@ def test_quiet_hours(spark, local, expected):
     as_of = ts(f"2025-03-01 {local}:00")
     got = spark.range(1).select(billing.quiet_hours_send_at(as_of, "UTC").alias("t")).collect()[0]["t"]
     assert got.strftime("%Y-%m-%d %H:%M") == expected
+
+
+def test_load_subscribers_quarantine(spark, scratch):
+    from abonent.plans.billing_jobs import run_load_subscribers
+    from abonent.sources.tables import MissingColumnError, load_subscribers
+
+    cols = ["uid", "user", "gid", "state", "blocked", "deposit", "credit", "credit_unlimited", "real_ip",
+            "real_ipfree", "real_price", "date_abonka", "date_birth", "fio", "sms_tel", "extra"]
+    # A landed text copy, made up for the test: a bad number, a bad date, a repeated and a missing id.
+    rows = [
+        ("1", "u1 ", "3", "1", "0", "10.5", "0", "0", "0", "0", "0", "5", "1980-01-02", " Fio ", "", "x"),
+        ("2", "u2", "3", "1", "0", "ten", "0", "0", "0", "0", "0", "5", "1980-13-45", "F", "7", "x"),
+        ("3", "u3", "3", "1", "0", "1", "0", "0", "0", "0", "0", "5", None, "F", "7", "x"),
+        ("3", "u3b", "3", "1", "0", "1", "0", "0", "0", "0", "0", "5", None, "F", "7", "x"),
+        (None, "u4", "3", "1", "0", "1", "0", "0", "0", "0", "0", "5", None, "F", "7", "x"),
+    ]
+    source = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in cols))
+    good, bad = load_subscribers(source)
+    got = {r["uid"]: r for r in good.collect()}
+    assert set(got) == {1, 2}
+    assert got[1]["user"] == "u1 " and got[1]["fio"] == " Fio " and got[1]["sms_tel"] == ""
+    assert got[2]["deposit"] is None and got[2]["date_birth"] is None
+    reasons = sorted(((r["uid"] or 0), r["reason"]) for r in bad.collect())
+    assert reasons == [(0, "uid is null"), (2, "bad value: deposit,date_birth"), (3, "uid repeated"),
+                       (3, "uid repeated")]
+    assert "extra" not in good.columns
+    rows_path, bad_path = run_load_subscribers(spark, source, scratch)
+    assert spark.read.parquet(rows_path).count() == 2 and spark.read.parquet(bad_path).count() == 4
+    with pytest.raises(MissingColumnError):
+        load_subscribers(source.drop("sms_tel"))

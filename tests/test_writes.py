@@ -35,5 +35,8 @@ def test_ticket_start_rerun_changes_nothing(spark, data_dir, scratch):
     logs = spark.read.parquet(f"{scratch}/tickets_logs")
     notes = spark.read.parquet(f"{scratch}/tickets_notes")
     assert logs.count() == notes.count() == changes
-    snap = spark.read.parquet(f"{scratch}/tickets_tickets")
+    from abonent.sources.tables import latest_version
+
+    snap = spark.read.parquet(latest_version(spark, f"{scratch}/tickets_tickets"))
     assert snap.filter("statustypeid = 3 AND inwork_by_stuffid = 1").count() >= changes
+    assert latest_version(spark, f"{scratch}/tickets_tickets").endswith("v=2")
