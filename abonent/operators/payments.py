@@ -166,13 +166,17 @@ def direct_payment_links(
     """Payment links that need no bank order: service, account and amount in the URL."""
     amount = F.col("amount")
     minor = (F.floor(amount) * 100 if whole_units else amount * 100).cast("long")
-    url = F.concat(
+    return audience.withColumn("amount_minor", minor).select(
+        "uid", "user", "sms_tel", "amount", "amount_minor", payment_link(base_url, service_id).alias("url")
+    )
+
+
+def payment_link(base_url: str, service_id: str) -> Column:
+    """Direct payment page link from the ``user`` and ``amount_minor`` columns."""
+    return F.concat(
         F.lit(f"{base_url}?lite-version=true&service={service_id}&{ACCOUNT_PARAM}="),
         F.col("user"), F.lit("&amount="), F.col("amount_minor").cast("string"),
     )
-    return audience.withColumn("amount_minor", minor).select(
-        "uid", "user", "sms_tel", "amount", "amount_minor", url.alias("url")
-    )
 
 
 # --- settlement ----------------------------------------------------------------

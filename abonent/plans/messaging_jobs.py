@@ -55,11 +55,10 @@ def outbox(spark: SparkSession, tables_dir: str, as_of=AS_OF, zone: str = ZONE)
     reminders = billing.daily_reminder_run(
         t.users, t.packets, t.users_custom_fields, t.bugh_plategi_stat, t.bugh_uslugi_stat, as_of, zone
     )
-    for kind in billing.REMINDER_KINDS:
-        aud = payments.direct_payment_links(
-            reminders.filter(F.col("kind") == kind).drop("kind"), "https://pay.terminal.example/pay", "1000-01"
-        ).join(reminders.filter(F.col("kind") == kind).select("uid", "date"), "uid")
-        parts.append(messaging.build_outbox(aud, kind, templates, day))
+    linked = reminders.withColumn("amount_minor", (F.col("amount") * 100).cast("long")).withColumn(
+        "url", payments.payment_link("https://pay.terminal.example/pay", "1000-01")
+    )
+    parts.append(messaging.build_outbox(linked, F.col("kind"), templates, day))
     removed = billing.discount_removals(t.users, t.logs, as_of, timedelta(days=1), zone)
     parts.append(messaging.build_outbox(removed, "discount", templates, day))
     logins = network.subscriber_logins(t.users, t.logs_auth_cabinet, as_of, timedelta(hours=1))
