@@ -232,7 +232,7 @@ SELECT ext_id AS misc_id, CAST(category AS INTEGER) AS category, user_id AS user
        timezone('UTC', {AS_OF}) AS creation_time, timezone('UTC', {AS_OF}) AS update_time,
        'Оплата заказа ' || ext_id AS comment
 FROM firsts f
-WHERE k = 1 AND NOT EXISTS (SELECT 1 FROM addons_pay_api a WHERE a.category = f.category AND a.misc_id = f.ext_id)"""
+WHERE k = 1"""
 
 STALE_ORDER_JOB = f"""SELECT provider, id, ext_id,
        CASE provider WHEN 'bank_a' THEN 'https://pay.bank-a.example/form/'

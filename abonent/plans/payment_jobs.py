@@ -101,11 +101,15 @@ def pending_orders(spark: SparkSession, tables_dir: str, as_of=AS_OF, days: int
 
 
 def order_settlement(spark: SparkSession, tables_dir: str, as_of=AS_OF, days: int = 3) -> DataFrame:
-    """Ledger rows for pending orders that the bank reports paid."""
+    """Ledger rows for pending orders that the bank reports paid.
+
+    These are the rows the job posts; ``run_order_settlement`` appends them,
+    skipping any (category, misc_id) the ledger already holds.
+    """
     t = Tables(prepare(spark), tables_dir)
     pending = payments.pending_orders(t.payment_orders, t.addons_pay_api, as_of, days)
     ledger_rows, _ = payments.settle_orders(pending, t.service_replies, as_of)
-    return maintenance.new_rows(t.addons_pay_api, ledger_rows, ["category", "misc_id"])
+    return ledger_rows
 
 
 def stale_orders(
