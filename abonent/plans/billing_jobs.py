@@ -5,11 +5,17 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from abonent.operators import billing
 from abonent.plans.defaults import AS_OF, ZONE
 from abonent.session import prepare
-from abonent.sources.tables import Tables, load_subscribers, next_version, table_path
+from abonent.functions.timebands import ts_lit
+from abonent.operators import maintenance
+from abonent.session import ensure_checkpoint_dir
+from abonent.sources.schemas import SCHEMAS
+from abonent.sources.tables import Tables, conform, latest_version, load_subscribers, next_version, table_path
+from abonent.streaming.runner import path_exists
 
 
 def discount_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,3 +117,52 @@ def run_load_subscribers(spark: SparkSession, source: DataFrame, out_dir: str) -
     quarantine_path = next_version(spark, f"{out_dir}/users_quarantine")
     quarantine.write.mode("errorifexists").parquet(quarantine_path)
     return rows_path, quarantine_path
+
+
+def run_billing_day_shift(
+    spark: SparkSession, tables_dir: str, out_dir: str, as_of=AS_OF, zone: str = ZONE, days: int = 1,
+    back: int = 2,
+) -> DataFrame:
+    """Append one audit row per change, then write the next users snapshot.
+
+    Audit rows (stuffid 0, logtypeid 1, valuename ``date_abonka``, old and
+    new day as text, dated ``as_of``) are appended only where not yet
+    written; the users snapshot is a new version folder with only
+    ``date_abonka`` changed. A shifted subscriber no longer has the old day,
+    so a re-run with the same ``as_of`` changes nothing.
+    """
+    t = Tables(prepare(spark), tables_dir)
+    current = latest_version(spark, f"{out_dir}/users")
+    users = t.users if current is None else conform(spark.read.parquet(current), SCHEMAS["users"])
+    ensure_checkpoint_dir(spark)
+    changes = billing.billing_day_shift(users, t.packets, t.logs, as_of, zone, days, back).checkpoint(eager=True)
+    audit = changes.select(
+        "uid", "gid", F.lit(0).cast("long").alias("stuffid"), F.lit(1).alias("logtypeid"),
+        ts_lit(as_of).alias("date"), F.lit("date_abonka").alias("valuename"),
+        F.col("old_day").cast("string").alias("oldvalue"), F.col("new_day").cast("string").alias("newvalue"),
+    )
+    logs_path = f"{out_dir}/logs"
+    if path_exists(spark, logs_path):
+        audit = maintenance.new_rows(spark.read.parquet(logs_path), audit, ["uid", "date", "valuename"])
+    audit.write.mode("append").parquet(logs_path)
+    shifted = changes.select("uid", F.col("new_day").alias("date_abonka"))
+    nxt = maintenance.apply_changes(users, shifted, ["uid"], ["date_abonka"])
+    nxt.write.mode("errorifexists").parquet(next_version(spark, f"{out_dir}/users"))
+    return changes
+
+
+def run_birthday_bonus(
+    spark: SparkSession, tables_dir: str, out_dir: str, as_of=AS_OF, zone: str = ZONE, amount: str = "90.00"
+) -> DataFrame:
+    """Post birthday bonuses to ``out_dir/addons_pay_api``, ensuring category -1 first.
+
+    The bonus rows already skip subscribers with a bonus on the same local
+    date in the ledger as written, so a re-run posts nothing.
+    """
+    from abonent.plans.payment_jobs import current_ledger, post_to_ledger
+
+    t = Tables(prepare(spark), tables_dir)
+    ledger, first_write = current_ledger(spark, tables_dir, out_dir)
+    rows = billing.birthday_bonus(t.users, t.users_custom_fields, ledger, as_of, zone, amount)
+    rows = rows.withColumn("comment", F.lit("Birthday bonus"))
+    return post_to_ledger(spark, tables_dir, out_dir, rows, ledger, first_write, [(-1, "Birthday bonus")], "user_ref")

@@ -64,3 +64,16 @@ def snapshot_alert(manifest: DataFrame, staff: DataFrame, as_of=AS_OF, zone: str
     """Administrator alert rows for failed runs, held outside quiet hours."""
     failed = messaging.failed_snapshots(manifest).selectExpr("'snapshot' AS kind", "1L AS count")
     return messaging.defer_quiet_hours(messaging.admin_alerts(failed, staff), as_of, zone)
+
+
+def run_database_snapshot(
+    spark: SparkSession, tables_dir: str, destinations: list[str], out_dir: str, staff: DataFrame,
+    as_of=AS_OF, zone: str = ZONE, prefix: str = "billing", database: str = "main",
+) -> tuple[DataFrame, DataFrame]:
+    """Copy every billing table to each destination, append the manifest, and raise
+    an administrator alert (held outside quiet hours) when no destination got a full copy."""
+    manifest = database_snapshot(spark, tables_dir, as_of, zone, prefix, database, destinations)
+    manifest.write.mode("append").parquet(f"{out_dir}/snapshot_manifest")
+    alerts = snapshot_alert(manifest, staff, as_of, zone)
+    alerts.write.mode("append").parquet(f"{out_dir}/admin_alerts")
+    return manifest, alerts

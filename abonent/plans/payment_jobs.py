@@ -13,7 +13,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from abonent.operators import billing, maintenance, payments
+from abonent.operators import billing, maintenance, messaging, payments
 from abonent.plans.defaults import AS_OF, ZONE
 from abonent.session import prepare
 from abonent.streaming.runner import path_exists
@@ -158,6 +158,39 @@ def run_reminder_orders(
     return fresh
 
 
+def post_to_ledger(
+    spark: SparkSession, tables_dir: str, out_dir: str, rows: DataFrame, ledger: DataFrame,
+    first_write: bool, categories: list[tuple[int, str]], order_by: str,
+) -> DataFrame:
+    """Append ledger rows under ``out_dir``: ensure their categories, skip
+    (category, misc_id) already posted (bonuses keep their own key check),
+    and number the new rows after the current maximum ``record_id``."""
+    wanted = spark.createDataFrame(categories, "category int, categoryname string")
+    existing_cats = read_output(spark, out_dir, "addons_pay_api_category")
+    if existing_cats is None:
+        existing_cats = spark.createDataFrame([], "category int, categoryname string")
+    maintenance.ensure_categories(existing_cats, wanted).write.mode("append").parquet(
+        f"{out_dir}/addons_pay_api_category"
+    )
+    numbered = maintenance.with_new_ids(rows, ledger, "record_id", order_by)
+    if first_write:
+        ledger.write.mode("append").parquet(f"{out_dir}/addons_pay_api")
+    posted = numbered.select(
+        *[F.col(c) if c in numbered.columns else F.lit(None).cast(t).alias(c)
+          for c, t in ((f.name, f.dataType.simpleString()) for f in SCHEMAS["addons_pay_api"].fields)]
+    )
+    posted.write.mode("append").parquet(f"{out_dir}/addons_pay_api")
+    return posted
+
+
+def current_ledger(spark: SparkSession, tables_dir: str, out_dir: str) -> tuple[DataFrame, bool]:
+    """The ledger as last written under ``out_dir``, else the landed one (and whether it is the first write)."""
+    written = read_output(spark, out_dir, "addons_pay_api")
+    if written is None:
+        return Tables(spark, tables_dir).addons_pay_api, True
+    return conform(written, SCHEMAS["addons_pay_api"]), False
+
+
 def run_order_settlement(
     spark: SparkSession, tables_dir: str, out_dir: str, as_of=AS_OF, days: int = 3
 ) -> tuple[DataFrame, DataFrame]:
@@ -168,29 +201,61 @@ def run_order_settlement(
     skipped, so a re-run adds nothing.
     """
     t = Tables(prepare(spark), tables_dir)
-    written = read_output(spark, out_dir, "addons_pay_api")
-    ledger = t.addons_pay_api if written is None else conform(written, SCHEMAS["addons_pay_api"])
+    ledger, first_write = current_ledger(spark, tables_dir, out_dir)
     pending = payments.pending_orders(t.payment_orders, ledger, as_of, days)
     ledger_rows, rejected = payments.settle_orders(pending, t.service_replies, as_of)
     fresh = maintenance.new_rows(ledger, ledger_rows, ["category", "misc_id"])
-    numbered = maintenance.with_new_ids(fresh, ledger, "record_id", "misc_id").select(
-        *SCHEMAS["addons_pay_api"].fieldNames()
-    )
-    categories = spark.createDataFrame(
-        [(v["category"], v["categoryname"]) for v in payments.PROVIDERS.values()],
-        "category int, categoryname string",
-    )
-    existing_cats = read_output(spark, out_dir, "addons_pay_api_category")
-    if existing_cats is None:
-        existing_cats = spark.createDataFrame([], "category int, categoryname string")
-    maintenance.ensure_categories(existing_cats, categories).write.mode("append").parquet(
-        f"{out_dir}/addons_pay_api_category"
-    )
-    if written is None:
-        ledger.write.mode("append").parquet(f"{out_dir}/addons_pay_api")
-    numbered.write.mode("append").parquet(f"{out_dir}/addons_pay_api")
+    categories = [(v["category"], v["categoryname"]) for v in payments.PROVIDERS.values()]
+    posted = post_to_ledger(spark, tables_dir, out_dir, fresh, ledger, first_write, categories, "misc_id")
     seen = read_output(spark, out_dir, "rejected_orders")
     if seen is not None:
         rejected = maintenance.new_rows(seen, rejected, ["provider", "id"])
     rejected.write.mode("append").parquet(f"{out_dir}/rejected_orders")
-    return numbered, rejected
+    return posted, rejected
+
+
+def run_reminder_messages(
+    spark: SparkSession, tables_dir: str, out_dir: str, kind: str = "payment", provider: str = "bank_a",
+    gateway_replies: DataFrame | None = None, as_of=AS_OF,
+) -> DataFrame:
+    """After bank replies land: register this kind's orders, message only registered ones.
+
+    Reads the order requests written by ``run_reminder_orders``, applies the
+    registration replies in ``service_replies``, appends rejected orders with
+    their reason, appends one outbox row per registered order (the payment
+    link is the bank's form URL) keyed by message, and, when gateway replies
+    are given, appends one delivery-log row per send attempt keyed by
+    ``sms_id``. Every append skips keys already written.
+    """
+    t = Tables(prepare(spark), tables_dir)
+    requests = read_output(spark, out_dir, "order_requests")
+    if requests is None:
+        raise ValueError("no order requests under " + out_dir)
+    mine = requests.filter(
+        (F.col("provider") == provider) & F.col("request_key").startswith(f"{kind}:{provider}:")
+    )
+    outcome = payments.order_registration(mine.select("provider", "id", "user_id"), t.service_replies)
+    rejected = outcome.filter(F.col("status") == "rejected")
+    seen = read_output(spark, out_dir, "rejected_registrations")
+    if seen is not None:
+        rejected = maintenance.new_rows(seen, rejected, ["provider", "id"])
+    rejected.write.mode("append").parquet(f"{out_dir}/rejected_registrations")
+
+    registered = outcome.filter(F.col("status") == "registered").select("provider", "id", "ext_id", "form_url")
+    audience = mine.join(registered, ["provider", "id"]).select(
+        F.col("user_id").alias("uid"), "sms_tel", F.col("order_price").alias("amount"),
+        F.col("form_url").alias("url"), "request_key",
+    )
+    templates = messaging.templates_frame(spark)
+    outbox = messaging.build_outbox(audience, kind, templates, F.col("request_key"))
+    written = read_output(spark, out_dir, "outbox")
+    fresh = outbox if written is None else maintenance.new_rows(written, outbox, ["message_key"])
+    fresh.write.mode("append").parquet(f"{out_dir}/outbox")
+    if gateway_replies is not None:
+        everything = spark.read.parquet(f"{out_dir}/outbox")
+        log = messaging.delivery_log(everything, gateway_replies)
+        logged = read_output(spark, out_dir, "sms_logs")
+        if logged is not None:
+            log = maintenance.new_rows(logged, log, ["sms_id"])
+        log.write.mode("append").parquet(f"{out_dir}/sms_logs")
+    return outbox
