@@ -21,7 +21,7 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint folder).
 
     Jobs keep stream checkpoints, sinks and lineage cuts under it. It must
     be a location every executor can reach; the job never picks one itself.
@@ -29,6 +29,9 @@ def work_dir(spark: SparkSession) -> str:
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not value:
+        current = spark.sparkContext._jsc.sc().getCheckpointDir()
+        value = current.get() if current.isDefined() else None
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder"
