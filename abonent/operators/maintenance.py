@@ -17,9 +17,16 @@ from abonent.operators.ids import dense_ids, max_id
 
 
 def new_rows(target: DataFrame, rows: DataFrame, key: list[str]) -> DataFrame:
-    """Rows whose key is not yet in ``target`` (and one row per key)."""
+    """Rows whose key is not yet in ``target`` (and one row per key).
+
+    The target's matching keys are found first with a semi-join whose build
+    side is the new rows, so when a run adds few rows to a large table,
+    adaptive execution can broadcast them into the target scan instead of
+    shuffling the whole target.
+    """
     fresh = rows.dropDuplicates(key)
-    return fresh.join(target.select(*key), key, "left_anti").select(*rows.columns)
+    present = target.select(*key).join(fresh.select(*key), key, "left_semi")
+    return fresh.join(present, key, "left_anti").select(*rows.columns)
 
 
 def append_rows(target: DataFrame, rows: DataFrame, key: list[str], path: str) -> DataFrame:
