@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from abonent.functions.text import has_text, strip_one_plus
 from abonent.functions.timebands import (
-    DEFAULT_ZONE, between, instant, ts_lit, within, yymm,
+    DEFAULT_ZONE, between, instant, local_ts, ts_lit, within, yymm,
 )
 from abonent.operators.ids import dense_ids, max_id
 
@@ -340,6 +340,42 @@ def duplicate_postings(ledger: DataFrame) -> DataFrame:
     )
 
 
+def order_conversion(
+    orders: DataFrame, ledger: DataFrame, as_of, days: int = 3, zone: str = DEFAULT_ZONE
+) -> DataFrame:
+    """Per provider and local order day: orders created, registered at the bank,
+    paid within ``days`` of the order, and registered but unpaid past ``days`` (stale).
+
+    A payment is a ledger row with the provider's category, ``misc_id`` equal
+    to the bank id and ``order_time < creation_time <= order_time + days``.
+    Only registered orders enter the join, so unregistered ones (NULL bank
+    id) never crowd one shuffle partition.
+    """
+    now = ts_lit(as_of)
+    placed = orders.filter(F.col("order_time") <= now).withColumn("category", provider_category())
+    registered = placed.filter(F.col("ext_id").isNotNull())
+    posts = ledger.filter(F.col("creation_time") <= now).select(
+        F.col("misc_id").alias("_misc"), F.col("category").alias("_cat"), "creation_time"
+    )
+    band = (
+        (F.col("ext_id") == F.col("_misc")) & (F.col("category") == F.col("_cat"))
+        & (F.col("creation_time") > F.col("order_time"))
+        & (F.col("creation_time") <= F.col("order_time") + F.expr(f"INTERVAL {days} DAYS"))
+    )
+    paid = registered.join(posts, band, "left_semi").select("provider", "id", F.lit(True).alias("_paid"))
+    flagged = placed.join(paid, ["provider", "id"], "left")
+    is_paid = F.coalesce(F.col("_paid"), F.lit(False))
+    stale = F.col("ext_id").isNotNull() & ~is_paid & (F.col("order_time") <= ts_lit(instant(as_of) - timedelta(days=days)))
+    day = F.to_date(local_ts("order_time", zone))
+    return flagged.groupBy("provider", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count(F.col("ext_id")).alias("registered"),
+        F.count(F.when(is_paid, F.lit(1))).alias("paid"),
+        F.count(F.when(stale, F.lit(1))).alias("stale"),
+        F.sum(F.when(is_paid, F.col("order_price"))).cast("decimal(20,2)").alias("paid_amount"),
+    )
+
+
 # --- fiscal receipts -------------------------------------------------------------
 
 RECEIPT_COLUMNS = ("user_id", "int_id", "ext_id", "contact", "state", "error", "update_time")

@@ -268,6 +268,23 @@ SELECT category, misc_id, user_ref, n AS postings, record_id AS first_record_id,
        CAST(total AS DECIMAL(20,2)) AS total_amount, CAST(total - amount AS DECIMAL(20,2)) AS excess_amount
 FROM paid WHERE k = 1 AND n > 1"""
 
+ORDER_CONVERSION = f"""WITH placed AS (
+    SELECT *, CASE provider WHEN 'bank_a' THEN 1 WHEN 'bank_b' THEN 2 END AS category
+    FROM payment_orders WHERE order_time <= {AS_OF}
+),
+flagged AS (
+    SELECT p.*, p.ext_id IS NOT NULL AND EXISTS (
+               SELECT 1 FROM addons_pay_api a
+               WHERE a.misc_id = p.ext_id AND a.category = p.category AND a.creation_time <= {AS_OF}
+                 AND a.creation_time > p.order_time AND a.creation_time <= p.order_time + INTERVAL 3 DAY) AS paid
+    FROM placed p
+)
+SELECT provider, CAST(timezone({ZONE}, order_time) AS DATE) AS day, count(*) AS orders,
+       count(ext_id) AS registered, count(*) FILTER (WHERE paid) AS paid,
+       count(*) FILTER (WHERE ext_id IS NOT NULL AND NOT paid AND order_time <= {AS_OF} - INTERVAL 3 DAY) AS stale,
+       CAST(sum(order_price) FILTER (WHERE paid) AS DECIMAL(20,2)) AS paid_amount
+FROM flagged GROUP BY ALL"""
+
 _UNASSIGNED = "(performer_ids IS NULL OR len(performer_ids) = 0)"
 
 NEW_TICKET_ALERT_JOB = f"""SELECT count(*) AS new_tickets FROM tickets_tickets
@@ -440,6 +457,7 @@ EXPECTED = {
     "stale_order_job": STALE_ORDER_JOB,
     "order_reconciliation": ORDER_RECONCILIATION,
     "duplicate_postings": DUPLICATE_POSTINGS,
+    "order_conversion": ORDER_CONVERSION,
     "new_ticket_alert_job": NEW_TICKET_ALERT_JOB,
     "ageing_ticket_alert_job": AGEING_TICKET_ALERT_JOB,
     "overnight_ticket_digest": OVERNIGHT_TICKET_DIGEST,

@@ -132,6 +132,12 @@ def duplicate_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payments.duplicate_postings(t.addons_pay_api)
 
 
+def order_conversion(spark: SparkSession, tables_dir: str, as_of=AS_OF, days: int = 3, zone: str = ZONE) -> DataFrame:
+    """Order funnel per provider and local day: created, registered, paid in time, stale."""
+    t = Tables(prepare(spark), tables_dir)
+    return payments.order_conversion(t.payment_orders, t.addons_pay_api, as_of, days, zone)
+
+
 # --- jobs that write ----------------------------------------------------------------
 
 def read_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame | None:
