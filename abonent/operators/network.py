@@ -17,6 +17,7 @@ from abonent.functions.text import has_text
 from abonent.functions.timebands import (
     DEFAULT_ZONE, between, instant, local_ts, ts_lit, within, within_inclusive,
 )
+from abonent.operators.joins import bounded_values, broadcast_if_small, literal_array
 from abonent.operators.replay import event_runs, first_run, quiet_runs, run_index, run_time
 
 BOOST = 3
@@ -220,21 +221,20 @@ def firewall_plan(routers: DataFrame, items: DataFrame, networks: DataFrame) ->
     forward/accept rules on the source and destination lists; 6 add the
     srcnat/masquerade rule; 7 add one address per network. A full
     replacement, not a diff. Tags are configuration (a handful of names,
-    checked against ``MAX_TAGS``), so pairing them with routers is a
-    bounded broadcast.
+    checked against ``MAX_TAGS``): they become a literal list projected onto
+    every router, and filter the router items by value.
     """
-    tags = networks.select("tag").distinct()
-    if tags.limit(MAX_TAGS + 1).count() > MAX_TAGS:
-        raise ValueError("too many allow-list tags for a broadcast plan")
+    tag_list = sorted(t for t in bounded_values(networks.select("tag").distinct(), "tag", MAX_TAGS,
+                                                "allow-list tags") if t is not None)
     names = routers.select("nasname").distinct()
-    tagged = names.withColumn("_k", F.lit(0)).join(F.broadcast(tags.withColumn("_k", F.lit(0))), "_k").drop("_k")
+    tagged = names.select("nasname", F.explode(literal_array(tag_list, "string")).alias("tag"))
 
     mine = items.join(names, "nasname", "left_semi")
     key = F.when(F.col("kind").isin("filter", "nat"), F.col("comment")).when(
         F.col("kind") == "address", F.col("list")
     )
     step = F.when(F.col("kind") == "filter", 1).when(F.col("kind") == "nat", 2).otherwise(3)
-    removals = mine.withColumn("tag", key).join(F.broadcast(tags), "tag").select(
+    removals = mine.withColumn("tag", key).filter(F.col("tag").isin(tag_list)).select(
         "nasname", "tag", step.alias("step"), F.lit("remove").alias("action"), "kind", "item_id",
         F.lit(None).cast("string").alias("attrs"),
     )
@@ -261,7 +261,7 @@ def firewall_plan(routers: DataFrame, items: DataFrame, networks: DataFrame) ->
         F.col("_r.kind").alias("kind"), F.lit(None).cast("string").alias("item_id"),
         F.col("_r.attrs").alias("attrs"),
     )
-    added_nets = tagged.join(networks, "tag").select(
+    added_nets = tagged.join(broadcast_if_small(networks.select("tag", "cidr")), "tag").select(
         "nasname", "tag", F.lit(7).alias("step"), F.lit("add").alias("action"),
         F.lit("address").alias("kind"), F.lit(None).cast("string").alias("item_id"),
         F.to_json(F.struct(tag.alias("list"), F.col("cidr").alias("address"))).alias("attrs"),

@@ -39,3 +39,39 @@ def test_no_python_in_batch_plans(spark, data_dir):
                 network_jobs.notice_backfill):
         plan = _plan(job(spark, sf))
         assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def _broadcast_hinted(df) -> bool:
+    return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_broadcast_only_under_the_checked_bound(spark):
+    from abonent.operators.joins import bounded_values, broadcast_if_small
+
+    side = spark.range(10)
+    assert _broadcast_hinted(broadcast_if_small(side, max_rows=10))
+    assert not _broadcast_hinted(broadcast_if_small(side, max_rows=9))
+    assert sorted(bounded_values(side, "id", 10, "ids")) == list(range(10))
+    try:
+        bounded_values(side, "id", 9, "ids")
+    except ValueError as e:
+        assert "more than 9 ids" in str(e)
+    else:
+        raise AssertionError("bound not enforced")
+
+
+def test_firewall_and_alerts_pair_without_a_join(spark):
+    from abonent.operators import messaging, network
+    from tests.fixtures import frame
+
+    routers = spark.createDataFrame([("r1",), ("r2",)], "nasname string")
+    items = spark.createDataFrame([], "nasname string, kind string, item_id string, comment string, list string")
+    nets = spark.createDataFrame([("lan", "10.0.0.0/8"), (None, "1.1.1.1/32")], "tag string, cidr string")
+    plan = network.firewall_plan(routers, items, nets)
+    rules = plan.filter("step < 7")._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join Inner" not in rules and "Join Cross" not in rules
+    assert plan.filter("tag IS NULL").count() == 0
+    staff = frame(spark, "stuff_personal", [dict(stuffid=1, aclid=1, phone_mob="p1")])
+    alerts = spark.createDataFrame([("new", 3)], "kind string, count bigint")
+    out = messaging.admin_alerts(alerts, staff)
+    assert "Join" not in out._jdf.queryExecution().optimizedPlan().toString()
