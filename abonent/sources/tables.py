@@ -42,7 +42,13 @@ def load_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the billing tables of one folder: ``Tables(spark, d).users``."""
+    """Lazy access to the billing tables of one folder: ``Tables(spark, d).users``.
+
+    Each table is listed and its footer schema read once per instance; a job
+    that uses a table in several branches reuses the same relation, so the
+    file listing (a Spark job of its own on a folder of many files) is not
+    repeated.
+    """
 
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
@@ -50,7 +56,9 @@ class Tables:
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
-            return load_table(self.spark, self.base_dir, name)
+            df = load_table(self.spark, self.base_dir, name)
+            setattr(self, name, df)
+            return df
         raise AttributeError(name)
 
 
