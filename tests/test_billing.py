@@ -87,6 +87,30 @@ def test_discount_profile_keys_and_repeats(spark):
     assert prof[2]["extended"] == " 1"
 
 
+def test_discount_profile_hot_subscriber_matches_brute_force(spark):
+    import random
+
+    rng = random.Random(7)
+    keys = [f"ext_discount_{k}" for k in billing.DISCOUNT_FIELDS] + ["comment", "Ext_Discount_Global"]
+    values = [None, "", "0", "5", "10", "10%", " 7", "abc", "99"]
+    # uid 1 holds a third of all rows, with many repeated keys; the rest are spread thin.
+    rows = [
+        dict(uid=1 if i % 3 == 0 else rng.randint(2, 60), key=rng.choice(keys), value=rng.choice(values))
+        for i in range(3000)
+    ]
+    expected: dict[int, dict] = {}
+    for r in rows:
+        if r["key"] not in keys[: len(billing.DISCOUNT_FIELDS)]:
+            continue
+        prof = expected.setdefault(r["uid"], {k: None for k in billing.DISCOUNT_FIELDS})
+        name = r["key"].removeprefix("ext_discount_")
+        if r["value"] is not None and (prof[name] is None or r["value"].encode() > prof[name].encode()):
+            prof[name] = r["value"]
+    df = frame(spark, "users_custom_fields", rows).repartition(6)
+    got = {r["uid"]: {k: r[k] for k in billing.DISCOUNT_FIELDS} for r in billing.discount_profile(df).collect()}
+    assert got == expected
+
+
 def test_larger_deposit_never_raises_amount(spark):
     deposits = [Decimal(x) for x in ("-500", "-1", "0", "99.995", "250", "499.99", "1000")]
     users = frame(spark, "users", [user(i, deposit=d) for i, d in enumerate(deposits)])
