@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from abonent.llm import archive, language, near_copies, neighbours, packing, phrases, pieces
+from abonent.llm import archive, language, near_copies, neighbours, packing, phrases, pieces, repeats
 from abonent.llm.frames import tokenizer_file
 from abonent.session import fresh_dir
 
@@ -57,3 +57,13 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near copies among all documents: three-word shingles, 85 percent overlap."""
     return near_copies.near_copies(_table(spark, tables_dir, "documents"), words=3, percent=85)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of every document without the 50-byte passages that earlier documents have."""
+    found = repeats.find_repeats(_table(spark, tables_dir, "documents"), length=50)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["begin"])
+    return found.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
