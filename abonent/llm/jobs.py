@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from abonent.llm import archive, language, near_copies, neighbours, packing, phrases, pieces, repeats
+from abonent.llm import archive, chat, language, licenses, near_copies, neighbours, packing, phrases, pieces, repeats
 from abonent.llm.frames import tokenizer_file
 from abonent.session import fresh_dir
 
@@ -67,3 +67,14 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Format conversations as token trees and read them back as digests."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    return chat.read_conversations(chat.format_conversations(conversations, ranks), ranks)
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License notices in all documents."""
+    return licenses.scan_licenses(_table(spark, tables_dir, "documents"))

@@ -135,6 +135,19 @@ def _unpack(data: bytes, *kinds: str) -> list[np.ndarray]:
     return out
 
 
+def _narrowed(edges: np.ndarray, data: bytes) -> np.ndarray:
+    """Begins moved on and ends moved back to the start of a character."""
+    out = []
+    for begin, end in edges.reshape(-1, 2).tolist():
+        while begin < end and data[begin] & 0xC0 == 0x80:
+            begin += 1
+        while begin < end < len(data) and data[end] & 0xC0 == 0x80:
+            end -= 1
+        if begin < end:
+            out += [begin, end]
+    return np.array(out, np.int64)
+
+
 _MESSAGE = "part int, block int, kind int, rows binary"
 _KEY = ("<u4", "<u4", "<u2", "<u4", "<i4")  # bucket; text, low and high; doc_id, low and high
 
@@ -172,7 +185,9 @@ def _apply(answers: pa.Table, kind: int, bucket: np.ndarray, parts: int, first:
                 doubt[target] = open_ > 0
 
 
-def find_repeats(docs: DataFrame, length: int = 50, keep: tuple[str, ...] = ()) -> DataFrame:
+def find_repeats(
+    docs: DataFrame, length: int = 50, keep: tuple[str, ...] = (), whole_characters: bool = False
+) -> DataFrame:
     """Mark the bytes of each text that lie in a ``length``-byte string which also starts in an earlier document.
 
     Earlier means a smaller doc_id. Texts are taken as UTF-8, strings never cross
@@ -180,6 +195,7 @@ def find_repeats(docs: DataFrame, length: int = 50, keep: tuple[str, ...] = ())
     (array of begin and end, maximal and in order), kept (the remaining bytes) and
     the columns named in ``keep``. Null texts count as empty; rows that share a
     doc_id don't count as earlier than each other; a null doc_id is later than all.
+    With ``whole_characters`` spans are narrowed so that they cut no character.
     """
     if length < 2 * GRAM:
         raise ValueError(f"length must be at least {2 * GRAM}")
@@ -307,6 +323,8 @@ def find_repeats(docs: DataFrame, length: int = 50, keep: tuple[str, ...] = ())
         spans, kept = [None] * len(block.order), [None] * len(block.order)
         for i, data, begin in zip(block.order, block.bytes, block.starts, strict=False):
             edge = np.flatnonzero(np.diff(covered[begin : begin + len(data)].astype(np.int8), prepend=0, append=0))
+            if whole_characters:
+                edge = _narrowed(edge, data)
             spans[i] = [{"begin": int(a), "end": int(b)} for a, b in edge.reshape(-1, 2)]
             rest = np.r_[0, edge, len(data)].reshape(-1, 2)
             kept[i] = b"".join([data[a:b] for a, b in rest])
