@@ -21,12 +21,13 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from abonent.llm.frames import shuffle_partitions
 
-GRAM = 16  # bytes of the initial buckets
+GRAM = 20  # bytes of the initial buckets
 BLOCK_BYTES = 16 << 20  # text of a block, about
 STRETCH = 1 << 20  # suffixes scanned at a time
 CROWDED = 32  # different texts around one q-gram that a block reports
@@ -74,7 +75,7 @@ class Block:
         ends = np.maximum(self.starts[1:] - length + 1, self.starts[:-1])
         np.add.at(inside, self.starts[:-1], 1)
         np.add.at(inside, ends, -1)
-        self.inside = np.cumsum(inside[:-1]) > 0
+        self.inside = np.cumsum(inside[:-1], dtype=np.int32) > 0
         found = [self._scan(i) for i in range(0, len(self.inside), STRETCH)]
         gram, first, last = (np.concatenate(x) for x in zip(*found, strict=True)) if found else [np.empty(0, np.int64)] * 3
         self.first, self.last = first, last
@@ -124,14 +125,20 @@ class Block:
 
 
 def _pack(*columns: np.ndarray) -> bytes:
-    return b"".join(np.ascontiguousarray(c).tobytes() for c in columns)
+    """Columns of one length as bytes; the first, usually ascending, by its differences."""
+    columns = (np.diff(columns[0], prepend=columns[0].dtype.type(0)), *columns[1:])
+    planes = [np.ascontiguousarray(c).view(np.uint8).reshape(len(c), -1).T.tobytes() for c in columns]
+    return zstandard.compress(b"".join(planes), 1)
 
 
 def _unpack(data: bytes, *kinds: str) -> list[np.ndarray]:
+    data = zstandard.decompress(data)
     n, out, at = len(data) // sum(np.dtype(k).itemsize for k in kinds), [], 0
     for k in kinds:
-        out.append(np.frombuffer(data, k, n, at))
-        at += n * np.dtype(k).itemsize
+        size = np.dtype(k).itemsize
+        out.append(np.frombuffer(data, np.uint8, n * size, at).reshape(size, n).T.copy().view(k).reshape(n))
+        at += n * size
+    out[0] = np.cumsum(out[0], dtype=kinds[0])
     return out
 
 
@@ -162,7 +169,7 @@ def _join_id(low: np.ndarray, high: np.ndarray) -> np.ndarray:
 
 def _deal(bucket: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
     """An order that sorts entries by part and the part borders in it."""
-    part = (bucket >> np.uint64(32)) % np.uint64(parts)
+    part = (bucket & np.uint64(0xFFFFFFFF)) % np.uint64(parts)
     order = np.argsort(part, kind="stable")
     return order, np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
 
@@ -173,16 +180,18 @@ def _messages(rows: list[tuple[int, int, int, bytes]]) -> pa.Table:
     return pa.table([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=["part", "block", "kind", "rows"])
 
 
-def _apply(answers: pa.Table, kind: int, bucket: np.ndarray, parts: int, first: np.ndarray, doubt: np.ndarray | None) -> None:
-    """Take over the answers of the parts: earlier holders, and whether windows must be compared."""
+def _apply(
+    answers: pa.Table, kind: int, bucket: np.ndarray, parts: int, first: np.ndarray, doubt: np.ndarray, sent: np.ndarray
+) -> None:
+    """Take over the answers to what was ``sent``: earlier holders, and whether windows must be compared."""
     order, borders = _deal(bucket, parts)
     for part, k, data in zip(answers["part"].to_pylist(), answers["kind"].to_pylist(), answers["rows"].to_pylist(), strict=True):
         if k == kind:
             at, low, high, open_ = _unpack(data, "<u4", "<u4", "<i4", "u1")
-            target = order[borders[part] : borders[part + 1]][at]
+            target = order[borders[part] : borders[part + 1]]
+            target = target[sent[target]][at]
             first[target] = _join_id(low, high)
-            if doubt is not None:
-                doubt[target] = open_ > 0
+            doubt[target] = open_ > 0
 
 
 def find_repeats(
@@ -217,17 +226,17 @@ def find_repeats(
     def send(table: pa.Table) -> pa.Table:
         block, name, rows = block_of(table), table["block"][0].as_py(), []
         order, borders = _deal(block.anchor, parts)
+        bucket = (block.anchor >> np.uint64(32)).astype("<u4")
         for part in range(parts):
             own = order[borders[part] : borders[part + 1]]
             if len(own):
                 crowd = block.crowded[own]
-                at = np.flatnonzero(~crowd)
-                some = own[at]
+                some = own[~crowd]
                 text = block.text[some]
-                columns = [block.anchor[some].astype("<u4"), text.astype("<u4"), (text >> np.uint64(32)).astype("<u2")]
-                rows.append((part, name, 0, _pack(*columns, *_split_id(block.holder[some]), at.astype("<u4"))))
+                columns = [bucket[some], text.astype("<u4"), (text >> np.uint64(32)).astype("<u2")]
+                rows.append((part, name, 0, _pack(*columns, *_split_id(block.holder[some]))))
                 if crowd.any():
-                    rows.append((part, name, 1, np.unique(block.anchor[own[crowd]].astype("<u4")).tobytes()))
+                    rows.append((part, name, 1, np.unique(bucket[own[crowd]]).tobytes()))
         return _messages(rows)
 
     def settle(table: pa.Table) -> pa.Table:
@@ -237,7 +246,8 @@ def find_repeats(
             if kind == 1:
                 crowds.append(np.frombuffer(data, "<u4"))
             else:
-                got.append(_unpack(data, *_KEY, "<u4"))
+                got.append(_unpack(data, *_KEY))
+                got[-1].append(np.arange(len(got[-1][0])))
                 names.append(np.full(len(got[-1][0]), name, np.int32))
         if not got:
             return no_answers
@@ -274,8 +284,7 @@ def find_repeats(
         """The block, the first holder of each group, and the windows left to compare with their buckets and holders."""
         block = block_of(table)
         first, doubt = block.holder.copy(), block.crowded.copy()
-        _apply(answers, 0, block.anchor, parts, first, doubt)
-        doubt |= block.crowded
+        _apply(answers, 0, block.anchor, parts, first, doubt, ~block.crowded)
         at, bucket = block.windows(first, doubt)
         buckets, which = np.unique(bucket, return_inverse=True)
         holder = np.full(len(buckets), _LAST)
@@ -311,7 +320,8 @@ def find_repeats(
         if not table.num_rows:
             return empty
         block, first, at, buckets, which, holder = judged(table, answers)
-        _apply(answers, 2, buckets, parts, holder, None)
+        every = np.ones(len(buckets), bool)
+        _apply(answers, 2, buckets, parts, holder, ~every, every)
         cover = np.zeros(block.starts[-1] + length + 1, np.int32)
         gone = first[block.group] < block.ids[block.doc]
         np.add.at(cover, block.first[gone], 1)
@@ -319,7 +329,7 @@ def find_repeats(
         late = at[holder[which] < block.ids[np.searchsorted(block.starts, at, "right") - 1]] if len(at) else at
         np.add.at(cover, late, 1)
         np.add.at(cover, late + length, -1)
-        covered = np.cumsum(cover) > 0
+        covered = np.cumsum(cover, dtype=np.int32) > 0
         spans, kept = [None] * len(block.order), [None] * len(block.order)
         for i, data, begin in zip(block.order, block.bytes, block.starts, strict=False):
             edge = np.flatnonzero(np.diff(covered[begin : begin + len(data)].astype(np.int8), prepend=0, append=0))
