@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from abonent.llm.frames import shuffle_partitions
 
 GRAM = 20  # bytes of the initial buckets
-BLOCK_BYTES = 16 << 20  # text of a block, about
+BLOCK_BYTES = 8 << 20  # text of a block, about
 STRETCH = 1 << 20  # suffixes scanned at a time
 CROWDED = 32  # different texts around one q-gram that a block reports
 _LAST = 2**63 - 1  # stands for a missing doc_id
