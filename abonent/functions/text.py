@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 # Attribute values are text. Arithmetic reads a value by its leading numeric
 # prefix after leading spaces, so '10%' is 10 and '' or 'abc' is 0.
 NUMBER_PREFIX = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))"
-NUMBER_TYPE = "decimal(12,4)"
+# Wide enough for any amount or identifier kept as text, with eight exact decimals.
+NUMBER_TYPE = "decimal(28,8)"
 
 
 def _c(col: Column | str) -> Column:

@@ -1,29 +1,10 @@
-"""Join helpers: broadcasting a side only when its size has been checked.
-
-A broadcast copies one side to every executor, so it is only safe for a side
-whose size is known to be small. ``broadcast_if_small`` counts at most
-``max_rows + 1`` rows of the side (the scan stops early on a large one) and
-hints the broadcast only under the bound; beyond it the side is returned
-unchanged and the planner's shuffle join, with adaptive skew handling, takes
-over.
-"""
+"""Join helpers for small configuration tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows of a side that may be broadcast after the check: narrow key rows, a few
-# tens of megabytes at most.
-BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when it holds at most ``max_rows`` rows, else as it is."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def bounded_values(df: DataFrame, col: str, max_rows: int, what: str) -> list:
     """The values of one column of a small configuration table, checked against ``max_rows``.

@@ -17,7 +17,7 @@ from abonent.functions.text import has_text
 from abonent.functions.timebands import (
     DEFAULT_ZONE, between, instant, local_ts, ts_lit, within, within_inclusive,
 )
-from abonent.operators.joins import bounded_values, broadcast_if_small, literal_array
+from abonent.operators.joins import bounded_values, literal_array
 from abonent.operators.replay import event_runs, first_run, quiet_runs, run_index, run_time
 
 BOOST = 3
@@ -261,7 +261,7 @@ def firewall_plan(routers: DataFrame, items: DataFrame, networks: DataFrame) ->
         F.col("_r.kind").alias("kind"), F.lit(None).cast("string").alias("item_id"),
         F.col("_r.attrs").alias("attrs"),
     )
-    added_nets = tagged.join(broadcast_if_small(networks.select("tag", "cidr")), "tag").select(
+    added_nets = tagged.join(networks.select("tag", "cidr"), "tag").select(
         "nasname", "tag", F.lit(7).alias("step"), F.lit("add").alias("action"),
         F.lit("address").alias("kind"), F.lit(None).cast("string").alias("item_id"),
         F.to_json(F.struct(tag.alias("list"), F.col("cidr").alias("address"))).alias("attrs"),

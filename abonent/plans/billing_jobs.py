@@ -162,7 +162,7 @@ def run_birthday_bonus(
     from abonent.plans.payment_jobs import current_ledger, post_to_ledger
 
     t = Tables(prepare(spark), tables_dir)
-    ledger, first_write = current_ledger(spark, tables_dir, out_dir)
+    ledger = current_ledger(spark, tables_dir, out_dir)
     rows = billing.birthday_bonus(t.users, t.users_custom_fields, ledger, as_of, zone, amount)
     rows = rows.withColumn("comment", F.lit("Birthday bonus"))
-    return post_to_ledger(spark, tables_dir, out_dir, rows, ledger, first_write, [(-1, "Birthday bonus")], "user_ref")
+    return post_to_ledger(spark, tables_dir, out_dir, rows, ledger, [(-1, "Birthday bonus")], "user_ref")

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from abonent.operators import maintenance, messaging
 from abonent.plans.defaults import AS_OF, ZONE
 from abonent.session import fresh_dir, prepare
 from abonent.sources.schemas import BILLING_TABLES, SCHEMAS
-from abonent.sources.tables import Tables
+from abonent.sources.tables import Tables, latest_version, next_version
 
 
 def _empty(spark: SparkSession, name: str) -> DataFrame:
@@ -37,9 +35,11 @@ def router_registry_refresh(
 
 
 def run_registry_refresh(spark: SparkSession, tables_dir: str, out_dir: str, as_of=AS_OF) -> str:
-    """Write the reloaded allow-list as a new snapshot folder; the old one stays readable."""
-    refreshed = device_registry_refresh(spark, tables_dir, as_of)
-    target = f"{out_dir}/radcheck-{uuid.uuid4().hex[:12]}"
+    """Write the reloaded allow-list as the next version under ``out_dir``; without a valid reply it equals the last."""
+    newest = latest_version(spark, f"{out_dir}/radcheck")
+    current = None if newest is None else spark.read.parquet(newest)
+    refreshed = device_registry_refresh(spark, tables_dir, as_of, current)
+    target = next_version(spark, f"{out_dir}/radcheck")
     refreshed.write.mode("errorifexists").parquet(target)
     return target
 

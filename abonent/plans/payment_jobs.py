@@ -9,10 +9,12 @@ with the same ``as_of`` adds nothing.
 from __future__ import annotations
 
 from datetime import timedelta
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from abonent.functions.timebands import instant
 from abonent.operators import billing, maintenance, messaging, payments
 from abonent.plans.defaults import AS_OF, ZONE
 from abonent.session import prepare
@@ -44,7 +46,9 @@ def reminder_orders(
     t = Tables(prepare(spark), tables_dir)
     current = orders if orders is not None else t.payment_orders
     audience = _audience(t, kind, as_of, zone, days)
-    period = str(days if days is not None else billing.DEFAULT_DAYS[kind])
+    ahead = days if days is not None else billing.DEFAULT_DAYS[kind]
+    today = instant(as_of).astimezone(ZoneInfo(zone)).date()
+    period = (today + timedelta(days=-ahead if kind == "stop" else ahead)).isoformat()
     audience = payments.unordered(audience, current, provider, kind, period)
     return payments.order_requests(audience, current, provider, as_of, kind, zone, billing_date=period)
 
@@ -166,7 +170,7 @@ def run_reminder_orders(
 
 def post_to_ledger(
     spark: SparkSession, tables_dir: str, out_dir: str, rows: DataFrame, ledger: DataFrame,
-    first_write: bool, categories: list[tuple[int, str]], order_by: str,
+    categories: list[tuple[int, str]], order_by: str,
 ) -> DataFrame:
     """Append ledger rows under ``out_dir``: ensure their categories, skip
     (category, misc_id) already posted (bonuses keep their own key check),
@@ -179,8 +183,6 @@ def post_to_ledger(
         f"{out_dir}/addons_pay_api_category"
     )
     numbered = maintenance.with_new_ids(rows, ledger, "record_id", order_by)
-    if first_write:
-        ledger.write.mode("append").parquet(f"{out_dir}/addons_pay_api")
     posted = numbered.select(
         *[F.col(c) if c in numbered.columns else F.lit(None).cast(t).alias(c)
           for c, t in ((f.name, f.dataType.simpleString()) for f in SCHEMAS["addons_pay_api"].fields)]
@@ -189,12 +191,12 @@ def post_to_ledger(
     return posted
 
 
-def current_ledger(spark: SparkSession, tables_dir: str, out_dir: str) -> tuple[DataFrame, bool]:
-    """The ledger as last written under ``out_dir``, else the landed one (and whether it is the first write)."""
-    written = read_output(spark, out_dir, "addons_pay_api")
-    if written is None:
-        return Tables(spark, tables_dir).addons_pay_api, True
-    return conform(written, SCHEMAS["addons_pay_api"]), False
+def current_ledger(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """The landed ledger as it is now, together with the rows these jobs have posted under ``out_dir``."""
+    landed, posted = Tables(spark, tables_dir).addons_pay_api, read_output(spark, out_dir, "addons_pay_api")
+    if posted is None:
+        return landed
+    return landed.unionByName(conform(posted, SCHEMAS["addons_pay_api"]))
 
 
 def run_order_settlement(
@@ -207,12 +209,12 @@ def run_order_settlement(
     skipped, so a re-run adds nothing.
     """
     t = Tables(prepare(spark), tables_dir)
-    ledger, first_write = current_ledger(spark, tables_dir, out_dir)
+    ledger = current_ledger(spark, tables_dir, out_dir)
     pending = payments.pending_orders(t.payment_orders, ledger, as_of, days)
     ledger_rows, rejected = payments.settle_orders(pending, t.service_replies, as_of)
     fresh = maintenance.new_rows(ledger, ledger_rows, ["category", "misc_id"])
     categories = [(v["category"], v["categoryname"]) for v in payments.PROVIDERS.values()]
-    posted = post_to_ledger(spark, tables_dir, out_dir, fresh, ledger, first_write, categories, "misc_id")
+    posted = post_to_ledger(spark, tables_dir, out_dir, fresh, ledger, categories, "misc_id")
     seen = read_output(spark, out_dir, "rejected_orders")
     if seen is not None:
         rejected = maintenance.new_rows(seen, rejected, ["provider", "id"])

@@ -41,16 +41,10 @@ def test_no_python_in_batch_plans(spark, data_dir):
         assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
-def _broadcast_hinted(df) -> bool:
-    return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
-
-
-def test_broadcast_only_under_the_checked_bound(spark):
-    from abonent.operators.joins import bounded_values, broadcast_if_small
+def test_configuration_values_are_bounded(spark):
+    from abonent.operators.joins import bounded_values
 
     side = spark.range(10)
-    assert _broadcast_hinted(broadcast_if_small(side, max_rows=10))
-    assert not _broadcast_hinted(broadcast_if_small(side, max_rows=9))
     assert sorted(bounded_values(side, "id", 10, "ids")) == list(range(10))
     try:
         bounded_values(side, "id", 9, "ids")
