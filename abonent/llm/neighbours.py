@@ -149,11 +149,14 @@ def search(
                     near = np.flatnonzero(row >= edge - 1e-12)
                     near = near[np.lexsort((ids[near], -row[near]))]
                     near = near[np.isfinite(row[near])][: 2 * k]
-                    out.append(pd.DataFrame({"query_id": query, "vec_id": ids[near], "list": want["list"].iloc[0]}))
-        return pd.concat(out)[["query_id", "vec_id"]] if out else pd.DataFrame({"query_id": [], "vec_id": []}, dtype="int64")
-
-    found = held.groupBy("list", "block").cogroup(wanted.groupBy("list", "block")).applyInPandas(compare, "query_id long, vec_id long")
-    pairs = found.distinct()
+                    out.append(pd.DataFrame({"query_id": query, "vec_id": ids[near], "near": row[near].round(10)}))
+        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "near": []})
+
+    found = held.groupBy("list", "block").cogroup(wanted.groupBy("list", "block")).applyInPandas(compare, "query_id long, vec_id long, near double")
+    # The rounded scores choose twice as many as asked for; only these are scored exactly.
+    best = Window.partitionBy("query_id").orderBy(F.desc("near"), "vec_id")
+    pairs = found.groupBy("query_id", "vec_id").agg(F.max("near").alias("near"))
+    pairs = pairs.withColumn("_n", F.row_number().over(best)).filter(F.col("_n") <= 2 * k).drop("_n", "near")
     dot = F.aggregate(F.zip_with("q", "v", lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x)
     scored = (
         pairs.join(asked.select(F.col("id").alias("query_id"), F.col("v").alias("q")), "query_id")
