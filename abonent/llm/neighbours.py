@@ -61,11 +61,9 @@ class Centroids:
         return best, np.sqrt(np.maximum(2 - 2 * marks[each, best], 0))
 
 
-def fit_centroids(vectors: DataFrame, size: int = LIST_SIZE, rounds: int = 8) -> Centroids:
-    """Balanced centroids of a bounded sample of (id, v); the graph links neighbouring ones."""
-    total = vectors.count()
-    part = vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("v").collect()
-    rows = np.array([r[0] for r in part], np.float32)
+def fit_centroids(sample: np.ndarray, total: int, size: int = LIST_SIZE, rounds: int = 8) -> Centroids:
+    """Balanced centroids of a sample of ``total`` vectors; the graph links neighbouring ones."""
+    rows = sample.astype(np.float32)
     rows /= np.linalg.norm(rows, axis=1, keepdims=True)
     rows = np.unique(rows, axis=0)
     count = max(1, min(len(rows), 4096, total // size))
@@ -123,15 +121,30 @@ def search(
     asked = usable(queries, id_col, vector_col).distinct()
     if base.isEmpty() or asked.isEmpty():
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    centroids = fit_centroids(base)
+    part = base.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).collect()
+    sample = np.array([r["v"] for r in part])
+    centroids = fit_centroids(sample, base.count())
+    known = vectors.sparkSession.sparkContext.broadcast((np.array([r["id"] for r in part]), sample))
+
+    @F.pandas_udf("double")
+    def least(ids: pd.Series, rows: pd.Series) -> pd.Series:
+        """The k-th best score within the sample: no worse vector can be among the nearest."""
+        others, points = known.value
+        out = []
+        for i in range(0, len(ids), 64):
+            scores = np.array(rows.iloc[i : i + 64].tolist()) @ points.T
+            scores[ids.iloc[i : i + 64].to_numpy()[:, None] == others] = -np.inf
+            out += [np.partition(s, -k)[-k] if len(s) > k else -np.inf for s in scores]
+        return pd.Series(out, dtype=float)
+
     placed = _lists(base, centroids, COPIES, 1.1)
     sizes = placed.groupBy("list").count().withColumn("blocks", F.ceil(F.col("count") / BLOCK).cast("int"))
     blocks = F.broadcast(sizes.select("list", "blocks"))  # one row per list, 4,096 at most
     held = placed.join(blocks, "list").select("list", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"), "id", "v")
     wanted = (
-        _lists(asked, centroids, probe, ratio)
+        _lists(asked.withColumn("least", least("id", "v")), centroids, probe, ratio)
         .join(blocks, "list")
-        .select("list", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "id", "v")
+        .select("list", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "id", "v", "least")
     )
 
     def compare(have: pd.DataFrame, want: pd.DataFrame) -> pd.DataFrame:
@@ -142,11 +155,11 @@ def search(
             for i in range(0, len(want), 256):
                 part = want.iloc[i : i + 256]
                 scores = np.array(part["v"].tolist()) @ points.T
-                for query, row in zip(part["id"], scores, strict=True):
+                for query, floor, row in zip(part["id"], part["least"], scores, strict=True):
                     row = np.where(ids == query, -np.inf, row)
                     # All ties of the last place stay in, the smaller ids win.
                     edge = np.partition(row, -k)[-k] if len(row) > k else -np.inf
-                    near = np.flatnonzero(row >= edge - 1e-12)
+                    near = np.flatnonzero(row >= max(edge, floor) - 1e-9)
                     near = near[np.lexsort((ids[near], -row[near]))]
                     near = near[np.isfinite(row[near])][: 2 * k]
                     out.append(pd.DataFrame({"query_id": query, "vec_id": ids[near], "near": row[near].round(10)}))
