@@ -128,13 +128,13 @@ def search(
 
     @F.pandas_udf("double")
     def least(ids: pd.Series, rows: pd.Series) -> pd.Series:
-        """The k-th best score within the sample: no worse vector can be among the nearest."""
+        """The 3k-th best score within the sample: worse vectors are not needed, even if some better ones are missed."""
         others, points = known.value
         out = []
         for i in range(0, len(ids), 64):
             scores = np.array(rows.iloc[i : i + 64].tolist()) @ points.T
             scores[ids.iloc[i : i + 64].to_numpy()[:, None] == others] = -np.inf
-            out += [np.partition(s, -k)[-k] if len(s) > k else -np.inf for s in scores]
+            out += [np.partition(s, -3 * k)[-3 * k] if len(s) > 3 * k else -np.inf for s in scores]
         return pd.Series(out, dtype=float)
 
     placed = _lists(base, centroids, COPIES, 1.1)
