@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from abonent.functions.timebands import instant, local_datetime, ts_lit
 from abonent.operators.ids import dense_ids, max_id
+from abonent.sources.tables import path_exists
 
 
 def new_rows(target: DataFrame, rows: DataFrame, key: list[str]) -> DataFrame:
@@ -120,29 +121,23 @@ def snapshot_tables(
 ) -> DataFrame:
     """Write a zstd-compressed copy of each table to each destination; returns the manifest.
 
-    Rows are counted while the copy is written (an observed metric, no extra
-    scan); ``ok`` is true when the copy reads back with the same count, which
-    Parquet answers from file footers. A destination that cannot be written
-    gets ``ok`` false for that table.
+    ``ok`` is true when the copy reads back with the table's row count, which
+    Parquet answers from file footers. A finished copy of the same run is
+    recognised and kept. A destination that cannot be written gets ``ok``
+    false for that table.
     """
     manifest = []
     for name, df in tables.items():
-        outcomes, rows = [], None
+        rows = df.count()
         for dest in destinations:
             target = f"{dest.rstrip('/')}/{run}/{name}"
-            seen = Observation(f"{name}-{len(outcomes)}")
             try:
-                df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").option(
-                    "compression", "zstd"
-                ).parquet(target)
-                written = seen.get["rows"]
-                rows = written if rows is None else rows
-                outcomes.append((dest, spark.read.parquet(target).count() == written))
+                if not path_exists(spark, f"{target}/_SUCCESS"):
+                    df.write.mode("errorifexists").option("compression", "zstd").parquet(target)
+                ok = spark.read.parquet(target).count() == rows
             except Exception:
-                outcomes.append((dest, False))
-        if rows is None:
-            rows = df.count()
-        manifest.extend((run, dest, name, rows, ok) for dest, ok in outcomes)
+                ok = False
+            manifest.append((run, dest, name, rows, ok))
     return spark.createDataFrame(
         manifest, "run string, destination string, table string, rows bigint, ok boolean"
     )
@@ -159,4 +154,4 @@ def expired_snapshots(
     old = listing.filter(
         (F.col("type") == "file") & F.col("name").contains(prefix) & (F.col("modified") < cutoff)
     )
-    return old.join(good.select("destination"), "destination", "left_semi").select("destination", "name")
+    return old.join(good.select("destination"), "destination", "left_semi").select("destination", "name", "modified")

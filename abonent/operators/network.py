@@ -17,7 +17,6 @@ from abonent.functions.text import has_text
 from abonent.functions.timebands import (
     DEFAULT_ZONE, between, instant, local_ts, ts_lit, within, within_inclusive,
 )
-from abonent.operators.joins import bounded_values, literal_array
 from abonent.operators.replay import event_runs, first_run, quiet_runs, run_index, run_time
 
 BOOST = 3
@@ -211,30 +210,25 @@ def queue_flush(sessions: DataFrame) -> DataFrame:
     ).distinct()
 
 
-MAX_TAGS = 1000
-
-
 def firewall_plan(routers: DataFrame, items: DataFrame, networks: DataFrame) -> DataFrame:
     """Per router and allow-list tag: remove tagged rules and addresses, then add the standard set.
 
     Steps: 1-3 remove filter, nat and address items of the tag; 4-5 add the
     forward/accept rules on the source and destination lists; 6 add the
     srcnat/masquerade rule; 7 add one address per network. A full
-    replacement, not a diff. Tags are configuration (a handful of names,
-    checked against ``MAX_TAGS``): they become a literal list projected onto
-    every router, and filter the router items by value.
+    replacement, not a diff; every router gets every tag.
     """
-    tag_list = sorted(t for t in bounded_values(networks.select("tag").distinct(), "tag", MAX_TAGS,
-                                                "allow-list tags") if t is not None)
+    tags = networks.select("tag").filter(F.col("tag").isNotNull()).distinct()
     names = routers.select("nasname").distinct()
-    tagged = names.select("nasname", F.explode(literal_array(tag_list, "string")).alias("tag"))
+    every = F.lit(1).alias("_every")
+    tagged = names.select("nasname", every).join(tags.select("tag", every), "_every").select("nasname", "tag")
 
     mine = items.join(names, "nasname", "left_semi")
     key = F.when(F.col("kind").isin("filter", "nat"), F.col("comment")).when(
         F.col("kind") == "address", F.col("list")
     )
     step = F.when(F.col("kind") == "filter", 1).when(F.col("kind") == "nat", 2).otherwise(3)
-    removals = mine.withColumn("tag", key).filter(F.col("tag").isin(tag_list)).select(
+    removals = mine.withColumn("tag", key).join(tags, "tag", "left_semi").select(
         "nasname", "tag", step.alias("step"), F.lit("remove").alias("action"), "kind", "item_id",
         F.lit(None).cast("string").alias("attrs"),
     )

@@ -18,6 +18,7 @@ from abonent.functions.timebands import (
     DEFAULT_ZONE, between, instant, local_ts, ts_lit, within, yymm,
 )
 from abonent.operators.ids import dense_ids, max_id
+from abonent.operators.running import day_slot, earlier_max
 
 # Per provider: ledger category, the status code meaning "paid", the reply
 # field holding it, and whether orders carry a yyMM-prefixed order_id.
@@ -151,13 +152,27 @@ def order_registration(orders: DataFrame, replies: DataFrame) -> DataFrame:
 
 
 def apply_registration(orders: DataFrame, registration: DataFrame) -> DataFrame:
-    """Next ``payment_orders`` snapshot: registered orders take their bank id."""
+    """Next ``payment_orders`` snapshot: registered orders without a bank id take it; a set one never changes."""
     ids = registration.filter(F.col("status") == "registered").select(
         "provider", "id", F.col("ext_id").alias("_new_ext")
     )
     return orders.join(ids, ["provider", "id"], "left").withColumn(
-        "ext_id", F.when(F.col("_new_ext").isNotNull(), F.col("_new_ext")).otherwise(F.col("ext_id"))
-    ).drop("_new_ext")
+        "ext_id", F.coalesce("ext_id", "_new_ext")
+    ).select(*orders.columns)
+
+
+def next_orders(orders: DataFrame, replies: DataFrame, requests: DataFrame, as_of) -> DataFrame:
+    """The next ``payment_orders`` table: bank ids from the landed replies, then the new order requests."""
+    columns = ["id", "provider", "user_id", "order_id", "ext_id", "order_time", "order_price"]
+    known = apply_registration(orders, order_registration(orders, replies)).select(*columns)
+    new = requests.withColumn("ext_id", F.lit(None).cast("string")).withColumn("order_time", ts_lit(as_of))
+    return known.unionByName(new.select(*columns))
+
+
+def not_ordered_at(audience: DataFrame, orders: DataFrame, provider: str, as_of) -> DataFrame:
+    """Audience rows for which ``orders`` holds no order of this provider from the run at ``as_of``."""
+    done = orders.filter((F.col("provider") == provider) & (F.col("order_time") == ts_lit(as_of)))
+    return audience.join(done.select(F.col("user_id").alias("uid")), "uid", "left_anti")
 
 
 def direct_payment_links(
@@ -200,12 +215,13 @@ def pending_orders(orders: DataFrame, ledger: DataFrame, as_of, days: int = 3) -
 def _paid_code(provider: Column, body: Column) -> Column:
     """The integer status the provider's reply holds, or NULL when unreadable."""
     parsed = F.from_json(body, "orderStatus INT, status INT", {"mode": "PERMISSIVE"})
+    whole = F.regexp_like(body, F.lit(r"(?s)^\s*\{.*\}\s*$"))  # text after the object makes it unreadable
     expr = None
     for name, spec in PROVIDERS.items():
         field = spec["status_field"]
         # Only a bare JSON integer counts; "n/a", 2.5 or "2" do not.
         is_int = F.regexp_like(body, F.lit(r'"' + field + r'"\s*:\s*-?[0-9]+\s*[,}]'))
-        value = F.when(is_int, parsed[field])
+        value = F.when(whole & is_int, parsed[field])
         expr = F.when(provider == name, value) if expr is None else expr.when(provider == name, value)
     return expr
 
@@ -224,8 +240,11 @@ def order_statuses(pending: DataFrame, replies: DataFrame, as_of) -> DataFrame:
         F.col("service").alias("provider"), F.col("ref").alias("ext_id"), "ts", "reply_id", "body",
         "transport_error",
     )
-    latest = _latest(stat, ["provider", "ext_id"], ["body", "transport_error"])
-    joined = pending.join(latest, ["provider", "ext_id"])
+    # Replies of settled orders drop out in the join, before the latest ones are picked.
+    latest = F.max(F.struct("ts", "reply_id", "body", "transport_error")).alias("_r")
+    joined = pending.join(stat, ["provider", "ext_id"]).groupBy(*pending.columns).agg(latest).select(
+        *pending.columns, "_r.*"
+    )
     code = F.when(F.col("transport_error").isNull(), _paid_code(F.col("provider"), F.col("body")))
     return joined.withColumn("status_code", code).withColumn(
         "outcome",
@@ -444,3 +463,57 @@ def receipt_notices(
         "user_id", "int_id", "ext_id", strip_one_plus("contact").alias("phone"),
         receipt_link(link_base).alias("url"),
     )
+
+
+def missing_receipts(ledger: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Payments whose fiscal receipt is missing, failed, unfinished or issued twice; bonuses need none."""
+    done = F.col("state") == "done"
+    issued = receipts.groupBy(F.col("int_id").alias("_ref")).agg(
+        F.count_distinct(F.when(done, F.col("ext_id"))).alias("_done"),
+        F.coalesce(F.bool_or(done), F.lit(False)).alias("_any"),
+        F.bool_and(F.coalesce(F.col("state") == "error", F.lit(False))).alias("_failed"),
+    )
+    problem = (
+        F.when(F.col("_done") > 1, "repeated").when(F.col("_any"), None).when(F.col("_any").isNull(), "missing")
+        .when(F.col("_failed"), "failed").otherwise("unfinished")
+    )
+    paid = ledger.filter((F.col("category") > 0) & (F.col("amount") > 0))
+    judged = paid.withColumn("_ref", F.col("record_id").cast("string")).join(issued, "_ref", "left")
+    return judged.withColumn("problem", problem).filter(F.col("problem").isNotNull()).select(
+        "record_id", "user_ref", "category", "amount", "creation_time", "problem"
+    )
+
+
+def reminder_effect(
+    sms_logs: DataFrame, ledger: DataFrame, as_of, zone: str = DEFAULT_ZONE, days: int = 3
+) -> DataFrame:
+    """Per local day, delivered payment reminders, those followed by a payment within ``days``, and its money.
+
+    A payment posted twice counts once, and each payment belongs to the
+    latest reminder before it.
+    """
+    sent = sms_logs.filter(
+        F.col("uid").isNotNull() & F.col("sms_text").contains("https://pay.") & ~has_text("sms_error_text")
+        & (F.col("sms_send_datetime") <= ts_lit(as_of))
+    ).select("uid", F.col("sms_send_datetime").alias("_at"), "sms_id")
+    posted = ledger.filter((F.col("category") > 0) & (F.col("creation_time") <= ts_lit(as_of)))
+    row = F.struct("creation_time", "record_id", "user_ref", "amount")
+    banked = posted.filter(has_text("misc_id")).groupBy("category", "misc_id").agg(F.min(row).alias("_p"))
+    payments = banked.select("_p.*").unionByName(
+        posted.filter(~has_text("misc_id")).select("creation_time", "record_id", "user_ref", "amount")
+    )
+    events = sent.withColumn("_paid", F.lit(0)).unionByName(
+        payments.filter(F.col("user_ref").isNotNull()).select(
+            F.col("user_ref").alias("uid"), F.col("creation_time").alias("_at"), "amount", F.lit(1).alias("_paid")
+        ), allowMissingColumns=True,
+    )
+    reminder = F.when(F.col("_paid") == 0, F.struct("_at", "sms_id"))
+    matched = earlier_max(events, ["uid"], ["_at", "_paid"], reminder, day_slot("_at"), "_last").filter(
+        (F.col("_paid") == 1) & (F.col("_at") < F.col("_last._at") + F.make_dt_interval(F.lit(days)))
+    )
+    received = matched.groupBy(F.col("_last.sms_id").alias("sms_id")).agg(F.sum("amount").alias("_amount"), F.lit(1).alias("_hit"))
+    day = F.to_date(local_ts("_at", zone)).alias("day")
+    return sent.join(received, "sms_id", "left").groupBy(day).agg(
+        F.count(F.lit(1)).alias("reminders"), F.count("_hit").alias("paid"),
+        F.coalesce(F.sum("_amount"), F.lit(0)).cast("decimal(38,2)").alias("amount"),
+    )

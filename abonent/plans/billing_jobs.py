@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from abonent.operators import billing
+from abonent.operators import billing, debtors, history
 from abonent.plans.defaults import AS_OF, ZONE
 from abonent.session import prepare
 from abonent.functions.timebands import ts_lit
 from abonent.operators import maintenance
 from abonent.session import ensure_checkpoint_dir
-from abonent.sources.schemas import SCHEMAS
-from abonent.sources.tables import Tables, conform, latest_version, load_subscribers, next_version, table_path
-from abonent.streaming.runner import path_exists
+from abonent.sources.tables import Tables, load_subscribers, next_version, table_path, path_exists
+
+MID_FEBRUARY = datetime(2025, 2, 15, tzinfo=timezone.utc)
 
 
 def discount_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,6 +96,18 @@ def discount_removal_notices(
     return billing.discount_removals(t.users, t.logs, as_of, window, zone)
 
 
+def subscribers_as_of(spark: SparkSession, tables_dir: str, as_of=MID_FEBRUARY) -> DataFrame:
+    """The subscriber table as it stood at ``as_of``, rebuilt from the change log."""
+    t = Tables(prepare(spark), tables_dir)
+    return history.subscribers_as_of(t.users, t.logs, as_of)
+
+
+def linked_debtors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active subscribers connected through phones to a blocked account in debt."""
+    t = Tables(prepare(spark), tables_dir)
+    return debtors.linked_debtors(t.users, t.sms_logs)
+
+
 def load_subscribers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Conformed subscriber rows of a landed copy (quarantine is a second output)."""
     prepare(spark)
@@ -119,35 +131,47 @@ def run_load_subscribers(spark: SparkSession, source: DataFrame, out_dir: str) -
     return rows_path, quarantine_path
 
 
+def current_subscribers(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """The landed subscribers with the billing-day shifts written under ``out_dir`` that have not landed yet.
+
+    A shift holds while the landed subscriber still has the day it was moved from.
+    """
+    landed, path = Tables(spark, tables_dir).users, f"{out_dir}/logs"
+    if not path_exists(spark, path):
+        return landed
+    audit = spark.read.parquet(path).filter(F.col("valuename") == "date_abonka")
+    shifts = audit.groupBy("uid", F.col("oldvalue").cast("int").alias("date_abonka")).agg(
+        F.max(F.struct("date", F.col("newvalue").cast("int").alias("day"))).alias("_s")
+    )
+    moved = landed.join(shifts, ["uid", "date_abonka"], "left")
+    return moved.withColumn("date_abonka", F.coalesce("_s.day", "date_abonka")).select(*landed.columns)
+
+
 def run_billing_day_shift(
     spark: SparkSession, tables_dir: str, out_dir: str, as_of=AS_OF, zone: str = ZONE, days: int = 1,
     back: int = 2,
 ) -> DataFrame:
     """Append one audit row per change, then write the next users snapshot.
 
-    Audit rows (stuffid 0, logtypeid 1, valuename ``date_abonka``, old and
-    new day as text, dated ``as_of``) are appended only where not yet
-    written; the users snapshot is a new version folder with only
-    ``date_abonka`` changed. A shifted subscriber no longer has the old day,
-    so a re-run with the same ``as_of`` changes nothing.
+    Subscribers are read from the landed table as it is now, together with
+    the shifts of earlier runs, so new subscribers and deposits count. Audit
+    rows (stuffid 0, logtypeid 1, valuename ``date_abonka``, old and new day
+    as text, dated ``as_of``) record each shift; the users snapshot is a new
+    version folder with only ``date_abonka`` changed. A re-run with the same
+    ``as_of`` changes nothing.
     """
     t = Tables(prepare(spark), tables_dir)
-    current = latest_version(spark, f"{out_dir}/users")
-    users = t.users if current is None else conform(spark.read.parquet(current), SCHEMAS["users"])
+    users = current_subscribers(spark, tables_dir, out_dir)
     ensure_checkpoint_dir(spark)
     changes = billing.billing_day_shift(users, t.packets, t.logs, as_of, zone, days, back).checkpoint(eager=True)
-    audit = changes.select(
-        "uid", "gid", F.lit(0).cast("long").alias("stuffid"), F.lit(1).alias("logtypeid"),
-        ts_lit(as_of).alias("date"), F.lit("date_abonka").alias("valuename"),
-        F.col("old_day").cast("string").alias("oldvalue"), F.col("new_day").cast("string").alias("newvalue"),
-    )
-    logs_path = f"{out_dir}/logs"
-    if path_exists(spark, logs_path):
-        audit = maintenance.new_rows(spark.read.parquet(logs_path), audit, ["uid", "date", "valuename"])
-    audit.write.mode("append").parquet(logs_path)
     shifted = changes.select("uid", F.col("new_day").alias("date_abonka"))
     nxt = maintenance.apply_changes(users, shifted, ["uid"], ["date_abonka"])
     nxt.write.mode("errorifexists").parquet(next_version(spark, f"{out_dir}/users"))
+    changes.select(
+        "uid", "gid", F.lit(0).cast("long").alias("stuffid"), F.lit(1).alias("logtypeid"),
+        ts_lit(as_of).alias("date"), F.lit("date_abonka").alias("valuename"),
+        F.col("old_day").cast("string").alias("oldvalue"), F.col("new_day").cast("string").alias("newvalue"),
+    ).write.mode("append").parquet(f"{out_dir}/logs")
     return changes
 
 

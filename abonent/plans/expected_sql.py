@@ -437,6 +437,151 @@ LOAD_SUBSCRIBERS = """SELECT * FROM users
 WHERE uid IS NOT NULL AND uid IN (SELECT uid FROM users GROUP BY uid HAVING count(*) = 1)"""
 
 # Query name -> reference SQL.
+_SESSIONS = """s AS (
+    SELECT * FROM radacct QUALIFY row_number() OVER (PARTITION BY acctuniqueid ORDER BY radacctid DESC) = 1
+)"""
+
+STALE_SESSIONS = f"""WITH {_SESSIONS},
+k AS (SELECT *, lower(rtrim(username, ' ')) AS login FROM s WHERE acctstarttime <= {AS_OF})
+SELECT a.acctuniqueid, a.radacctid, a.uid, a.username, a.nasipaddress,
+       a.acctstarttime AT TIME ZONE 'UTC', min(b.acctstarttime) AT TIME ZONE 'UTC'
+FROM k a JOIN k b ON b.login = a.login AND b.nasipaddress = a.nasipaddress AND b.acctstarttime > a.acctstarttime
+WHERE a.acctstoptime IS NULL
+GROUP BY ALL"""
+
+# Online time by a sweep over session bounds rather than merged intervals.
+TRAFFIC_USAGE = f"""WITH {_SESSIONS},
+e AS (
+    SELECT uid, acctstarttime AT TIME ZONE {ZONE} AS a,
+           least(coalesce(acctstoptime, {AS_OF}), {AS_OF}) AT TIME ZONE {ZONE} AS b,
+           acctinputoctets AS i, acctoutputoctets AS o
+    FROM s WHERE uid IS NOT NULL AND acctstarttime <= {AS_OF}
+),
+p AS (
+    SELECT uid, d, greatest(a, d) AS lo, least(b, d + INTERVAL 1 DAY) AS hi, date_trunc('day', b) = d AS ended, i, o
+    FROM (SELECT *, unnest(generate_series(date_trunc('day', a)::TIMESTAMP, date_trunc('day', b)::TIMESTAMP,
+                                           INTERVAL 1 DAY)) AS d
+          FROM e WHERE b >= a)
+),
+bounds AS (
+    SELECT uid, d, t, sum(x) AS x
+    FROM (SELECT uid, d, lo AS t, 1 AS x FROM p UNION ALL SELECT uid, d, hi, -1 FROM p) GROUP BY ALL
+),
+steps AS (
+    SELECT uid, d, t, sum(x) OVER w AS open, lead(t) OVER w AS upto
+    FROM bounds WINDOW w AS (PARTITION BY uid, d ORDER BY t)
+),
+online AS (SELECT uid, d, sum(CASE WHEN open > 0 THEN epoch_us(upto) - epoch_us(t) ELSE 0 END) AS us FROM steps GROUP BY ALL)
+SELECT p.uid, p.d::DATE, CAST(any_value(us) / 1000000.0 AS DECIMAL(18,6)), count(*) FILTER (ended),
+       CAST(coalesce(sum(i) FILTER (ended), 0) AS DECIMAL(38,0)), CAST(coalesce(sum(o) FILTER (ended), 0) AS DECIMAL(38,0))
+FROM p JOIN online USING (uid, d)
+GROUP BY p.uid, p.d"""
+
+LOGIN_ATTACKS = f"""WITH l AS (
+    SELECT u.uid, a.auth_type, a.auth_date, a.ip
+    FROM users u JOIN logs_auth_cabinet a ON lower(rtrim(u."user", ' ')) = lower(rtrim(a.login, ' '))
+    WHERE a.auth_date <= {AS_OF} AND rtrim(a.login, ' ') <> ''
+),
+d AS (SELECT DISTINCT uid, auth_date, ip FROM l WHERE auth_type = 'denied'),
+b AS (
+    SELECT *, coalesce(auth_date - lag(auth_date) OVER (PARTITION BY uid ORDER BY auth_date) > INTERVAL 10 MINUTE, true) AS first
+    FROM d
+),
+n AS (SELECT *, count(*) FILTER (first) OVER (PARTITION BY uid ORDER BY auth_date) AS series FROM b),
+g AS (
+    SELECT uid, min(auth_date) AS a, max(auth_date) AS z, count(*) AS attempts, count(DISTINCT ip) AS addresses
+    FROM n GROUP BY uid, series HAVING count(*) >= 3
+)
+SELECT uid, a AT TIME ZONE 'UTC', z AT TIME ZONE 'UTC', attempts, addresses,
+       EXISTS (SELECT 1 FROM l WHERE l.uid = g.uid AND l.auth_type = 'allowed' AND l.auth_date >= g.a
+               AND l.auth_date <= g.z + INTERVAL 10 MINUTE)
+FROM g"""
+
+MISSING_RECEIPTS = """SELECT * FROM (
+    SELECT p.record_id, p.user_ref, p.category, p.amount, p.creation_time AT TIME ZONE 'UTC',
+           CASE WHEN count(DISTINCT r.ext_id) FILTER (r.state = 'done') > 1 THEN 'repeated'
+                WHEN count(*) FILTER (r.state = 'done') > 0 THEN NULL
+                WHEN count(r.int_id) = 0 THEN 'missing'
+                WHEN count(*) FILTER (r.state = 'error') = count(*) THEN 'failed'
+                ELSE 'unfinished' END AS problem
+    FROM addons_pay_api p LEFT JOIN receipts r ON r.int_id = CAST(p.record_id AS VARCHAR)
+    WHERE p.category > 0 AND p.amount > 0
+    GROUP BY ALL
+) WHERE problem IS NOT NULL"""
+
+REMINDER_EFFECT = f"""WITH r AS (
+    SELECT sms_id, uid, sms_send_datetime AS sent FROM sms_logs
+    WHERE uid IS NOT NULL AND contains(sms_text, 'https://pay.') AND coalesce(sms_error_text, '') = ''
+      AND sms_send_datetime <= {AS_OF}
+),
+p AS (
+    SELECT * FROM addons_pay_api WHERE category > 0 AND creation_time <= {AS_OF}
+    QUALIFY coalesce(misc_id, '') = ''
+         OR row_number() OVER (PARTITION BY category, misc_id ORDER BY creation_time, record_id) = 1
+),
+m AS (
+    SELECT p.record_id, p.amount, p.creation_time, r.sms_id, r.sent
+    FROM p JOIN r ON r.uid = p.user_ref AND r.sent <= p.creation_time
+    QUALIFY row_number() OVER (PARTITION BY p.record_id ORDER BY r.sent DESC, r.sms_id DESC) = 1
+),
+c AS (SELECT sms_id, sum(amount) AS amount FROM m WHERE creation_time < sent + INTERVAL 72 HOUR GROUP BY sms_id)
+SELECT CAST(r.sent AT TIME ZONE {ZONE} AS DATE), count(*), count(c.sms_id), CAST(coalesce(sum(c.amount), 0) AS DECIMAL(38,2))
+FROM r LEFT JOIN c USING (sms_id)
+GROUP BY 1"""
+
+
+def _past(field: str, kind: str | None = None) -> str:
+    old = "c.oldvalue"
+    if kind:
+        pattern = "^ *([+-]?[0-9]+)" if kind == "INT" else "^ *([+-]?[0-9]+([.][0-9]+)?)"
+        digits = f"regexp_extract({old}, '{pattern}', 1)"
+        old = f"CASE WHEN {old} IS NULL THEN NULL WHEN {digits} = '' THEN 0 ELSE TRY_CAST({digits} AS {kind}) END"
+    mine = f"FROM changes c WHERE c.uid = u.uid AND c.valuename = '{field}'"
+    return f"CASE WHEN EXISTS (SELECT 1 {mine}) THEN (SELECT {old} {mine}) ELSE u.{field} END"
+
+
+SUBSCRIBERS_AS_OF = f"""WITH changes AS (
+    SELECT uid, valuename, oldvalue FROM logs WHERE logtypeid = 1 AND date > TIMESTAMPTZ '2025-02-15 00:00:00+00'
+    QUALIFY row_number() OVER (PARTITION BY uid, valuename ORDER BY date, oldvalue DESC NULLS LAST) = 1
+)
+SELECT u.uid, {_past('state', 'INT')}, {_past('blocked', 'INT')}, {_past('gid', 'INT')},
+    {_past('date_abonka', 'INT')}, {_past('deposit', 'DECIMAL(18,6)')}, {_past('credit', 'DECIMAL(18,6)')},
+    {_past('fio')}, {_past('sms_tel')}
+FROM users u"""
+
+LINKED_DEBTORS = """WITH RECURSIVE phones AS (
+    SELECT DISTINCT uid, right(digits, 10) AS phone
+    FROM (SELECT uid, regexp_replace(sms_tel, '[^0-9]', '', 'g') AS digits FROM users
+          UNION ALL SELECT uid, regexp_replace(sms_phone, '[^0-9]', '', 'g') FROM sms_logs SEMI JOIN users USING (uid))
+    WHERE length(digits) >= 10
+),
+links AS (SELECT DISTINCT a.uid AS a, b.uid AS b FROM phones a JOIN phones b USING (phone)),
+reach(uid, other) AS (
+    SELECT uid, uid FROM users UNION SELECT links.b, reach.other FROM reach JOIN links ON links.a = reach.uid
+),
+groups AS (SELECT uid, min(other) AS group_id FROM reach GROUP BY uid),
+debts AS (
+    SELECT group_id, count(*) AS debtors, -sum(deposit) AS debt
+    FROM users JOIN groups USING (uid) WHERE blocked = 1 AND deposit < 0 GROUP BY group_id
+)
+SELECT uid, group_id, debtors, CAST(debt AS DECIMAL(38,6))
+FROM users JOIN groups USING (uid) JOIN debts USING (group_id) WHERE state = 1 AND blocked = 0"""
+
+UNANSWERED_TICKETS = f"""SELECT t.ticketid, t.useruid, min(m.date) AT TIME ZONE 'UTC', count(*), coalesce(len(t.performer_ids), 0) > 0
+FROM tickets_tickets t JOIN tickets_messages m USING (ticketid)
+WHERE t.show_ticket_to_user = 1 AND t.statustypeid NOT IN (2, 4) AND m.stuffid = 0 AND m.useruid <> 0 AND m.date <= {AS_OF}
+  AND NOT EXISTS (SELECT 1 FROM tickets_messages a WHERE a.ticketid = t.ticketid AND a.stuffid <> 0
+                  AND a.date >= m.date AND a.date <= {AS_OF})
+GROUP BY t.ticketid, t.useruid, t.performer_ids"""
+
+WOMENS_DAY = """WITH one AS (
+    SELECT sms_tel, uid, CASE WHEN contains(fio, ' ') THEN substr(fio, strpos(fio, ' ') + 1) ELSE fio END AS name
+    FROM users WHERE state IN (1, 2) AND sms_tel <> ''
+    QUALIFY row_number() OVER (PARTITION BY sms_tel ORDER BY uid) = 1
+)
+SELECT sms_tel, uid, name FROM one
+WHERE split_part(name, ' ', 1) IN (SELECT first_name FROM names WHERE country = 'RU' AND gender = 'female')"""
+
 EXPECTED = {
     "discount_profile": DISCOUNT_PROFILE,
     "monthly_charge": MONTHLY_CHARGE,
@@ -476,4 +621,13 @@ EXPECTED = {
     "device_registry_refresh_job": DEVICE_REGISTRY_REFRESH_JOB,
     "router_registry_refresh_job": ROUTER_REGISTRY_REFRESH_JOB,
     "load_subscribers": LOAD_SUBSCRIBERS,
+    "stale_session_job": STALE_SESSIONS,
+    "traffic_usage_job": TRAFFIC_USAGE,
+    "login_attack_alert_job": LOGIN_ATTACKS,
+    "missing_receipt_job": MISSING_RECEIPTS,
+    "reminder_effect_report": REMINDER_EFFECT,
+    "subscribers_as_of": SUBSCRIBERS_AS_OF,
+    "linked_debtor_job": LINKED_DEBTORS,
+    "unanswered_ticket_job": UNANSWERED_TICKETS,
+    "womens_day_greeting_job": WOMENS_DAY,
 }

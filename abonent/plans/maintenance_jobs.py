@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from abonent.operators import maintenance, messaging
 from abonent.plans.defaults import AS_OF, ZONE
 from abonent.session import fresh_dir, prepare
 from abonent.sources.schemas import BILLING_TABLES, SCHEMAS
-from abonent.sources.tables import Tables, latest_version, next_version
+from abonent.sources.tables import Tables, latest_version, next_version, table_path
 
 
 def _empty(spark: SparkSession, name: str) -> DataFrame:
@@ -44,6 +46,28 @@ def run_registry_refresh(spark: SparkSession, tables_dir: str, out_dir: str, as_
     return target
 
 
+def run_router_registry_refresh(
+    spark: SparkSession, tables_dir: str, out_dir: str, secret_ref: str, as_of=AS_OF
+) -> str:
+    """Write the reloaded router registry as the next version; without a valid reply it equals the last."""
+    newest = latest_version(spark, f"{out_dir}/nas")
+    current = None if newest is None else spark.read.parquet(newest)
+    target = next_version(spark, f"{out_dir}/nas")
+    router_registry_refresh(spark, tables_dir, as_of, secret_ref, current).write.parquet(target)
+    return target
+
+
+def run_snapshot_retention(
+    spark: SparkSession, listing: DataFrame, manifest: DataFrame, out_dir: str, prefix: str, as_of=AS_OF,
+    keep: timedelta = timedelta(days=7),
+) -> str:
+    """Write the list of old copies to delete, one folder per destination, as a new version; deletes nothing."""
+    target = next_version(spark, f"{out_dir}/expired_snapshots")
+    expired = maintenance.expired_snapshots(listing, manifest, prefix, as_of, keep)
+    expired.write.partitionBy("destination").parquet(target)
+    return target
+
+
 def database_snapshot(
     spark: SparkSession, tables_dir: str, as_of=AS_OF, zone: str = ZONE, prefix: str = "billing",
     database: str = "main", destinations: list[str] | None = None,
@@ -53,11 +77,12 @@ def database_snapshot(
     Destinations default to two fresh folders under the shared working
     folder. The manifest is also written beside the copies.
     """
-    t = Tables(prepare(spark), tables_dir)
+    prepare(spark)
     dests = destinations or [fresh_dir(spark, "snapshots-a"), fresh_dir(spark, "snapshots-b")]
     run = maintenance.run_name(prefix, database, as_of, zone)
-    manifest = maintenance.snapshot_tables(spark, {n: getattr(t, n) for n in BILLING_TABLES}, dests, run)
-    return manifest
+    # Copies hold every column of the source, declared or not.
+    tables = {n: spark.read.parquet(table_path(tables_dir, n)) for n in BILLING_TABLES}
+    return maintenance.snapshot_tables(spark, tables, dests, run)
 
 
 def snapshot_alert(manifest: DataFrame, staff: DataFrame, as_of=AS_OF, zone: str = ZONE) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,41 +34,48 @@ def new_year_greetings(spark: SparkSession, tables_dir: str, as_of=NEW_YEAR_AS_O
 
 
 def womens_day_greetings(
-    spark: SparkSession, tables_dir: str, names: DataFrame, as_of=WOMENS_DAY_AS_OF, zone: str = ZONE,
-    country: str = "RU",
+    spark: SparkSession, tables_dir: str, as_of=WOMENS_DAY_AS_OF, zone: str = ZONE, country: str = "RU",
 ) -> DataFrame:
-    """On 8 March, one greeting per phone whose given name is classed female in ``names``."""
+    """On 8 March, one greeting per phone whose given name is classed female in the names table."""
     t = Tables(prepare(spark), tables_dir)
-    return messaging.womens_day_audience(t.users, names, as_of, zone, country)
+    return messaging.womens_day_audience(t.users, t.names, as_of, zone, country)
 
 
-def outbox(spark: SparkSession, tables_dir: str, as_of=AS_OF, zone: str = ZONE) -> DataFrame:
+def outbox(
+    spark: SparkSession, tables_dir: str, as_of=AS_OF, zone: str = ZONE,
+    receipt_base: str = "https://receipts.example/",
+) -> DataFrame:
     """Rendered messages of every subscriber kind for one evaluation time, with stable keys.
 
     Reminders carry their amount, date and a payment link; notices their
     occasion; greetings their name and template variant. The key hashes the
-    kind, the phone and the occasion, so a re-run renders the same keys.
+    kind, the phone, the subscriber and the occasion, so a re-run renders the
+    same keys. Seasonal greetings appear only on their days.
     """
     t = Tables(prepare(spark), tables_dir)
     templates = messaging.templates_frame(spark)
-    day = F.lit(local_date(as_of, zone).isoformat())
-    parts = []
     reminders = billing.daily_reminder_run(
         t.users, t.packets, t.users_custom_fields, t.bugh_plategi_stat, t.bugh_uslugi_stat, as_of, zone
     )
-    linked = reminders.withColumn("amount_minor", (F.col("amount") * 100).cast("long")).withColumn(
-        "url", payments.payment_link("https://pay.terminal.example/pay", "1000-01")
+    day = timedelta(days=1)
+    receipts = payments.receipt_notices(t.receipts, as_of, day, receipt_base).select(
+        F.col("user_id").alias("uid"), F.col("phone").alias("sms_tel"), "url"
     )
-    parts.append(messaging.build_outbox(linked, F.col("kind"), templates, day))
-    removed = billing.discount_removals(t.users, t.logs, as_of, timedelta(days=1), zone)
-    parts.append(messaging.build_outbox(removed, "discount", templates, day))
-    logins = network.subscriber_logins(t.users, t.logs_auth_cabinet, as_of, timedelta(hours=1))
-    parts.append(messaging.build_outbox(logins, "login", templates, day))
-    boosts = network.boost_notices(t.users, t.bugh_uslugi_stat, as_of, timedelta(days=1))
-    parts.append(messaging.build_outbox(boosts, "boost", templates, day))
-    born = messaging.birthday_audience(t.users, as_of, zone)
-    parts.append(messaging.build_outbox(born, "birthday", templates, day))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    audiences = [
+        (F.col("kind"), reminders.withColumn("amount_minor", (F.col("amount") * 100).cast("long")).withColumn(
+            "url", payments.payment_link("https://pay.terminal.example/pay", "1000-01"))),
+        ("discount", billing.discount_removals(t.users, t.logs, as_of, day, zone)),
+        ("login", network.subscriber_logins(t.users, t.logs_auth_cabinet, as_of, timedelta(hours=1))),
+        ("boost", network.boost_notices(t.users, t.bugh_uslugi_stat, as_of, day)),
+        ("receipt", receipts),
+        ("birthday", messaging.birthday_audience(t.users, as_of, zone)),
+        ("new_year", messaging.new_year_audience(t.users, as_of, zone)),
+        ("womens_day", messaging.womens_day_audience(t.users, t.names, as_of, zone)),
+    ]
+    today = F.lit(local_date(as_of, zone).isoformat())
+    # A receipt is an occasion of its own; its link names it.
+    parts = [
+        messaging.build_outbox(rows, kind, templates, F.col("url") if rows is receipts else today)
+        for kind, rows in audiences
+    ]
+    return reduce(DataFrame.unionByName, parts)

@@ -7,13 +7,13 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from abonent.operators import billing, network
+from abonent.operators import attacks, billing, maintenance, messaging, network, sessions
 from abonent.operators.replay import event_runs, first_run, quiet_runs, run_index, run_time
 from abonent.functions.text import has_text
 from abonent.functions.timebands import instant, ts_lit
 from abonent.plans.defaults import AS_OF, ZONE
-from abonent.session import prepare
-from abonent.sources.tables import Tables
+from abonent.session import materialize, prepare
+from abonent.sources.tables import Tables, next_version, path_exists
 
 HISTORY_START = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
@@ -83,6 +83,47 @@ def queue_flush(spark: SparkSession, tables_dir: str) -> DataFrame:
     return network.queue_flush(t.radacct)
 
 
+def stale_sessions(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Sessions still marked online although their login has reconnected to the same router."""
+    t = Tables(prepare(spark), tables_dir)
+    return sessions.stale_sessions(t.radacct, as_of)
+
+
+def run_stale_sessions(spark: SparkSession, tables_dir: str, out_dir: str, as_of=AS_OF) -> str:
+    """Write the next accounting table, in which stale sessions have a stop time, as a new version; returns its path."""
+    t = Tables(prepare(spark), tables_dir)
+    target = next_version(spark, f"{out_dir}/radacct")
+    sessions.close_stale_sessions(t.radacct, sessions.stale_sessions(t.radacct, as_of)).write.parquet(target)
+    return target
+
+
+def traffic_usage(spark: SparkSession, tables_dir: str, as_of=AS_OF, zone: str = ZONE) -> DataFrame:
+    """Online time, sessions and traffic per subscriber and local day."""
+    t = Tables(prepare(spark), tables_dir)
+    return sessions.traffic_usage(t.radacct, as_of, zone)
+
+
+def login_attacks(
+    spark: SparkSession, tables_dir: str, as_of=AS_OF, gap: timedelta = timedelta(minutes=10), threshold: int = 3
+) -> DataFrame:
+    """Cabinet accounts under password guessing, and whether a login then succeeded."""
+    t = Tables(prepare(spark), tables_dir)
+    return attacks.login_attacks(t.users, t.logs_auth_cabinet, as_of, gap, threshold)
+
+
+def run_login_attack_warnings(spark: SparkSession, tables_dir: str, out_dir: str, as_of=AS_OF) -> DataFrame:
+    """Append one outbox warning per series of guesses to subscribers with a phone; a re-run adds none."""
+    users = Tables(prepare(spark), tables_dir).users.filter(has_text("sms_tel")).select("uid", "sms_tel")
+    warned = login_attacks(spark, tables_dir, as_of).join(users, "uid")
+    rows = messaging.build_outbox(warned, "attack", messaging.templates_frame(spark), F.col("started_at"))
+    path = f"{out_dir}/outbox"
+    if path_exists(spark, path):
+        rows = maintenance.new_rows(spark.read.parquet(path), rows, ["message_key"])
+    rows = materialize(rows, "warnings")
+    rows.write.mode("append").parquet(path)
+    return rows
+
+
 def notice_backfill(
     spark: SparkSession, tables_dir: str, start=None, end=AS_OF, zone: str = ZONE,
     login_quiet: timedelta = timedelta(minutes=20),

@@ -18,8 +18,7 @@ from abonent.functions.timebands import instant
 from abonent.operators import billing, maintenance, messaging, payments
 from abonent.plans.defaults import AS_OF, ZONE
 from abonent.session import prepare
-from abonent.streaming.runner import path_exists
-from abonent.sources.tables import Tables, conform
+from abonent.sources.tables import Tables, conform, latest_version, next_version, path_exists
 from abonent.sources.schemas import SCHEMAS
 
 ORDER_COLUMNS = (
@@ -142,6 +141,53 @@ def order_conversion(spark: SparkSession, tables_dir: str, as_of=AS_OF, days: in
     return payments.order_conversion(t.payment_orders, t.addons_pay_api, as_of, days, zone)
 
 
+def order_table_update(
+    spark: SparkSession, tables_dir: str, as_of=AS_OF, days: int = 2, zone: str = ZONE, provider: str = "bank_a",
+    orders: DataFrame | None = None,
+) -> DataFrame:
+    """The next ``payment_orders`` table: bank ids from the replies, then today's payment reminders as new orders.
+
+    ``orders`` replaces the landed table. Subscribers it already holds an
+    order for from this very run get no second one.
+    """
+    t = Tables(prepare(spark), tables_dir)
+    current = t.payment_orders if orders is None else orders
+    audience = payments.not_ordered_at(_audience(t, "payment", as_of, zone, days), current, provider, as_of)
+    requests = payments.order_requests(audience, current, provider, as_of, "payment", zone)
+    return payments.next_orders(current, t.service_replies, requests, as_of)
+
+
+def run_order_table_update(
+    spark: SparkSession, tables_dir: str, out_dir: str, as_of=AS_OF, days: int = 2, zone: str = ZONE,
+    provider: str = "bank_a",
+) -> str:
+    """Write the next orders table as a new version under ``out_dir``; returns its path.
+
+    It starts from the landed orders together with those of the newest
+    version that have not landed yet.
+    """
+    orders = Tables(prepare(spark), tables_dir).payment_orders
+    newest = latest_version(spark, f"{out_dir}/payment_orders")
+    if newest is not None:
+        own = conform(spark.read.parquet(newest), SCHEMAS["payment_orders"])
+        orders = orders.unionByName(own.join(orders.select("provider", "id"), ["provider", "id"], "left_anti"))
+    target = next_version(spark, f"{out_dir}/payment_orders")
+    order_table_update(spark, tables_dir, as_of, days, zone, provider, orders).write.parquet(target)
+    return target
+
+
+def missing_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments whose fiscal receipt is missing, failed, unfinished or issued twice."""
+    t = Tables(prepare(spark), tables_dir)
+    return payments.missing_receipts(t.addons_pay_api, t.receipts)
+
+
+def reminder_effect(spark: SparkSession, tables_dir: str, as_of=AS_OF, zone: str = ZONE, days: int = 3) -> DataFrame:
+    """Per sending day, delivered payment reminders, those followed by a payment, and the money received."""
+    t = Tables(prepare(spark), tables_dir)
+    return payments.reminder_effect(t.sms_logs, t.addons_pay_api, as_of, zone, days)
+
+
 # --- jobs that write ----------------------------------------------------------------
 
 def read_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame | None:

@@ -5,13 +5,14 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from abonent.functions.timebands import ts_lit
 from abonent.operators import maintenance, tickets
 from abonent.plans.defaults import AS_OF
 from abonent.session import ensure_checkpoint_dir, prepare
 from abonent.sources.schemas import SCHEMAS
-from abonent.sources.tables import Tables, conform, latest_version, next_version
-from abonent.streaming.runner import path_exists
+from abonent.sources.tables import Tables, next_version, path_exists
 
 
 def new_ticket_alert(
@@ -49,39 +50,67 @@ def ticket_close(spark: SparkSession, tables_dir: str, as_of=AS_OF, days: int =
     return tickets.close_performed_tickets(t.tickets_tickets, as_of, days, staff)
 
 
+def unanswered_tickets(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Unfinished tickets where the subscriber wrote last, and since when they wait."""
+    t = Tables(prepare(spark), tables_dir)
+    return tickets.unanswered_tickets(t.tickets_tickets, t.tickets_messages, as_of)
+
+
+def current_tickets(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """The landed tickets with the transitions written under ``out_dir`` that have not landed yet.
+
+    A transition holds while the landed ticket still has the status it was
+    changed from and was not performed anew since.
+    """
+    landed = Tables(spark, tables_dir).tickets_tickets
+    path = f"{out_dir}/tickets_changes"
+    if not path_exists(spark, path):
+        return landed
+    changes = spark.read.parquet(path)
+    newest = F.max(F.struct("changed_at", "new_status", *tickets.CHANGED)).alias("_c")
+    made = changes.groupBy("ticketid", F.col("old_status").alias("statustypeid")).agg(newest)
+    anew = F.coalesce(F.col("performingdate") > F.col("_c.changed_at"), F.lit(False))
+    joined = landed.join(made, ["ticketid", "statustypeid"], "left").withColumn("_c", F.when(~anew, F.col("_c")))
+    taken = {c: F.coalesce(F.col(f"_c.{c}"), F.col(c)) for c in tickets.CHANGED}
+    taken["statustypeid"] = F.coalesce(F.col("_c.new_status"), F.col("statustypeid"))
+    return joined.select(*[taken.get(c, F.col(c)).alias(c) for c in landed.columns])
+
+
 def run_ticket_transition(
     spark: SparkSession, tables_dir: str, out_dir: str, which: str = "start", as_of=AS_OF,
     days: int = 3, staff: int = 1,
 ) -> DataFrame:
     """Append one log row and one note per change, then write the next tickets snapshot.
 
-    The change set is checkpointed once and every output derives from it, so
-    they agree. Logs and notes are appended only for keys not yet written,
-    and the snapshot is a new version folder; a run that dies part-way is
-    simply run again and converges. The next run reads the newest snapshot,
-    so tickets already changed are not selected again.
+    Tickets are selected from the landed table as it is now, together with
+    the changes of earlier runs. The change set is checkpointed once and every
+    output derives from it. Logs and notes are appended only where not yet
+    written for this change, the changes after them, and the snapshot is a new
+    version folder, so a run that dies part-way is simply run again.
     """
-    prepare(spark)
-    current = latest_version(spark, f"{out_dir}/tickets_tickets")
-    base = Tables(spark, tables_dir).tickets_tickets if current is None else conform(
-        spark.read.parquet(current), SCHEMAS["tickets_tickets"]
-    )
+    ensure_checkpoint_dir(prepare(spark))
+    base = current_tickets(spark, tables_dir, out_dir)
     if which == "start":
         changes = tickets.start_open_tickets(base, as_of, days, staff)
-        staff_col, cols = "inwork_by_stuffid", ["inworkdate", "inwork_by_stuffid"]
+        old, staff_col, cols = tickets.OPEN, "inwork_by_stuffid", ["inworkdate", "inwork_by_stuffid"]
     else:
         changes = tickets.close_performed_tickets(base, as_of, days, staff)
-        staff_col, cols = "closed_by_stuffid", ["closingdate", "closed_by_stuffid"]
-    ensure_checkpoint_dir(spark)
+        old, staff_col, cols = tickets.PERFORMED, "closed_by_stuffid", ["closingdate", "closed_by_stuffid"]
     changes = changes.checkpoint(eager=True)
     logs, notes = tickets.ticket_audit(changes, as_of, staff_col)
     for name, rows, key in (
         ("tickets_logs", logs, ["ticketid", "logdate", "record"]),
-        ("tickets_notes", notes, ["ticketid", "note"]),
+        ("tickets_notes", notes.withColumn("changed_at", ts_lit(as_of)), ["ticketid", "changed_at", "note"]),
     ):
         path = f"{out_dir}/{name}"
-        existing = spark.read.parquet(path) if path_exists(spark, path) else spark.createDataFrame([], SCHEMAS[name])
-        maintenance.new_rows(existing, rows, key).write.mode("append").parquet(path)
+        if path_exists(spark, path):
+            rows = maintenance.new_rows(spark.read.parquet(path), rows, key)
+        rows.write.mode("append").parquet(path)
     nxt = tickets.apply_ticket_changes(base, changes, cols)
     nxt.write.mode("errorifexists").parquet(next_version(spark, f"{out_dir}/tickets_tickets"))
+    types = {f.name: f.dataType for f in SCHEMAS["tickets_tickets"].fields}
+    changes.select(
+        "ticketid", ts_lit(as_of).alias("changed_at"), F.lit(old).alias("old_status"), "new_status",
+        *[F.col(c) if c in cols else F.lit(None).cast(types[c]).alias(c) for c in tickets.CHANGED],
+    ).write.mode("append").parquet(f"{out_dir}/tickets_changes")
     return changes

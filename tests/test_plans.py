@@ -41,20 +41,7 @@ def test_no_python_in_batch_plans(spark, data_dir):
         assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
-def test_configuration_values_are_bounded(spark):
-    from abonent.operators.joins import bounded_values
-
-    side = spark.range(10)
-    assert sorted(bounded_values(side, "id", 10, "ids")) == list(range(10))
-    try:
-        bounded_values(side, "id", 9, "ids")
-    except ValueError as e:
-        assert "more than 9 ids" in str(e)
-    else:
-        raise AssertionError("bound not enforced")
-
-
-def test_firewall_and_alerts_pair_without_a_join(spark):
+def test_every_router_gets_every_tag_and_every_phone_every_alert(spark):
     from abonent.operators import messaging, network
     from tests.fixtures import frame
 
@@ -62,10 +49,10 @@ def test_firewall_and_alerts_pair_without_a_join(spark):
     items = spark.createDataFrame([], "nasname string, kind string, item_id string, comment string, list string")
     nets = spark.createDataFrame([("lan", "10.0.0.0/8"), (None, "1.1.1.1/32")], "tag string, cidr string")
     plan = network.firewall_plan(routers, items, nets)
-    rules = plan.filter("step < 7")._jdf.queryExecution().optimizedPlan().toString()
-    assert "Join Inner" not in rules and "Join Cross" not in rules
+    added = {(r["nasname"], r["tag"], r["step"]) for r in plan.collect()}
+    assert added == {(router, "lan", step) for router in ("r1", "r2") for step in (4, 5, 6, 7)}
     assert plan.filter("tag IS NULL").count() == 0
     staff = frame(spark, "stuff_personal", [dict(stuffid=1, aclid=1, phone_mob="p1")])
     alerts = spark.createDataFrame([("new", 3)], "kind string, count bigint")
     out = messaging.admin_alerts(alerts, staff)
-    assert "Join" not in out._jdf.queryExecution().optimizedPlan().toString()
+    assert [tuple(r) for r in out.collect()] == [("new", "p1", 3)]
