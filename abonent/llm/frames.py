@@ -6,19 +6,6 @@ import os
 
 from pyspark.sql import DataFrame
 
-from abonent.session import fresh_dir
-
-
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` once under the shared working folder and read it back.
-
-    Cuts the lineage: later steps survive a lost executor without running the
-    earlier ones again, and a frame used twice is computed once.
-    """
-    path = fresh_dir(df.sparkSession, purpose)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
 
 def shuffle_partitions(df: DataFrame) -> int:
     """The session's number of shuffle partitions."""
