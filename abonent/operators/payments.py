@@ -444,6 +444,20 @@ def apply_receipt_status(
     return others.unionByName(updated)
 
 
+def newer_receipts(landed: DataFrame, own: DataFrame) -> DataFrame:
+    """The landed receipts, with state and error from ``own`` where that row was updated later."""
+    latest = own.filter(F.col("ext_id").isNotNull()).groupBy("ext_id").agg(
+        F.max(F.struct("update_time", "state", "error")).alias("_o")
+    )
+    keyed = landed.filter(F.col("ext_id").isNotNull()).join(latest, "ext_id", "left")
+    later = F.coalesce(F.col("_o.update_time") > F.col("update_time"), F.lit(False))
+    merged = keyed.select(*[
+        F.when(later, F.col(f"_o.{c}")).otherwise(F.col(c)).alias(c) if c in ("state", "error", "update_time")
+        else F.col(c) for c in RECEIPT_COLUMNS
+    ])
+    return merged.unionByName(landed.filter(F.col("ext_id").isNull()).select(*RECEIPT_COLUMNS))
+
+
 def receipt_link(link_base: str) -> Column:
     """Receipt page link: id is the service's ext_id, external_id our int_id."""
     return F.concat(

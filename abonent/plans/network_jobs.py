@@ -7,13 +7,14 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from abonent.operators import attacks, billing, maintenance, messaging, network, sessions
+from abonent.operators import attacks, billing, messaging, network, sessions
 from abonent.operators.replay import event_runs, first_run, quiet_runs, run_index, run_time
 from abonent.functions.text import has_text
 from abonent.functions.timebands import instant, ts_lit
 from abonent.plans.defaults import AS_OF, ZONE
-from abonent.session import materialize, prepare
-from abonent.sources.tables import Tables, next_version, path_exists
+from abonent.plans.outputs import append_output
+from abonent.session import prepare
+from abonent.sources.tables import Tables, next_version
 
 HISTORY_START = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
@@ -116,12 +117,7 @@ def run_login_attack_warnings(spark: SparkSession, tables_dir: str, out_dir: str
     users = Tables(prepare(spark), tables_dir).users.filter(has_text("sms_tel")).select("uid", "sms_tel")
     warned = login_attacks(spark, tables_dir, as_of).join(users, "uid")
     rows = messaging.build_outbox(warned, "attack", messaging.templates_frame(spark), F.col("started_at"))
-    path = f"{out_dir}/outbox"
-    if path_exists(spark, path):
-        rows = maintenance.new_rows(spark.read.parquet(path), rows, ["message_key"])
-    rows = materialize(rows, "warnings")
-    rows.write.mode("append").parquet(path)
-    return rows
+    return append_output(spark, out_dir, "outbox", rows, ["message_key"])
 
 
 def notice_backfill(

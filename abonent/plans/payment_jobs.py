@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from abonent.functions.timebands import instant
 from abonent.operators import billing, maintenance, messaging, payments
 from abonent.plans.defaults import AS_OF, ZONE
+from abonent.plans.outputs import append_output, read_output
 from abonent.session import prepare
-from abonent.sources.tables import Tables, conform, latest_version, next_version, path_exists
+from abonent.sources.tables import Tables, conform, latest_version, next_version
 from abonent.sources.schemas import SCHEMAS
 
 ORDER_COLUMNS = (
@@ -190,12 +191,6 @@ def reminder_effect(spark: SparkSession, tables_dir: str, as_of=AS_OF, zone: str
 
 # --- jobs that write ----------------------------------------------------------------
 
-def read_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame | None:
-    """The table ``name`` under an output folder, or None before its first write."""
-    path = f"{out_dir}/{name}"
-    return spark.read.parquet(path) if path_exists(spark, path) else None
-
-
 def run_reminder_orders(
     spark: SparkSession, tables_dir: str, out_dir: str, kind: str = "payment",
     provider: str = "bank_a", as_of=AS_OF, zone: str = ZONE,
@@ -290,10 +285,7 @@ def run_reminder_messages(
     )
     outcome = payments.order_registration(mine.select("provider", "id", "user_id"), t.service_replies)
     rejected = outcome.filter(F.col("status") == "rejected")
-    seen = read_output(spark, out_dir, "rejected_registrations")
-    if seen is not None:
-        rejected = maintenance.new_rows(seen, rejected, ["provider", "id"])
-    rejected.write.mode("append").parquet(f"{out_dir}/rejected_registrations")
+    append_output(spark, out_dir, "rejected_registrations", rejected, ["provider", "id"])
 
     registered = outcome.filter(F.col("status") == "registered").select("provider", "id", "ext_id", "form_url")
     audience = mine.join(registered, ["provider", "id"]).select(
@@ -302,14 +294,8 @@ def run_reminder_messages(
     )
     templates = messaging.templates_frame(spark)
     outbox = messaging.build_outbox(audience, kind, templates, F.col("request_key"))
-    written = read_output(spark, out_dir, "outbox")
-    fresh = outbox if written is None else maintenance.new_rows(written, outbox, ["message_key"])
-    fresh.write.mode("append").parquet(f"{out_dir}/outbox")
+    append_output(spark, out_dir, "outbox", outbox, ["message_key"])
     if gateway_replies is not None:
         everything = spark.read.parquet(f"{out_dir}/outbox")
-        log = messaging.delivery_log(everything, gateway_replies)
-        logged = read_output(spark, out_dir, "sms_logs")
-        if logged is not None:
-            log = maintenance.new_rows(logged, log, ["sms_id"])
-        log.write.mode("append").parquet(f"{out_dir}/sms_logs")
+        append_output(spark, out_dir, "sms_logs", messaging.delivery_log(everything, gateway_replies), ["sms_id"])
     return outbox
