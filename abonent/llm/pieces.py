@@ -16,6 +16,7 @@ before a space, and each distinct stretch is encoded once per worker.
 from __future__ import annotations
 
 import hashlib
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain, pairwise
@@ -36,21 +37,24 @@ CUTS = (
     rf"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n",
     ".+",
 )
-# Distinct stretches remembered per worker; the memory is emptied when full.
+# Results remembered per function and worker, and the greatest length of their argument.
 REMEMBERED = 400_000
+LONGEST_REMEMBERED = 100
 
 
 class Memory(dict):
-    """Results of a function by its argument, emptied when full."""
+    """Results of a function by its argument if that is short; emptied when full."""
 
-    def __init__(self, work: Callable):
+    def __init__(self, work: Callable, size: int = REMEMBERED):
         super().__init__()
-        self.work = work
+        self.work, self.size = work, size
 
     def __missing__(self, key):
-        if len(self) >= REMEMBERED:
-            self.clear()
-        value = self[key] = self.work(key)
+        value = self.work(key)
+        if len(key) <= LONGEST_REMEMBERED:
+            if len(self) >= self.size:
+                self.clear()
+            self[key] = value
         return value
 
 
@@ -71,6 +75,8 @@ class PieceEncoder:
         self.outside = outside = model.get_piece_size()
         self.chars = Memory(lambda c: self.ids.get(c, outside + ord(c)))
         self.text = {i: piece for piece, i in self.ids.items()}
+        self.digits = [str(i) for i in range(outside)]
+        self.length = defaultdict(lambda: 1, ((i, len(piece)) for piece, i in self.ids.items()))
         # A piece that merging never builds can't be part of a result.
         built = {p for p in self.ids if len(p) > 1 and self.merge(p) == [p]}
         self.shorter = {}  # of each piece, the longest that it starts with
@@ -89,7 +95,7 @@ class PieceEncoder:
         )
         self.fits = Memory(self.compatible)
         self.stretches = Memory(self.stretch)
-        self.words = Memory(lambda word: self.joined(SPACE + word))
+        self.words = Memory(self.word, 2 * REMEMBERED)
 
     def merge(self, text: str) -> list[str]:
         """The pieces of a short text by merging: best score first, leftmost on ties."""
@@ -113,17 +119,15 @@ class PieceEncoder:
 
     def split(self, text: str) -> list[int]:
         """The pieces of one stretch by id; a character outside the vocabulary stands alone."""
-        longest = [self.chars[c] for c in text]
-        sizes = {}
+        longest = list(map(self.chars.__getitem__, text))
         for end, (more, i) in self.trie.iter(text):
             longest[end - more] = i
-            sizes[i] = more + 1
-        size, fits, shorter = len(text), self.fits, self.shorter
+        size, length, fits, shorter = len(text), self.length, self.fits, self.shorter
         out: list[int] = []
         before, at, failed = None, 0, 0  # failed: bit field of positions with no compatible rest
         piece = longest[0]
         while True:
-            end = at + sizes.get(piece, 1)
+            end = at + length[piece]
             if not failed >> end & 1 and (before is None or fits[before, piece]):
                 out.append(piece)
                 if end == size:
@@ -134,45 +138,45 @@ class PieceEncoder:
             while piece is None:  # nothing fits here: step back and shorten the piece before
                 failed |= 1 << at
                 last = out.pop()
-                at -= sizes.get(last, 1)
+                at -= length[last]
                 before = out[-1] if out else None
                 piece = shorter.get(last)
 
-    def stretch(self, text: str) -> tuple[tuple[int, ...], str]:
-        """(ids, ids as text) of one stretch."""
+    def spelt(self, piece: int) -> list[int]:
+        """The id of a piece; those of its bytes for a character outside the vocabulary."""
+        if piece < self.outside:
+            return [piece]
+        return [self.bytes[b] for b in chr(piece - self.outside).encode()] if self.bytes else [self.model.unk_id()]
+
+    def stretch(self, text: str) -> tuple[int, ...]:
+        """The ids of one stretch."""
         ids = self.split(text)
-        if max(ids) >= self.outside:
-            ids = [
-                i
-                for piece in ids
-                for i in (
-                    [piece]
-                    if piece < self.outside
-                    else [self.bytes[b] for b in chr(piece - self.outside).encode()]
-                    if self.bytes
-                    else [self.model.unk_id()]
-                )
-            ]
-        return tuple(ids), "".join([f"{i} " for i in ids])
-
-    def joined(self, text: str) -> tuple[tuple[int, ...], str]:
-        """(ids, ids as text) of any normalised text."""
-        found = [self.stretches[s] for s in self.cut.findall(text)]
-        return tuple(chain.from_iterable([x[0] for x in found])), "".join([x[1] for x in found])
-
-    def encode(self, text: str) -> tuple[list[int], str]:
-        """(ids, the same ids in decimal joined by spaces), closed by the end id."""
-        end = self.model.eos_id()
+        return tuple(ids if max(ids) < self.outside else chain.from_iterable(map(self.spelt, ids)))
+
+    def joined(self, text: str) -> tuple[int, ...]:
+        """The ids of any normalised text."""
+        return tuple(chain.from_iterable([self.stretches[s] for s in self.cut.findall(text)]))
+
+    def word(self, text: str) -> tuple[int, ...]:
+        """The ids of a word and the space before it."""
+        found = self.cut.findall(SPACE + text)
+        # The words remember a stretch that is a whole word, so the stretches need not.
+        return self.stretch(found[0]) if len(found) == 1 else tuple(chain.from_iterable([self.stretches[s] for s in found]))
+
+    def encode(self, text: str) -> list[int]:
+        """The ids of a whole text, closed by the end id."""
         if not text:
-            return [end], str(end)
-        if text[0] == " " or "  " in text or SPACE in text:
-            ids, digits = self.joined(SPACE + text.replace(" ", SPACE))
-            return [*ids, end], digits + str(end)
-        words = self.words
-        found = [words[w] for w in text.split(" ")]
-        ids = list(chain.from_iterable([x[0] for x in found]))
-        ids.append(end)
-        return ids, "".join([x[1] for x in found]) + str(end)
+            ids = []
+        elif text[0] == " " or "  " in text or SPACE in text:
+            ids = list(self.joined(SPACE + text.replace(" ", SPACE)))
+        else:
+            ids = list(chain.from_iterable(map(self.words.__getitem__, text.split(" "))))
+        ids.append(self.model.eos_id())
+        return ids
+
+    def in_decimal(self, ids: list[int]) -> str:
+        """Ids as decimal numbers joined by spaces."""
+        return " ".join(map(self.digits.__getitem__, ids))
 
 
 @lru_cache(maxsize=2)
@@ -195,15 +199,15 @@ def encode_documents(docs: DataFrame, model_file: str, keep_ids: bool = True) ->
         for batch in batches:
             for part in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
                 encoded = [pieces.encode(t or "") for t in part.column(1).to_pylist()]
-                decoded = pieces.model.decode([ids for ids, _ in encoded])
+                decoded = pieces.model.decode(encoded)
                 columns = [
                     part.column(0),
-                    pa.array([len(ids) for ids, _ in encoded], pa.int64()),
-                    pa.array([hashlib.sha256(s.encode()).hexdigest() for _, s in encoded], pa.string()),
+                    pa.array([len(ids) for ids in encoded], pa.int64()),
+                    pa.array([hashlib.sha256(pieces.in_decimal(ids).encode()).hexdigest() for ids in encoded], pa.string()),
                     pa.array([hashlib.sha256(s.encode()).hexdigest() for s in decoded], pa.string()),
                 ]
                 if keep_ids:
-                    columns += [pa.array([ids for ids, _ in encoded], pa.list_(pa.int32())), pa.array(decoded, pa.string())]
+                    columns += [pa.array(encoded, pa.list_(pa.int32())), pa.array(decoded, pa.string())]
                 yield pa.RecordBatch.from_arrays(columns, names[: len(columns)])
 
     names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids", "decoded"]
