@@ -22,6 +22,7 @@ from abonent.llm.frames import shuffle_partitions
 KEPT = 128  # smallest phrase hashes kept
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 1 << 64)
+_NO_ID, _LAST_ID = -(2**63), 2**63 - 1  # where rows without an id stand, and the largest id
 
 
 def parse(text: str, start: int, seen: set[str]) -> list[int]:
@@ -81,23 +82,32 @@ def as_text(print_: np.ndarray) -> str:
 def _runs(docs: DataFrame) -> DataFrame:
     """Documents dealt into runs of neighbouring ids, each closed by the document that follows it.
 
-    Run borders are ids of the table itself, so the first document of a run is
-    known without looking: it also goes to the run before as its ``guest``.
+    Runs open with ids of the table itself, found exactly, so the first document
+    of a run is known without looking: it also goes to the run before as its
+    ``guest``. Null ids come first.
     """
     runs = shuffle_partitions(docs) * 2
     steps = [i / runs for i in range(runs)]
-    found = docs.approxQuantile("doc_id", steps, 1 / (4 * runs)) if runs else []
-    borders = np.array(sorted({int(x) for x in found}), np.int64)
+    # Quantiles are doubles and miss large ids; they only share out the table.
+    rough = {min(int(x), _LAST_ID) for x in docs.approxQuantile("doc_id", steps, 1 / (4 * runs))}
+    place = F.coalesce("doc_id", F.lit(_NO_ID))
 
-    @F.pandas_udf("int")
-    def run_of(ids):
-        import pandas as pd
+    def run_of(borders: list[int]) -> Column:
+        first = np.array(borders, np.int64)
 
-        return pd.Series(np.maximum(np.searchsorted(borders, ids.fillna(-(2**63)).astype("int64"), "right") - 1, 0))
+        @F.pandas_udf("int")
+        def run(ids):
+            import pandas as pd
 
+            return pd.Series(np.maximum(np.searchsorted(first, ids.to_numpy(), "right") - 1, 0))
+
+        return run(place)
+
+    shares = docs.select(run_of(sorted(rough)).alias("run"), place.alias("id")).groupBy("run").agg(F.min("id"))
+    borders = sorted(r[1] for r in shares.collect())  # at most one row per run
     last = max(len(borders) - 1, 0)
-    placed = docs.withColumn("run", run_of("doc_id"))
-    opens = F.col("doc_id").isin(borders.tolist())
+    placed = docs.withColumn("run", run_of(borders))
+    opens = place.isin(borders)
     before: Column = F.when(F.col("run") == 0, F.lit(last)).otherwise(F.col("run") - 1)
     own = F.struct(F.col("run").alias("run"), F.lit(False).alias("guest"))
     guest = F.struct(before.cast("int").alias("run"), F.lit(True).alias("guest"))
@@ -115,7 +125,8 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     The edited form replaces the last quarter of the text by as many characters
     from the start of the next document by doc_id (the first follows the last).
     Null texts count as empty. Rows with a repeated or null doc_id are ordered
-    by text among themselves, nulls first. Other columns are ignored.
+    by text among themselves, nulls first. Other columns are ignored. A document
+    whose next one is gone when the rows are read again meets an empty text.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
 
@@ -124,14 +135,22 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
         for batch in batches:
             out = []
             for doc_id, text, run_, guest in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if held and held[0] != run_:
+                    out.append(_compared(*held[1:], "", smallest(np.empty(0, np.uint32))))
+                    held = None
+                if guest and not held:
+                    continue  # further rows with the id that opens the next run
                 seen: set[str] = set()
                 ends = parse(text, 0, seen)
                 hashes = phrase_hashes(text, 0, ends)
                 print_ = smallest(hashes)
-                if held and held[0] == run_:
+                if held:
                     out.append(_compared(*held[1:], text, print_))
                 held = None if guest else (run_, doc_id, text, ends, hashes, print_)
             yield pa.RecordBatch.from_pylist(out, schema=arrow)
+        if held:
+            last = _compared(*held[1:], "", smallest(np.empty(0, np.uint32)))
+            yield pa.RecordBatch.from_pylist([last], schema=arrow)
 
     fields = [("doc_id", pa.int64()), ("n_chars", pa.int64()), ("edited_sha256", pa.string()), ("fingerprint", pa.string())]
     fields += [("edited_fingerprint", pa.string()), ("near_edited", pa.float64()), ("near_next", pa.float64())]

@@ -5,6 +5,7 @@ All texts are made up for the tests, control strings and odd characters included
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 from collections import defaultdict
@@ -15,6 +16,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from abonent.llm import archive, chat, language, licenses, near_copies, neighbours, packing, phrases, pieces, repeats
 from abonent.operators.components import connected_components
 from abonent.llm.frames import tokenizer_file
@@ -70,6 +72,16 @@ def test_fingerprints_follow_edits(docs, none):
     assert phrases.compare_with_edits(none).count() == 0
 
 
+@pytest.mark.parametrize("ids", [[2**60 + 12345678901234567 * i for i in range(40)], [2**63 - 1 - i for i in range(39, -1, -1)], [None] * 40, [None, *range(39)]])
+def test_fingerprints_of_large_and_missing_ids(spark, ids):
+    texts = [f"{i:02} made up text" for i in range(40)]
+    table = spark.createDataFrame(list(zip(ids, texts, strict=True)), "doc_id long, text string").repartition(3)
+    found = phrases.compare_with_edits(table).collect()
+    edited = [t[: len(t) - len(t) // 4] + n[: len(t) // 4] for t, n in zip(texts, [*texts[1:], texts[0]], strict=True)]
+    want = [(i, hashlib.sha256(e.encode()).hexdigest()) for i, e in zip(ids, edited, strict=True)]
+    assert sorted(map(repr, ((r.doc_id, r.edited_sha256) for r in found))) == sorted(map(repr, want))
+
+
 def _brute_groups(texts, words, percent):
     sets = []
     for t in texts:
@@ -192,8 +204,6 @@ def test_chat_round_trip_and_sharing(spark):
     nodes = [n for t in trees.collect() for n in t.nodes]
     assert len(nodes) < len(turns) and all(n.position == sum(s.end - s.begin for s in n.attends) for n in nodes)
     got = {r.conv_id: r for r in chat.read_conversations(trees, ranks).collect()}
-    import hashlib
-
     digest = lambda s: hashlib.sha256(s.encode()).hexdigest()
     assert got[20].turns_sha256 == digest(f"us:er\n{tricky}\n" + f"assistant\n{tricky}\n" * 2)
     assert got[20].loss_sha256 == digest(tricky * 2) and got[20].loss_chars == 2 * len(tricky)
