@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BITS = 15  # n-grams are told apart by a hash of so many bits
@@ -104,6 +104,16 @@ def fit(labelled: DataFrame, per_language: int = 400, landmarks: int = 50, ridge
     return LanguageModel(languages, (base.T @ (root @ solved)).astype(np.float32))
 
 
+def has_letter(column: str) -> Column:
+    """Whether a text has a letter of any script; a null text has none."""
+
+    @F.pandas_udf("boolean")
+    def found(texts):
+        return texts.map(lambda t: bool(t and _LETTER.search(t))).astype(bool)
+
+    return found(F.col(column))
+
+
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """All columns of ``docs`` with lang_pred and score for each whole text."""
     shared = docs.sparkSession.sparkContext.broadcast(model)  # fixed size: n-grams by languages

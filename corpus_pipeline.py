@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from abonent.llm.frames import tokenizer_file
 from abonent.session import materialize
-from abonent.llm.language import UNKNOWN, fit, identify
+from abonent.llm.language import UNKNOWN, fit, has_letter, identify
 from abonent.llm.near_copies import near_copies
 from abonent.llm.packing import pack_documents
 from abonent.llm.repeats import find_repeats
@@ -22,8 +22,14 @@ SEQUENCE_TOKENS = 2048
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in no language: null or empty texts and texts without a letter."""
-    found = identify(docs, fit(docs))
+    """Drop documents in no language: null or empty texts and texts without a letter.
+
+    Where no document is labelled with a language, all texts with a letter stay.
+    """
+    model = fit(docs)
+    if not model.languages:
+        return docs.filter(has_letter("text"))
+    found = identify(docs, model)
     return found.filter(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
 
 

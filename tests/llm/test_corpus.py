@@ -140,6 +140,12 @@ def test_language_on_held_out_texts(spark):
     assert language.fit(table.limit(0)).languages == []
 
 
+def test_unlabelled_documents_stay_in_the_corpus(spark):
+    rows = [(1, "plain words", None), (2, "слова", None), (3, "123 ...", None), (4, "", None), (5, None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, table, "").collect()} == {1, 2}
+
+
 def test_archive_round_trip(spark, scratch):
     big = "<p>" + "x" * 1200
     rows = [(1, "http://a", big), (2, "http://b\r\nX: y", big), (3, None, "small"), (4, "u", "small"), (5, "v", None), (None, "w", "ñ")]
