@@ -49,11 +49,14 @@ def write_archive(pages: DataFrame, folder: str) -> None:
         F.lit("\r\n"),
     )
     heads.join(holders, "address").select(header.alias("header"), "address").write.parquet(f"{folder}/headers")
-    held = rows.join(holders.select(F.col("holder").alias("page_id")).distinct(), "page_id", "left_semi")
+    named = rows.filter(F.col("page_id").isNotNull()).withColumn("address", F.sha2("payload", 256))
+    keys = ["page_id", "address"]
+    # An address has one holder, but the holder's row may occur several times.
+    held = named.join(holders.withColumnRenamed("holder", "page_id"), keys, "left_semi").dropDuplicates(keys)
     # Payloads of null ids have a holder only if an equal one has an id.
     unnamed = heads.join(holders.filter(F.col("holder").isNull()), "address", "left_semi").select("address").distinct()
     lone = rows.filter(F.col("page_id").isNull()).withColumn("address", F.sha2("payload", 256)).join(unnamed, "address")
-    stored = held.select(F.sha2("payload", 256).alias("address"), "payload").unionByName(
+    stored = held.select("address", "payload").unionByName(
         lone.groupBy("address").agg(F.min("payload").alias("payload"))
     )
     stored.write.option("compression", "zstd").parquet(f"{folder}/payloads")

@@ -159,6 +159,14 @@ def test_archive_round_trip(spark, scratch):
     assert spark.read.parquet(scratch + "/archive/payloads").count() == 4
 
 
+def test_archive_keeps_one_payload_of_repeated_rows(spark, scratch):
+    rows = [(1, "u", "page " * 300)] * 3 + [(2, "v", "page " * 300), (2, "v", "other"), (7, "w", "other")] + [(None, "x", "lone")] * 2
+    archive.write_archive(spark.createDataFrame(rows, "page_id long, url string, html string"), scratch + "/archive")
+    got = archive.read_archive(spark, scratch + "/archive").collect()
+    assert sorted((r.page_id or 0, bytes(r.payload).decode()) for r in got) == sorted((i or 0, html) for i, _, html in rows)
+    assert spark.read.parquet(scratch + "/archive/payloads").count() == 3
+
+
 def test_packing_places_every_token_once(docs, none):
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
     table = packing.pack_documents(docs, ranks, 256, keep_ids=True).toPandas()
