@@ -26,14 +26,15 @@ from abonent.llm.frames import shuffle_partitions
 from abonent.session import materialize
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_MARK = "<|endoftext|>"  # one token, numbered after the ranks
 
 
 @lru_cache(maxsize=2)
 def byte_encoder(ranks_file: str) -> tiktoken.Encoding:
-    """The byte-level BPE of a rank file; strings of special tokens are ordinary text."""
+    """The byte-level BPE of a rank file; ``encode_ordinary`` takes the end mark as ordinary text."""
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_MARK: len(ranks)})
 
 
 def cut_documents(docs: DataFrame, ranks_file: str, size: int, end_id: int = 0, keep_ids: bool = False) -> DataFrame:
@@ -41,6 +42,7 @@ def cut_documents(docs: DataFrame, ranks_file: str, size: int, end_id: int = 0,
 
     Each document closes with ``end_id``. One longer than ``size`` is cut into
     pieces of ``size``, of which the first may be shorter. A null text is empty.
+    An end mark written in a text is its single token.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,7 +51,7 @@ def cut_documents(docs: DataFrame, ranks_file: str, size: int, end_id: int = 0,
             for batch in (whole.slice(i, 512) for i in range(0, whole.num_rows, 512)):
                 rows = []
                 for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                    ids = np.append(encoder.encode_to_numpy(text or ""), np.uint32(end_id)).astype("<u4")
+                    ids = np.append(encoder.encode_to_numpy(text or "", allowed_special="all"), np.uint32(end_id)).astype("<u4")
                     cuts = [0, *range(len(ids) % size or size, len(ids) + 1, size)]
                     if len(ids) <= size:
                         cuts = [0, len(ids)]

@@ -171,7 +171,6 @@ def test_packing_places_every_token_once(docs, none):
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
     table = packing.pack_documents(docs, ranks, 256, keep_ids=True).toPandas()
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
     for i, rows in table.sort_values("piece").groupby("doc_id"):
         ids = [*plain.encode(_texts()[i] or "", add_special_tokens=False).ids, 0]
         assert [x for part in rows["ids"] for x in part] == ids
