@@ -52,8 +52,8 @@ def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pack what remains into training sequences."""
-    return pack_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken"), SEQUENCE_TOKENS)
+    """Pack what remains into training sequences, token ids included."""
+    return pack_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken"), SEQUENCE_TOKENS, keep_ids=True)
 
 
 STAGES = [

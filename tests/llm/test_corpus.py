@@ -186,6 +186,13 @@ def test_packing_places_every_token_once(docs, none):
     assert packing.pack_documents(none, ranks).count() == 0
 
 
+def test_corpus_sequences_hold_their_tokens(spark):
+    table = spark.createDataFrame([(1, "some words"), (2, "more")], "doc_id long, text string")
+    encoder = packing.byte_encoder(tokenizer_file("byte_bpe_50k.tiktoken"))
+    got = {r.doc_id: encoder.decode(r.ids[:-1]) for r in corpus_pipeline.packed(spark, table, "").collect()}
+    assert got == {1: "some words", 2: "more"}
+
+
 def test_neighbours_recall(spark):
     rng = np.random.default_rng(1)
     points = rng.normal(size=(3000, 16))
