@@ -1,9 +1,9 @@
 """License scan by conditional compression.
 
 A block of text that quotes a license shrinks when it is compressed with that
-license's wording as a dictionary. Blocks around license vocabulary are
-compressed with every template, the templates ranked by the bytes they save, and
-the best ones confirmed by comparing the wording itself.
+license's wording as a dictionary. Blocks around license vocabulary are compared
+with the wording of every template, whatever the line breaks and comment marks;
+those confirmed are ranked by the bytes they save.
 """
 
 from __future__ import annotations
@@ -32,9 +32,12 @@ TEMPLATES = [
 ]
 VOCABULARY = ("licen", "copyright", "permission is hereby", "redistribut")
 BEFORE, AFTER = 300, 400  # characters of a block before and after a word of the vocabulary
+LONGEST = 1500  # characters a notice may take up, comment marks and indents included
 ALIKE = 0.9  # share of a template's words that a confirmed block repeats in order
 _HIT = re.compile("|".join(VOCABULARY), re.I)
 _WORDS = re.compile(r"[\w.+-]*\w")
+_BREAK = re.compile(r"\s*\n[\s#*/;%!>-]*")  # a line break and the comment marks of the next line
+_WANTED = [[w.lower() for w in _WORDS.findall(t)] for _, t in TEMPLATES]
 
 
 @lru_cache(maxsize=1)
@@ -46,61 +49,81 @@ def _compressors() -> tuple:
 
 
 def blocks(text: str) -> list[tuple[int, int]]:
-    """Stretches of the whole text around license vocabulary, merged where they overlap, within lines."""
+    """Stretches of the whole text around license vocabulary, across lines, merged where they overlap."""
     out: list[tuple[int, int]] = []
     for hit in _HIT.finditer(text):
-        begin = max(text.rfind("\n", 0, hit.start()) + 1, hit.start() - BEFORE)
-        line_end = text.find("\n", hit.end())
-        end = min(len(text) if line_end < 0 else line_end, hit.end() + AFTER)
+        begin, end = max(0, hit.start() - BEFORE), min(len(text), hit.end() + AFTER)
         if out and begin <= out[-1][1]:
-            out[-1] = out[-1][0], max(end, out[-1][1])
+            out[-1] = out[-1][0], end
         else:
             out.append((begin, end))
     return out
 
 
-def wording(block: str, template: str) -> tuple[int, int, float, list[str]] | None:
-    """Where ``block`` repeats a template, how much of it, and the differing words; None if nowhere."""
-    have = [(m[0].lower(), m.start(), m.end()) for m in _WORDS.finditer(block)]
-    want = [w.lower() for w in _WORDS.findall(template)]
+def wording(have: list[tuple[str, int, int]], want: list[str]) -> tuple[int, int, float, list[str]] | None:
+    """Where words with their places repeat a template, how much of it, and the differing words; None if nowhere."""
     words = [w for w, _, _ in have]
-    anchor = SequenceMatcher(None, words, want, autojunk=False).find_longest_match()
-    if not anchor.size:
+    known = set(words)
+    if sum(w in known for w in want) < ALIKE * len(want):
         return None
-    first = max(anchor.a - anchor.b, 0)
-    part = words[first : first + len(want)]
-    compared = SequenceMatcher(None, want, part, autojunk=False)
-    same = sum(m.size for m in compared.get_matching_blocks())
-    changes = [
-        " ".join([*(f"-{w}" for w in want[a:b]), *(f"+{w}" for w in part[c:d])])
-        for kind, a, b, c, d in compared.get_opcodes()
-        if kind != "equal"
-    ]
-    return have[first][1], have[first + len(part) - 1][2], same / len(want), changes
+    spare = int((1 - ALIKE) * len(want))  # words that may differ
+    whole = SequenceMatcher(None, words, want, autojunk=False)
+    spans = [(0, len(words))]
+    while spans:
+        low, high = spans.pop()
+        anchor = whole.find_longest_match(low, high, 0, len(want))
+        if anchor.size * (spare + 1) < len(want) - spare:
+            continue  # too few words differ to break a notice into shorter runs
+        first = max(anchor.a - anchor.b - spare, low)
+        part = words[first : min(anchor.a - anchor.b + len(want) + spare, high)]
+        compared = SequenceMatcher(None, want, part, autojunk=False)
+        runs = [m for m in compared.get_matching_blocks() if m.size]
+        begin, end = runs[0].b, runs[-1].b + runs[-1].size
+        changes = [
+            (want[a:b], part[max(c, begin) : min(d, end)]) for kind, a, b, c, d in compared.get_opcodes() if kind != "equal"
+        ]
+        alike = sum(m.size for m in runs) / len(want)
+        if alike >= ALIKE:
+            listed = [" ".join([*(f"-{w}" for w in gone), *(f"+{w}" for w in new)]) for gone, new in changes if gone or new]
+            return have[first + begin][1], have[first + end - 1][2], alike, listed
+        spans += [(anchor.a + anchor.size, high), (low, anchor.a)]
+    return None
+
+
+def _notices(text: str, begin: int, end: int) -> list[dict]:
+    """The notices between two places: the best match, then those before and behind it."""
+    plain, primed = _compressors()
+    found, parts = [], [(begin, end)]
+    while parts:
+        at, stop = parts.pop()
+        block = text[at:stop]
+        have = [(m[0].lower(), m.start(), m.end()) for m in _WORDS.finditer(block)]
+        places = [(k, place) for k, want in enumerate(_WANTED) if (place := wording(have, want))]
+        if not places:
+            continue
+        data = _BREAK.sub(" ", block).encode("utf-8", "surrogatepass")
+        size = len(plain.compress(data))
+        gain, k, (a, b, alike, changes) = max(
+            ((size - len(primed[k].compress(data)), k, place) for k, place in places), key=lambda x: (x[0], -x[1])
+        )
+        if gain <= 0:
+            continue
+        found.append({"license": TEMPLATES[k][0], "begin": at + a, "end": at + b, "saved_bytes": gain, "alike": alike, "changes": changes})
+        parts += [(at, at + a), (at + b, stop)]
+    return found
 
 
 def scan(text: str) -> list[dict]:
     """The licenses quoted in one text, in order."""
-    plain, primed = _compressors()
     found = []
-    for begin, end in blocks(text):
-        at = begin
+    for at, end in blocks(text):
         while at < end:
-            block = text[at:end]
-            data = block.encode("utf-8", "surrogatepass")
-            size = len(plain.compress(data))
-            saved = [size - len(c.compress(data)) for c in primed]
-            best = None
-            for k in sorted(range(len(saved)), key=lambda k: -saved[k]):
-                license_, template = TEMPLATES[k]
-                if saved[k] > 0 and (place := wording(block, template)) and place[2] >= ALIKE:
-                    best = license_, saved[k], *place
-                    break
-            if best is None:
-                break
-            license_, gain, a, b, alike, changes = best
-            found.append({"license": license_, "begin": at + a, "end": at + b, "saved_bytes": gain, "alike": alike, "changes": changes})
-            at += b
+            # Long blocks go by overlapping windows; a notice belongs to the window that holds it whole.
+            stop = min(at + 2 * LONGEST, end)
+            border = end if stop == end else at + LONGEST
+            held = [f for f in _notices(text, at, stop) if f["begin"] < border]
+            found += held
+            at = max([border, *(f["end"] for f in held)])
     return sorted(found, key=lambda f: f["begin"])
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import textwrap
 from collections import defaultdict
 
 import numpy as np
@@ -237,3 +238,12 @@ def test_licenses_are_confirmed_by_wording(spark):
     found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.license) for r in found) == [(1, "MIT"), (5, "Apache-2.0"), (5, "MIT")]
     assert all(r.saved_bytes > 0 for r in found)
+
+
+def test_licenses_wrapped_over_lines_and_side_by_side():
+    for name, template in licenses.TEMPLATES:
+        wrapped = "int a;\n" + "\n".join(f" * {line}" for line in textwrap.wrap(template, 40)) + "\nint b;"
+        assert [f["license"] for f in licenses.scan(wrapped)] == [name]
+    both = "Released under the MIT License. Licensed under the Apache License, Version 2.0."
+    assert [f["license"] for f in licenses.scan(both)] == ["MIT", "Apache-2.0"]
+    assert len(licenses.scan(f"{both}\n" * 100)) == 200
