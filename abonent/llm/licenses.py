@@ -29,7 +29,35 @@ TEMPLATES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("MIT", "Licensed under the MIT License."),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission"),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("ISC", "Licensed under the ISC License."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-2.0", "Licensed under the Mozilla Public License, version 2.0."),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1"),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    ("CC0-1.0", "Licensed under CC0 1.0."),
 ]
+for _id, _name, _version in [
+    ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("AGPL-3.0", "Affero General", "3"),
+    ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"), ("LGPL-2.0", "Library General", "2"),
+]:
+    for _work in ("program", "library"):
+        TEMPLATES.append((_id, f"This {_work} is free software: you can redistribute it and/or modify it under the terms of the GNU {_name} Public License as published by the Free Software Foundation, either version {_version} of the License, or (at your option) any later version."))
+    TEMPLATES.append((_id, f"licensed under the GNU {_name} Public License, version {_version}."))
+for _id, _name in [
+    ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+]:
+    for _version, _scope in [("4.0", "International"), ("3.0", "Unported"), ("2.0", "Generic")]:
+        TEMPLATES.append((f"CC-{_id}-{_version}", f"licensed under a Creative Commons {_name} {_version} {_scope} License."))
+        TEMPLATES.append((f"CC-{_id}-{_version}", f"Licensed under CC {_id} {_version}."))
+TEMPLATES = list(dict.fromkeys(TEMPLATES))
+# Words that tell licenses apart: a notice that departs from a template in one of them is another license.
+_TELLING = re.compile(r"mit|apache|gnu|general|affero|lesser|library|mozilla|isc|bsd|cc0?|by(-\w+)*|attribution.*|commons|international|unported|generic")
 VOCABULARY = ("licen", "copyright", "permission is hereby", "redistribut")
 BEFORE, AFTER = 300, 400  # characters of a block before and after a word of the vocabulary
 LONGEST = 1500  # characters a notice may take up, comment marks and indents included
@@ -83,7 +111,9 @@ def wording(have: list[tuple[str, int, int]], want: list[str]) -> tuple[int, int
             (want[a:b], part[max(c, begin) : min(d, end)]) for kind, a, b, c, d in compared.get_opcodes() if kind != "equal"
         ]
         alike = sum(m.size for m in runs) / len(want)
-        if alike >= ALIKE:
+        other = any(_TELLING.fullmatch(w) or w[0].isdigit() for gone, _ in changes for w in gone)
+        other |= any(_TELLING.fullmatch(w) for _, new in changes for w in new)
+        if alike >= ALIKE and not other:
             listed = [" ".join([*(f"-{w}" for w in gone), *(f"+{w}" for w in new)]) for gone, new in changes if gone or new]
             return have[first + begin][1], have[first + end - 1][2], alike, listed
         spans += [(anchor.a + anchor.size, high), (low, anchor.a)]
@@ -124,7 +154,13 @@ def scan(text: str) -> list[dict]:
             held = [f for f in _notices(text, at, stop) if f["begin"] < border]
             found += held
             at = max([border, *(f["end"] for f in held)])
-    return sorted(found, key=lambda f: f["begin"])
+    found.sort(key=lambda f: f["begin"])
+    for f, following in zip(found, found[1:], strict=False):
+        # Both BSD licenses open alike; the third clause tells them apart.
+        if f["license"] == "BSD-2-Clause" and following["license"] == "BSD-3-Clause" and text[following["begin"] :][:7].lower() == "neither":
+            if following["begin"] - f["end"] < LONGEST:
+                f["license"] = "BSD-3-Clause"
+    return found
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:

@@ -247,3 +247,14 @@ def test_licenses_wrapped_over_lines_and_side_by_side():
     both = "Released under the MIT License. Licensed under the Apache License, Version 2.0."
     assert [f["license"] for f in licenses.scan(both)] == ["MIT", "Apache-2.0"]
     assert len(licenses.scan(f"{both}\n" * 100)) == 200
+
+
+@pytest.mark.parametrize(("notice", "license_"), [
+    ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+    ("This work is licensed under the GNU General Public License, version 9.", None),
+    ("This work is licensed under a Creative Commons Attribution 3.0 Unported License.", "CC-BY-3.0"),
+    ("This work is licensed under a Creative Commons Attribution 9.0 International License.", None),
+    ("This work is licensed under the GNU Affero General Public License, version 3.", "AGPL-3.0"),
+])
+def test_licenses_of_other_versions_are_told_apart(notice, license_):
+    assert [f["license"] for f in licenses.scan(notice)] == ([license_] if license_ else [])
