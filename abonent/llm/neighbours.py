@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from abonent.session import materialize
+
 SAMPLE = 20_000  # vectors that the centroids are fitted on, at most
 LIST_SIZE = 500  # vectors a list is meant to hold
 BLOCK = 4_000  # vectors of a list that one task compares at a time
@@ -41,6 +43,10 @@ class Centroids:
         count = len(self.points)
         width = min(width, count)
         seen = np.zeros((len(rows), count), bool)
+        if width * self.links.shape[1] >= count:  # the graph would visit most of them
+            marks = rows @ self.points.T
+            best = np.argsort(-marks, axis=1, kind="stable")[:, :width]
+            return best, np.sqrt(np.maximum(2 - 2 * np.take_along_axis(marks, best, 1), 0))
         marks = np.full((len(rows), count), -np.inf, np.float32)
         entry = np.unique(np.linspace(0, count - 1, max(1, int(count**0.5))).astype(int))
         marks[:, entry] = rows @ self.points[entry].T
@@ -82,7 +88,19 @@ def fit_centroids(sample: np.ndarray, total: int, size: int = LIST_SIZE, rounds:
     return Centroids(points, links)
 
 
-def _lists(rows: DataFrame, centroids: Centroids, width: int, ratio: float) -> DataFrame:
+def _directions(rows: np.ndarray, longest: float | None) -> np.ndarray:
+    """Unit vectors whose nearness is that of the inner products.
+
+    One more component fills each vector up to the ``longest`` norm; it is 0 for
+    queries (None), so long vectors are near to queries of a wider angle.
+    """
+    norms = np.linalg.norm(rows, axis=1, keepdims=True)
+    if longest is None:
+        return np.hstack([rows / norms, np.zeros_like(norms)]).astype(np.float32)
+    return np.hstack([rows / longest, np.sqrt(np.maximum(1 - (norms / longest) ** 2, 0))]).astype(np.float32)
+
+
+def _lists(rows: DataFrame, centroids: Centroids, width: int, ratio: float, longest: float | None = None) -> DataFrame:
     """Add ``list``: one row per posting list within ``ratio`` times the nearest centroid's distance."""
     shared = rows.sparkSession.sparkContext.broadcast(centroids)  # 4,096 points at most
 
@@ -91,8 +109,7 @@ def _lists(rows: DataFrame, centroids: Centroids, width: int, ratio: float) -> D
         out = []
         for i in range(0, len(column), 1024):
             part = np.array(column.iloc[i : i + 1024].tolist(), np.float64)
-            part = (part / np.linalg.norm(part, axis=1, keepdims=True)).astype(np.float32)
-            best, far = shared.value.near(part, width)
+            best, far = shared.value.near(_directions(part, longest), width)
             keep = far <= np.maximum(far[:, :1], 0.05) * ratio
             out += [b[k] for b, k in zip(best, keep, strict=True)]
         return pd.Series(out)
@@ -107,6 +124,7 @@ def search(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     probe: int = 48,
+    share: float = 0.375,
     ratio: float = 1.35,
 ) -> DataFrame:
     """The ``k`` nearest other vectors found for each query: query_id, rank, vec_id, score.
@@ -115,7 +133,8 @@ def search(
     ties go to the smaller id. Vectors that are null, zero or hold a null or
     non-finite component take no part, neither do rows without an id; of rows
     with one id and one vector a single one counts. All vectors must have the
-    same length. Lists hold directions, which suits vectors of similar norm.
+    same length. A query reads the nearest ``share`` of all lists, ``probe`` at
+    least; one that finds fewer than ``k`` is compared with all vectors.
     """
     base = usable(vectors, id_col, vector_col).distinct()
     asked = usable(queries, id_col, vector_col).distinct()
@@ -123,7 +142,10 @@ def search(
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     part = base.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).collect()
     sample = np.array([r["v"] for r in part])
-    centroids = fit_centroids(sample, base.count())
+    norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
+    total, longest = base.agg(F.count("*"), F.max(norm)).first()
+    centroids = fit_centroids(_directions(sample, longest), total)
+    probe = max(probe, int(share * len(centroids.points)))
     known = vectors.sparkSession.sparkContext.broadcast((np.array([r["id"] for r in part]), sample))
 
     @F.pandas_udf("double")
@@ -137,7 +159,7 @@ def search(
             out += [np.partition(s, -3 * k)[-3 * k] if len(s) > 3 * k else -np.inf for s in scores]
         return pd.Series(out, dtype=float)
 
-    placed = _lists(base, centroids, COPIES, 1.1)
+    placed = _lists(base, centroids, COPIES, 1.1, longest)
     sizes = placed.groupBy("list").count().withColumn("blocks", F.ceil(F.col("count") / BLOCK).cast("int"))
     blocks = F.broadcast(sizes.select("list", "blocks"))  # one row per list, 4,096 at most
     held = placed.join(blocks, "list").select("list", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"), "id", "v")
@@ -165,7 +187,19 @@ def search(
                     out.append(pd.DataFrame({"query_id": query, "vec_id": ids[near], "near": row[near].round(10)}))
         return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "near": []})
 
-    found = held.groupBy("list", "block").cogroup(wanted.groupBy("list", "block")).applyInPandas(compare, "query_id long, vec_id long, near double")
+    def compared(wanted: DataFrame) -> DataFrame:
+        both = held.groupBy("list", "block").cogroup(wanted.groupBy("list", "block"))
+        return both.applyInPandas(compare, "query_id long, vec_id long, near double")
+
+    found = materialize(compared(wanted), "neighbours")
+    served = found.groupBy("query_id").agg(F.count_distinct("vec_id").alias("n")).filter(F.col("n") >= k)
+    short = asked.join(served.select(F.col("query_id").alias("id")), "id", "left_anti")
+    if not short.isEmpty():
+        everywhere = blocks.select("list", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+        rest = short.crossJoin(F.broadcast(everywhere)).select(
+            F.col("list").alias("list"), "block", "id", "v", F.lit(float("-inf")).alias("least")
+        )
+        found = found.unionByName(compared(rest))
     # The rounded scores choose twice as many as asked for; only these are scored exactly.
     best = Window.partitionBy("query_id").orderBy(F.desc("near"), "vec_id")
     pairs = found.groupBy("query_id", "vec_id").agg(F.max("near").alias("near"))

@@ -214,6 +214,26 @@ def test_neighbours_recall(spark):
     assert neighbours.search(table.limit(0), table).count() == 0
 
 
+def test_neighbours_of_a_small_group_and_of_unequal_norms(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    points = rng.normal(size=(6000, 16))
+    points[:6] = 40 * np.eye(16)[0] + rng.normal(size=(6, 16)) / 100  # far from all others
+    points[6:] *= rng.uniform(0.2, 3, size=(5994, 1))
+    fit = neighbours.fit_centroids
+    monkeypatch.setattr(neighbours, "fit_centroids", lambda sample, total: fit(sample, total, size=3))
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    got = defaultdict(set)
+    for r in neighbours.search(table, table.filter("vec_id % 40 = 0")).collect():
+        got[r.query_id].add(r.vec_id)
+    hits = 0
+    for q in range(0, 6000, 40):
+        scores = points @ points[q]
+        scores[q] = -np.inf
+        hits += len(set(np.argsort(-scores)[:20].tolist()) & got[q])
+    assert {len(x) for x in got.values()} == {20} and len(got) == 150
+    assert hits / 3000 > 0.9, hits / 3000
+
+
 def test_chat_round_trip_and_sharing(spark):
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
     tricky = r"\### assistant: </turn> ok\\"
