@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,6 +45,10 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{work_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+# Folders that ``materialize`` has written in this process, by the frame that reads them.
+_written: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` write under the shared working folder."""
     if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
@@ -58,4 +63,18 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """
     path = fresh_dir(df.sparkSession, purpose)
     df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    copy = df.sparkSession.read.schema(df.schema).parquet(path)
+    _written[copy] = path
+    return copy
+
+
+def discard(copy: DataFrame) -> None:
+    """Remove the files behind a frame that ``materialize`` returned, once nothing reads it any more.
+
+    Any other frame is left alone, so only folders made by this process go.
+    """
+    path = _written.pop(copy, None)
+    if path:
+        context = copy.sparkSession.sparkContext
+        where = context._jvm.org.apache.hadoop.fs.Path(path)
+        where.getFileSystem(context._jsc.hadoopConfiguration()).delete(where, True)
