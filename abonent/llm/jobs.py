@@ -2,12 +2,27 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from abonent.llm import archive, chat, language, licenses, near_copies, neighbours, packing, phrases, pieces, repeats
+from abonent.llm import (
+    archive,
+    chat,
+    language,
+    licenses,
+    near_copies,
+    neighbours,
+    packing,
+    phrases,
+    pieces,
+    quality,
+    repeats,
+    vector_codes,
+)
 from abonent.llm.frames import tokenizer_file
-from abonent.session import fresh_dir
+from abonent.session import fresh_dir, materialize
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -78,3 +93,29 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License notices in all documents."""
     return licenses.scan_licenses(_table(spark, tables_dir, "documents"))
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four-byte codes of all embeddings with their errors, summed also over equal labels."""
+    codes, books = vector_codes.encode_vectors(_table(spark, tables_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    totals = codes.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    code = F.lower(F.array_join(F.transform("code", lambda c: F.lpad(F.hex(c), 2, "0")), ""))
+    return codes.join(totals, F.col("label").eqNullSafe(F.col("_label"))).select(
+        F.col("id").alias("vec_id"), code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of all documents by rules that never saw a third of them."""
+    documents = _table(spark, tables_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    measured = quality.statistics("text")
+    rows = materialize(
+        documents.select("doc_id", held_out.alias("held_out"), *[c.alias(n) for n, c in measured.items()]), "statistics"
+    )
+    marks = _table(spark, tables_dir, "labels").select("doc_id", "quality")
+    labelled = materialize(quality.sample_of(rows.filter(~F.col("held_out")).join(marks, "doc_id"), "doc_id"), "labelled")
+    model = quality.fit_rules(labelled, list(measured), "quality")
+    scored = rows.select("doc_id", "held_out", model.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
