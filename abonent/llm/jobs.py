@@ -13,6 +13,7 @@ from abonent.llm import (
     language,
     licenses,
     near_copies,
+    negatives,
     neighbours,
     packing,
     phrases,
@@ -119,3 +120,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = quality.fit_rules(labelled, list(measured), "quality")
     scored = rows.select("doc_id", "held_out", model.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def hard_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth embedding."""
+    return negatives.mine_negatives(embeddings, F.col("id") % 100 == 0)
