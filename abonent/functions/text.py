@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Attribute values are text. Arithmetic reads a value by its leading numeric
 # prefix after leading spaces, so '10%' is 10 and '' or 'abc' is 0.
-NUMBER_PREFIX = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))"
+NUMBER_PREFIX = r"^ *([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))"
 # Wide enough for any amount or identifier kept as text, with eight exact decimals.
 NUMBER_TYPE = "decimal(28,8)"
 
@@ -40,6 +40,12 @@ def numeric_prefix(col: Column | str) -> Column:
     )
 
 
+def json_object(body: Column, schema: str) -> Column:
+    """The fields ``schema`` of a text that is exactly one JSON object; NULL for anything else, text after it included."""
+    found = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<struct<{schema}>>")
+    return F.when(F.size(found) == 1, F.get(found, 0))
+
+
 def given_name(fio: Column | str) -> Column:
     """Text of ``fio`` after its first space, or all of it when it has none."""
     c = _c(fio)

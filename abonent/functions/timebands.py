@@ -103,3 +103,10 @@ def same_month_day(col: Column | str, day: date) -> Column:
     """The date column falls on ``day``'s month and day; 29 Feb only in leap years."""
     c = F.col(col) if isinstance(col, str) else col
     return (F.month(c) == day.month) & (F.dayofmonth(c) == day.day)
+
+
+def after_quiet_hours(at: Column, zone: str) -> Column:
+    """When a message may go out: at 10:00 local time if ``at`` is earlier, at 10:00 the next day in hour 23, else at once."""
+    local = F.from_utc_timestamp(at, zone)
+    ten = lambda days: F.to_utc_timestamp(F.date_trunc("day", local) + F.expr(f"INTERVAL '{days} 10' DAY TO HOUR"), zone)
+    return F.when(F.hour(local) < 10, ten(0)).when(F.hour(local) == 23, ten(1)).otherwise(at)

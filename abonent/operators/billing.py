@@ -8,7 +8,7 @@ candidates, and the tariff table joins as a small dimension.
 
 from __future__ import annotations
 
-from datetime import datetime, time, timedelta, timezone
+from datetime import datetime, time, timedelta
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from abonent.functions.text import has_text, is_off, numeric_prefix
 from abonent.functions.timebands import (
     DEFAULT_ZONE,
+    after_quiet_hours,
     date_text,
     local_date,
     local_datetime,
@@ -30,6 +31,8 @@ from abonent.functions.timebands import (
 # Suffixes of the seven ``ext_discount_*`` subscriber attributes.
 DISCOUNT_FIELDS = ("extended", "global", "global_fixed", "packet", "packet_fixed", "subs", "device")
 
+_ATTRIBUTES = [f"ext_discount_{k}" for k in DISCOUNT_FIELDS]
+
 CHARGE_TYPE = "decimal(38,12)"
 # Intermediate discount width: wide enough for every branch without losing digits,
 # narrow enough that ``fee - discount`` stays exact.
@@ -44,6 +47,13 @@ def tariff_columns() -> list[Column]:
     ]
 
 
+def _pivot() -> list[Column]:
+    """The greatest value of each discount attribute, under its short name."""
+    return [
+        F.max(F.when(F.col("key") == a, F.col("value"))).alias(k) for a, k in zip(_ATTRIBUTES, DISCOUNT_FIELDS, strict=True)
+    ]
+
+
 def discount_profile(fields: DataFrame) -> DataFrame:
     """One row per ``uid`` with the seven discount attributes as text columns.
 
@@ -51,14 +61,7 @@ def discount_profile(fields: DataFrame) -> DataFrame:
     binary order wins. The key filter reaches the Parquet scan, and the pivot
     is one partially-aggregated ``groupBy``.
     """
-    keys = [f"ext_discount_{k}" for k in DISCOUNT_FIELDS]
-    attrs = fields.select("uid", "key", "value").filter(F.col("key").isin(keys))
-    return attrs.groupBy("uid").agg(
-        *[
-            F.max(F.when(F.col("key") == f"ext_discount_{k}", F.col("value"))).alias(k)
-            for k in DISCOUNT_FIELDS
-        ]
-    )
+    return fields.filter(F.col("key").isin(_ATTRIBUTES)).groupBy("uid").agg(*_pivot())
 
 
 def _ip_fee(personal_ip_price: bool) -> Column:
@@ -70,26 +73,24 @@ def _ip_fee(personal_ip_price: bool) -> Column:
     return fee.cast("decimal(18,6)")
 
 
-def _percent() -> Column:
-    """One percent as an exact decimal; a float literal would make the discount a double."""
-    return F.lit("0.01").cast("decimal(2,2)")
+def _share(percentage: Column) -> Column:
+    """A percentage in text as an exact fraction; times a fee it keeps all digits. NULL beyond ten billion percent."""
+    return (numeric_prefix(percentage) * F.lit("0.01").cast("decimal(2,2)")).try_cast("decimal(18,10)")
 
 
 def _discount() -> Column:
     base_all = F.col("fixed_cost") + F.col("ip_fee")
-    g, gf = F.col("global"), F.col("global_fixed")
-    p, pf = F.col("packet"), F.col("packet_fixed")
-    by_global = (
-        F.when(is_off(g), F.lit(0).cast("decimal(1,0)"))
-        .when(is_off(gf), base_all * numeric_prefix(g) * _percent())
-        .otherwise(numeric_prefix(g))
-    )
-    by_packet = (
-        F.when(is_off(p), F.lit(0).cast("decimal(1,0)"))
-        .when(is_off(pf), F.col("fixed_cost") * numeric_prefix(p) * _percent())
-        .otherwise(numeric_prefix(p))
+    none = F.lit(0).cast(_DISCOUNT_WORK)
+
+    def of(base: Column, value: Column, fixed: Column) -> Column:
+        """Nothing, a share of ``base`` or a fixed amount."""
+        return F.when(is_off(value), none).when(is_off(fixed), (base * _share(value)).cast(_DISCOUNT_WORK)).otherwise(
+            numeric_prefix(value).cast(_DISCOUNT_WORK)
+        )
+
+    return F.when(is_off(F.col("extended")), of(base_all, F.col("global"), F.col("global_fixed"))).otherwise(
+        of(F.col("fixed_cost"), F.col("packet"), F.col("packet_fixed"))
     )
-    return F.when(is_off(F.col("extended")), by_global).otherwise(by_packet).cast(_DISCOUNT_WORK)
 
 
 def rate(
@@ -175,20 +176,19 @@ def _credit_uids(services: DataFrame, as_of, days: int, zone: str) -> DataFrame:
     ).select("uid")
 
 
-def candidate_profile(cand: DataFrame, fields: DataFrame) -> DataFrame:
-    """Discount profile of the candidates only.
+def with_profile(cand: DataFrame, fields: DataFrame) -> DataFrame:
+    """Candidates with their discount attributes.
 
-    The attribute table is cut to the candidates' ids before the pivot, so
-    a narrow audience never aggregates every subscriber's attributes; a small
-    candidate set is broadcast into the scan side by adaptive execution.
+    The attributes join the candidates before the pivot, so a narrow audience
+    never aggregates every subscriber's attributes, and subscribers are read once.
     """
-    return discount_profile(fields.join(cand.select("uid"), "uid", "left_semi"))
+    attrs = fields.filter(F.col("key").isin(_ATTRIBUTES)).select("uid", "key", "value")
+    return cand.join(attrs, "uid", "left").groupBy(*cand.columns).agg(*_pivot())
 
 
 def _due_for(cand: DataFrame, fields: DataFrame, personal_ip_price: bool = False) -> DataFrame:
-    rated = cand.join(candidate_profile(cand, fields), "uid", "left")
-    rated = rated.withColumn("ip_fee", _ip_fee(personal_ip_price)).withColumn("discount", _discount())
-    rated = rated.withColumn(
+    rated = with_profile(cand, fields).withColumn("ip_fee", _ip_fee(personal_ip_price))
+    rated = rated.withColumn("discount", _discount()).withColumn(
         "charge", (F.col("fixed_cost") + F.col("ip_fee") - F.col("discount")).cast(CHARGE_TYPE)
     )
     return with_amount(rated).filter(F.col("amount") != 0)
@@ -357,7 +357,7 @@ def birthday_bonus(
         & (F.month("date_birth") == today.month)
         & (F.dayofmonth("date_birth") == today.day)
     ).select("uid")
-    eligible = born.join(candidate_profile(born, fields), "uid", "left").filter(no_discount())
+    eligible = with_profile(born, fields).filter(no_discount())
     day_start = datetime.combine(today, time.min, ZoneInfo(zone))
     posted = ledger.filter(
         (F.col("category") == -1)
@@ -393,22 +393,6 @@ def discount_removal_changes(logs: DataFrame) -> DataFrame:
     )
 
 
-def quiet_hours_send_at(as_of, zone: str = DEFAULT_ZONE) -> Column:
-    """When a notice may go out: hold until 10:00 local before 10:00, and
-    until 10:00 the next day during hour 23; otherwise at once."""
-    local = local_datetime(as_of, zone)
-    if local.hour < 10:
-        send = local.replace(hour=10, minute=0, second=0, microsecond=0)
-    elif local.hour == 23:
-        nxt = (local.replace(tzinfo=None) + timedelta(days=1)).replace(
-            hour=10, minute=0, second=0, microsecond=0
-        )
-        send = nxt.replace(tzinfo=ZoneInfo(zone))
-    else:
-        send = local
-    return ts_lit(send.astimezone(timezone.utc))
-
-
 def discount_removals(
     users: DataFrame, logs: DataFrame, as_of,
     window: timedelta = timedelta(minutes=1), zone: str = DEFAULT_ZONE,
@@ -416,5 +400,5 @@ def discount_removals(
     """Subscribers whose discount the system just removed, with the send time."""
     changed = discount_removal_changes(logs.filter(within("date", as_of, window))).select("uid")
     return users.filter(has_text("sms_tel")).join(changed, "uid", "left_semi").select(
-        "uid", "user", "sms_tel", quiet_hours_send_at(as_of, zone).alias("send_at")
+        "uid", "user", "sms_tel", after_quiet_hours(ts_lit(as_of), zone).alias("send_at")
     )

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from abonent.functions.text import json_object
 from abonent.functions.timebands import instant, local_datetime, ts_lit
 from abonent.operators.ids import dense_ids, max_id
 from abonent.sources.tables import path_exists
@@ -65,22 +66,33 @@ def ensure_categories(existing: DataFrame, wanted: DataFrame) -> DataFrame:
 
 # --- guarded registry reloads ------------------------------------------------------
 
-def latest_valid_inventory(replies: DataFrame, service: str, as_of) -> DataFrame:
+def latest_valid_inventory(replies: DataFrame, service: str, as_of, at_once: int = 8) -> DataFrame:
     """The newest inventory payload whose body is JSON with code 0 and a non-null result array.
 
-    Zero or one row with ``result`` as an array of string arrays.
+    Zero or one row with ``result`` as an array of string arrays. Replies are
+    parsed from the newest on, ``at_once`` at a time, until one is valid.
     """
-    inv = replies.filter(
+    inventory = replies.filter(
         (F.col("service") == service) & (F.col("kind") == "inventory") & (F.col("ts") <= ts_lit(as_of))
     )
-    parsed = inv.withColumn(
-        "_p", F.from_json("body", "code INT, result ARRAY<ARRAY<STRING>>", {"mode": "PERMISSIVE"})
-    )
     code_is_int = F.regexp_like(F.col("body"), F.lit(r'"code"\s*:\s*-?[0-9]+\s*[,}]'))
-    valid = parsed.filter(code_is_int & (F.col("_p.code") == 0) & F.col("_p.result").isNotNull())
-    return valid.agg(F.max(F.struct("ts", "reply_id", F.col("_p.result").alias("result"))).alias("_b")).filter(
-        F.col("_b").isNotNull()
-    ).select(F.col("_b.result").alias("result"))
+    older = inventory
+    while True:
+        newest = older.orderBy(F.desc("ts"), F.desc("reply_id")).limit(at_once)
+        next_ = newest.select(F.unix_micros("ts").alias("at"), "reply_id").collect()
+        if not next_:
+            return replies.sparkSession.createDataFrame([], "result array<array<string>>")
+        at, last = F.timestamp_micros(F.lit(next_[-1]["at"])), F.lit(next_[-1]["reply_id"])
+        parsed = older.filter((F.col("ts") > at) | ((F.col("ts") == at) & (F.col("reply_id") >= last))).withColumn(
+            "_p", json_object(F.col("body"), "code: int, result: array<array<string>>")
+        )
+        valid = parsed.filter(code_is_int & (F.col("_p.code") == 0) & F.col("_p.result").isNotNull())
+        best = valid.agg(F.max(F.struct("ts", "reply_id", F.col("_p.result").alias("result"))).alias("_b")).filter(
+            F.col("_b").isNotNull()
+        ).select(F.col("_b.result").alias("result"))
+        if not best.isEmpty():
+            return best
+        older = older.filter((F.col("ts") < at) | ((F.col("ts") == at) & (F.col("reply_id") < last)))
 
 
 def _reload(current: DataFrame, payload: DataFrame, rows_of: DataFrame) -> DataFrame:
@@ -121,23 +133,33 @@ def snapshot_tables(
 ) -> DataFrame:
     """Write a zstd-compressed copy of each table to each destination; returns the manifest.
 
-    ``ok`` is true when the copy reads back with the table's row count, which
-    Parquet answers from file footers. A finished copy of the same run is
+    The rows are counted while they are written, so rows that land meanwhile
+    make no copy look bad; ``ok`` is true when the copy reads back with that
+    count, which Parquet answers from file footers. A finished copy of the same run is
     recognised and kept. A destination that cannot be written gets ``ok``
     false for that table.
     """
     manifest = []
     for name, df in tables.items():
-        rows = df.count()
+        copied: dict[str, tuple[int, bool]] = {}
         for dest in destinations:
             target = f"{dest.rstrip('/')}/{run}/{name}"
             try:
-                if not path_exists(spark, f"{target}/_SUCCESS"):
-                    df.write.mode("errorifexists").option("compression", "zstd").parquet(target)
-                ok = spark.read.parquet(target).count() == rows
+                done = path_exists(spark, f"{target}/_SUCCESS")
+                if not done:
+                    seen = Observation()
+                    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").option(
+                        "compression", "zstd"
+                    ).parquet(target)
+                held = spark.read.parquet(target).count()
+                rows = held if done else seen.get["rows"]
+                copied[dest] = (rows, held == rows)
             except Exception:
-                ok = False
-            manifest.append((run, dest, name, rows, ok))
+                continue
+        rows = max((n for n, _ in copied.values()), default=None)
+        if rows is None:  # no copy was written, so none was counted
+            rows = df.count()
+        manifest += [(run, dest, name, *copied.get(dest, (rows, False))) for dest in destinations]
     return spark.createDataFrame(
         manifest, "run string, destination string, table string, rows bigint, ok boolean"
     )

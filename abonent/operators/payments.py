@@ -13,7 +13,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from abonent.functions.text import has_text, strip_one_plus
+from abonent.functions.text import has_text, json_object, strip_one_plus
 from abonent.functions.timebands import (
     DEFAULT_ZONE, between, instant, local_ts, ts_lit, within, yymm,
 )
@@ -116,8 +116,8 @@ def latest_open_order(
 # --- registration ------------------------------------------------------------
 
 def _json_string_field(body: Column, field: str) -> Column:
-    """A top-level JSON field only when it is a non-empty JSON string."""
-    parsed = F.from_json(body, f"{field} STRING", {"mode": "PERMISSIVE"})
+    """A top-level field of a JSON body only when it is a non-empty JSON string."""
+    parsed = json_object(body, f"{field}: string")
     raw = F.get_json_object(body, f"$.{field}")
     quoted = F.regexp_like(body, F.lit(r'"' + field + r'"\s*:\s*"'))
     return F.when(quoted & has_text(raw), parsed[field])
@@ -132,7 +132,7 @@ def order_registration(orders: DataFrame, replies: DataFrame) -> DataFrame:
     keyed = orders.select("provider", "id", "user_id").withColumn("ref", F.col("id").cast("string"))
     joined = keyed.join(latest, ["provider", "ref"], "left")
     order_id = _json_string_field(F.col("body"), "orderId")
-    form_url = F.get_json_object(F.col("body"), "$.formUrl")
+    form_url = json_object(F.col("body"), "formUrl: string")["formUrl"]
     has_reply = F.col("reply_id").isNotNull()
     registered = has_reply & order_id.isNotNull()
     status = F.when(~has_reply, F.lit("no_reply")).when(registered, F.lit("registered")).otherwise(
@@ -140,7 +140,7 @@ def order_registration(orders: DataFrame, replies: DataFrame) -> DataFrame:
     )
     reason = F.when(
         has_reply & ~registered,
-        F.coalesce(F.col("transport_error"), F.get_json_object(F.col("body"), "$.errorMessage"),
+        F.coalesce(F.col("transport_error"), json_object(F.col("body"), "errorMessage: string")["errorMessage"],
                    F.lit("no orderId")),
     )
     return joined.select(
@@ -214,14 +214,13 @@ def pending_orders(orders: DataFrame, ledger: DataFrame, as_of, days: int = 3) -
 
 def _paid_code(provider: Column, body: Column) -> Column:
     """The integer status the provider's reply holds, or NULL when unreadable."""
-    parsed = F.from_json(body, "orderStatus INT, status INT", {"mode": "PERMISSIVE"})
-    whole = F.regexp_like(body, F.lit(r"(?s)^\s*\{.*\}\s*$"))  # text after the object makes it unreadable
+    parsed = json_object(body, "orderStatus: int, status: int")
     expr = None
     for name, spec in PROVIDERS.items():
         field = spec["status_field"]
         # Only a bare JSON integer counts; "n/a", 2.5 or "2" do not.
         is_int = F.regexp_like(body, F.lit(r'"' + field + r'"\s*:\s*-?[0-9]+\s*[,}]'))
-        value = F.when(whole & is_int, parsed[field])
+        value = F.when(is_int, parsed[field])
         expr = F.when(provider == name, value) if expr is None else expr.when(provider == name, value)
     return expr
 

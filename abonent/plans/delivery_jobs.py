@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from abonent.functions.timebands import instant, local_date, within, within_inclusive
 from abonent.operators import billing, maintenance, messaging, network, payments, tickets
-from abonent.plans import network_jobs
+from abonent.plans import messaging_jobs, network_jobs
 from abonent.plans.defaults import AS_OF, ZONE
 from abonent.plans.outputs import append_output, read_output, write_router_list, write_version
 from abonent.session import prepare
@@ -22,7 +22,7 @@ from abonent.sources.tables import Tables, latest_version
 # How far back each notice looks by default; greetings look at the day instead.
 NOTICE_WINDOWS = {
     "login": timedelta(seconds=15), "boost": timedelta(minutes=1), "discount": timedelta(minutes=1),
-    "receipt": timedelta(seconds=30),
+    "receipt": timedelta(seconds=30), "staff_login": timedelta(seconds=15),
 }
 ALERT_KINDS = ("new", "ageing", "replies", "outage")
 
@@ -50,12 +50,21 @@ def notice_audience(t: Tables, kind: str, as_of=AS_OF, zone: str = ZONE, window:
         return payments.receipt_notices(t.receipts, as_of, window).select(
             F.col("user_id").alias("uid"), F.col("phone").alias("sms_tel"), "url", F.col("int_id").alias("occasion")
         )
+    if kind == "staff_login":
+        last = network.allowed_logins(t.logs_auth_admin).filter(within("auth_date", as_of, window)).groupBy("stuffid").agg(
+            F.max("auth_date").alias("occasion")
+        )
+        return network.staff_logins(t.stuff_personal, t.logs_auth_admin, as_of, window).join(last, "stuffid").select(
+            F.col("phone_mob").alias("sms_tel"), "occasion"
+        )
     if kind == "birthday":
         rows = messaging.birthday_audience(t.users, as_of, zone)
     elif kind == "new_year":
         rows = messaging.new_year_audience(t.users, as_of, zone)
     elif kind == "womens_day":
         rows = messaging.womens_day_audience(t.users, t.names, as_of, zone)
+    elif kind == "staff_birthday":
+        rows = messaging.staff_birthday_audience(t.stuff_personal, as_of, zone).withColumnRenamed("phone_mob", "sms_tel")
     else:
         raise ValueError(f"unknown notice kind: {kind}")
     return rows.withColumn("occasion", F.lit(local_date(as_of, zone).isoformat()))
@@ -67,7 +76,16 @@ def run_notices(
 ) -> DataFrame:
     """Append one outbox message per recipient and occasion; overlapping runs send nothing twice."""
     audience = notice_audience(Tables(prepare(spark), tables_dir), kind, as_of, zone, window)
-    rows = messaging.build_outbox(audience, kind, messaging.templates_frame(spark), F.col("occasion"))
+    rows = messaging.build_outbox(audience, kind, messaging.templates_frame(spark), F.col("occasion"), as_of)
+    return append_output(spark, out_dir, "outbox", rows, ["message_key"])
+
+
+def run_greetings(
+    spark: SparkSession, tables_dir: str, out_dir: str, staff: DataFrame, as_of=AS_OF, zone: str = ZONE,
+    country: str = "RU",
+) -> DataFrame:
+    """Append every greeting of the local day to the outbox; a second run on that day adds none."""
+    rows = messaging_jobs.greeting_messages(spark, tables_dir, staff, as_of, zone, country)
     return append_output(spark, out_dir, "outbox", rows, ["message_key"])
 
 
@@ -142,7 +160,8 @@ def run_admin_alerts(
         alerts = alerts.unionByName(found.select(F.lit(kind).alias("kind"), F.col(found.columns[0]).alias("count")))
     addressed = messaging.admin_alerts(alerts, t.stuff_personal, role)
     rows = messaging.build_outbox(
-        addressed, F.col("kind"), messaging.templates_frame(spark), F.lit(instant(as_of).isoformat()), phone="phone_mob"
+        addressed, F.col("kind"), messaging.templates_frame(spark), F.lit(instant(as_of).isoformat()), as_of,
+        phone="phone_mob",
     )
     return append_output(spark, out_dir, "outbox", rows, ["message_key"])
 

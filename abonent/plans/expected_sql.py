@@ -13,7 +13,7 @@ ZONE = "'Asia/Yekaterinburg'"
 # Leading numeric prefix of a text attribute; NULL stays NULL, no number is 0.
 _NUM = (
     "CASE WHEN {x} IS NULL THEN NULL ELSE coalesce(TRY_CAST(nullif(regexp_extract({x}, "
-    "'^\\s*([+-]?(?:[0-9]+(?:\\.[0-9]*)?|\\.[0-9]+))', 1), '') AS DECIMAL(28,8)), 0) END"
+    "'^ *([+-]?(?:[0-9]+(?:\\.[0-9]*)?|\\.[0-9]+))', 1), '') AS DECIMAL(28,8)), 0) END"
 )
 
 

@@ -5,9 +5,12 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from abonent.functions.timebands import after_quiet_hours, ts_lit
 from abonent.operators import maintenance, messaging
 from abonent.plans.defaults import AS_OF, ZONE
+from abonent.plans.outputs import append_output
 from abonent.session import fresh_dir, prepare
 from abonent.sources.schemas import BILLING_TABLES, SCHEMAS
 from abonent.sources.tables import Tables, latest_version, next_version, table_path
@@ -85,20 +88,21 @@ def database_snapshot(
     return maintenance.snapshot_tables(spark, tables, dests, run)
 
 
-def snapshot_alert(manifest: DataFrame, staff: DataFrame, as_of=AS_OF, zone: str = ZONE) -> DataFrame:
-    """Administrator alert rows for failed runs, held outside quiet hours."""
-    failed = messaging.failed_snapshots(manifest).selectExpr("'snapshot' AS kind", "1L AS count")
-    return messaging.defer_quiet_hours(messaging.admin_alerts(failed, staff), as_of, zone)
-
-
 def run_database_snapshot(
     spark: SparkSession, tables_dir: str, destinations: list[str], out_dir: str, staff: DataFrame,
     as_of=AS_OF, zone: str = ZONE, prefix: str = "billing", database: str = "main",
 ) -> tuple[DataFrame, DataFrame]:
-    """Copy every billing table to each destination, append the manifest, and raise
-    an administrator alert (held outside quiet hours) when no destination got a full copy."""
+    """Copy every billing table to each destination and append the manifest.
+
+    When no destination got a full copy, each administrator gets one outbox
+    message, held outside quiet hours. Returns the manifest and these messages;
+    repeating a run adds neither.
+    """
     manifest = database_snapshot(spark, tables_dir, as_of, zone, prefix, database, destinations)
-    manifest.write.mode("append").parquet(f"{out_dir}/snapshot_manifest")
-    alerts = snapshot_alert(manifest, staff, as_of, zone)
-    alerts.write.mode("append").parquet(f"{out_dir}/admin_alerts")
-    return manifest, alerts
+    append_output(spark, out_dir, "snapshot_manifest", manifest, ["run", "destination", "table"])
+    failed = messaging.failed_snapshots(manifest).select("run", F.lit("snapshot").alias("kind"), F.lit(1).alias("count"))
+    alerts = messaging.admin_alerts(failed, staff, keep=["run"]).withColumn("send_at", after_quiet_hours(ts_lit(as_of), zone))
+    rows = messaging.build_outbox(
+        alerts, F.col("kind"), messaging.templates_frame(spark), F.col("run"), as_of, phone="phone_mob"
+    )
+    return manifest, append_output(spark, out_dir, "outbox", rows, ["message_key"])

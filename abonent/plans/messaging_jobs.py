@@ -75,7 +75,18 @@ def outbox(
     today = F.lit(local_date(as_of, zone).isoformat())
     # A receipt is an occasion of its own; its link names it.
     parts = [
-        messaging.build_outbox(rows, kind, templates, F.col("url") if rows is receipts else today)
+        messaging.build_outbox(rows, kind, templates, F.col("url") if rows is receipts else today, as_of)
         for kind, rows in audiences
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+def greeting_messages(
+    spark: SparkSession, tables_dir: str, staff: DataFrame, as_of=AS_OF, zone: str = ZONE, country: str = "RU",
+    seed: str = "greetings",
+) -> DataFrame:
+    """Outbox rows of all greetings due on one local day to subscribers and staff."""
+    t = Tables(prepare(spark), tables_dir)
+    greeted = messaging.greetings(t.users, t.names, staff, as_of, zone, country, seed)
+    day = F.lit(local_date(as_of, zone).isoformat())
+    return messaging.build_outbox(greeted, F.col("kind"), messaging.templates_frame(spark), day, as_of)

@@ -116,7 +116,7 @@ def run_login_attack_warnings(spark: SparkSession, tables_dir: str, out_dir: str
     """Append one outbox warning per series of guesses to subscribers with a phone; a re-run adds none."""
     users = Tables(prepare(spark), tables_dir).users.filter(has_text("sms_tel")).select("uid", "sms_tel")
     warned = login_attacks(spark, tables_dir, as_of).join(users, "uid")
-    rows = messaging.build_outbox(warned, "attack", messaging.templates_frame(spark), F.col("started_at"))
+    rows = messaging.build_outbox(warned, "attack", messaging.templates_frame(spark), F.col("started_at"), as_of)
     return append_output(spark, out_dir, "outbox", rows, ["message_key"])
 
 

@@ -18,11 +18,13 @@ def read_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame | Non
 
 def append_output(spark: SparkSession, out_dir: str, name: str, rows: DataFrame, key: list[str]) -> DataFrame:
     """Append the rows whose key the table does not hold yet; returns what was appended."""
+    path = f"{out_dir}/{name}"
     written = read_output(spark, out_dir, name)
+    before = set() if written is None else set(written.inputFiles())
     fresh = rows.dropDuplicates(key) if written is None else maintenance.new_rows(written, rows, key)
-    fresh = materialize(fresh, f"new-{name}")
-    fresh.write.mode("append").parquet(f"{out_dir}/{name}")
-    return fresh
+    fresh.write.mode("append").parquet(path)
+    added = [f for f in spark.read.schema(fresh.schema).parquet(path).inputFiles() if f not in before]
+    return spark.read.schema(fresh.schema).parquet(*added) if added else spark.createDataFrame([], fresh.schema)
 
 
 def write_version(spark: SparkSession, out_dir: str, name: str, rows: DataFrame) -> str:

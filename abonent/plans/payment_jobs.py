@@ -293,7 +293,7 @@ def run_reminder_messages(
         F.col("form_url").alias("url"), "request_key",
     )
     templates = messaging.templates_frame(spark)
-    outbox = messaging.build_outbox(audience, kind, templates, F.col("request_key"))
+    outbox = messaging.build_outbox(audience, kind, templates, F.col("request_key"), as_of)
     append_output(spark, out_dir, "outbox", outbox, ["message_key"])
     if gateway_replies is not None:
         everything = spark.read.parquet(f"{out_dir}/outbox")

@@ -68,29 +68,30 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
 
 
-def _children(spark: SparkSession, folder: str) -> list[str]:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
-        return []
-    return [st.getPath().getName() for st in fs.listStatus(jvm_path) if st.isDirectory()]
+def children(spark: SparkSession, folder: str, finished: bool = False) -> list[str]:
+    """Names of the folders in ``folder``; with ``finished``, only those that a writer has completed."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS" if finished else f"{folder}/*")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    if finished:
+        return [st.getPath().getParent().getName() for st in found]
+    return [st.getPath().getName() for st in found if st.isDirectory()]
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create an empty folder and its parents."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(jvm_path)
 
 
 def latest_version(spark: SparkSession, folder: str) -> str | None:
     """The newest complete snapshot ``v=<n>`` under ``folder``, or None before the first."""
-    done = []
-    for name in _children(spark, folder):
-        if not name.startswith("v="):
-            continue
-        marker = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}/_SUCCESS")
-        if marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker):
-            done.append(int(name[2:]))
+    done = [int(n[2:]) for n in children(spark, folder, finished=True) if n.startswith("v=")]
     return f"{folder}/v={max(done)}" if done else None
 
 
 def next_version(spark: SparkSession, folder: str) -> str:
     """A new snapshot folder after every existing one, complete or not."""
-    seen = [int(n[2:]) for n in _children(spark, folder) if n.startswith("v=")]
+    seen = [int(n[2:]) for n in children(spark, folder) if n.startswith("v=")]
     return f"{folder}/v={max(seen, default=0) + 1}"
 
 

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 
+from abonent.functions.timebands import after_quiet_hours, ts_lit
 from abonent.operators import billing
 from tests.fixtures import fields, frame, packet, ts, user
 
@@ -204,6 +205,20 @@ def test_birthday_bonus_discount_rules(spark):
     assert all(r["amount"] == Decimal("90.00") and r["category"] == -1 for r in out)
 
 
+@pytest.mark.parametrize("percentage, fee, discount", [
+    ("3.333", "333.33", "11.109888900000"), ("0.00000001", "1", "0.000000000100"), ("  7%", "100", "7.000000000000"),
+    ("\t7", "100", "0.000000000000"), ("33333333333333", "1", None),
+])
+def test_discount_shares_are_exact(spark, percentage, fee, discount):
+    """Only spaces may stand before a number; a share beyond ten billion percent can't be rated."""
+    users = frame(spark, "users", [user(1)])
+    got = billing.monthly_charge(
+        users, frame(spark, "packets", [packet(fixed_cost=Decimal(fee))]),
+        frame(spark, "users_custom_fields", fields(1, **{"global": percentage})),
+    ).first()
+    assert got["discount"] == (discount and Decimal(discount))
+
+
 def test_birthday_bonus_rerun_posts_nothing(spark):
     users = frame(spark, "users", [user(1, date_birth=date(1990, 3, 1))])
     empty = frame(spark, "users_custom_fields", [])
@@ -235,7 +250,7 @@ def test_discount_removal_rules_and_quiet_hours(spark):
 ])
 def test_quiet_hours(spark, local, expected):
     as_of = ts(f"2025-03-01 {local}:00")
-    got = spark.range(1).select(billing.quiet_hours_send_at(as_of, "UTC").alias("t")).collect()[0]["t"]
+    got = spark.range(1).select(after_quiet_hours(ts_lit(as_of), "UTC").alias("t")).collect()[0]["t"]
     assert got.strftime("%Y-%m-%d %H:%M") == expected
 
 

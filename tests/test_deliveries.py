@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -49,7 +49,10 @@ def landed(spark, scratch):
         receipt_statuses=[dict(ext_id="e2", state="done", ts=NOW - SECOND)],
         radacct=sessions,
         tickets_tickets=[dict(ticketid=1, useruid=1, statustypeid=1, show_ticket_to_user=1, creationdate=NOW - MINUTE)],
-        stuff_personal=[dict(stuffid=1, aclid=1, phone_mob="79"), dict(stuffid=2, aclid=2, phone_mob="78")],
+        stuff_personal=[
+            dict(stuffid=1, aclid=1, phone_mob="79", date_birth=date(1990, 3, 1)), dict(stuffid=2, aclid=2, phone_mob="78"),
+        ],
+        logs_auth_admin=[dict(stuffid=2, auth_type="allowed", auth_date=NOW - SECOND)],
         radnas=[dict(nasname="r1", naslogin="api", nastype="mikrotik")],
         router_items=[dict(nasname="r1", kind="filter", item_id="*5", comment="bank")],
         networks=[dict(tag="bank", cidr="10.0.0.0/8"), dict(tag="bank", cidr="192.168.0.0/16")],
@@ -61,6 +64,7 @@ def landed(spark, scratch):
 
 @pytest.mark.parametrize("kind, uids", [
     ("login", [1]), ("boost", [1]), ("discount", [2]), ("receipt", [1]), ("birthday", [1, 2]), ("new_year", []),
+    ("staff_login", [None]), ("staff_birthday", [None]),
 ])
 def test_notices_are_written_once(spark, landed, scratch, kind, uids):
     out = f"{scratch}/out"
@@ -71,6 +75,19 @@ def test_notices_are_written_once(spark, landed, scratch, kind, uids):
     assert spark.read.parquet(f"{out}/outbox").count() == len(uids)
 
 
+def test_discount_notices_wait_out_the_night(spark, landed, scratch):
+    """The discount ended just before 03:00 local time; the message goes out at 10:00."""
+    sent = delivery_jobs.run_notices(spark, landed, f"{scratch}/out", "discount", NOW, "Etc/GMT+9").first()
+    assert sent["send_at"].replace(tzinfo=None) == datetime(2025, 3, 1, 19)
+    assert delivery_jobs.run_notices(spark, landed, f"{scratch}/out", "login", NOW).first()["send_at"].hour == 12
+
+
+def test_all_greetings_of_a_day_are_written_once(spark, landed, scratch):
+    staff = spark.read.parquet(f"{landed}/stuff_personal.parquet")
+    sent = [delivery_jobs.run_greetings(spark, landed, scratch, staff, NOW + timedelta(hours=h)).count() for h in (0, 2)]
+    assert sent == [3, 0]
+
+
 def test_greetings_follow_the_local_day(spark, landed, scratch):
     for kind, day in [("birthday", "2025-03-01"), ("new_year", "2024-12-31"), ("womens_day", "2025-03-08")]:
         sent = [

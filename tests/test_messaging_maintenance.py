@@ -61,8 +61,8 @@ def test_outbox_keys_are_stable_and_text_rendered(spark):
     aud = spark.createDataFrame([(1, "7001", "12.50", "3 марта", "https://p")],
                                 "uid bigint, sms_tel string, amount string, date string, url string")
     tpl = messaging.templates_frame(spark)
-    a = messaging.build_outbox(aud, "payment", tpl, F.lit("2025-03-01")).collect()
-    b = messaging.build_outbox(aud, "payment", tpl, F.lit("2025-03-01")).collect()
+    a = messaging.build_outbox(aud, "payment", tpl, F.lit("2025-03-01"), AS_OF).collect()
+    b = messaging.build_outbox(aud, "payment", tpl, F.lit("2025-03-01"), AS_OF).collect()
     assert a[0]["message_key"] == b[0]["message_key"]
     assert "12.50" in a[0]["text"] and "3 марта" in a[0]["text"] and "{" not in a[0]["text"]
 
@@ -159,3 +159,27 @@ def test_snapshots_and_retention(spark, scratch):
     ok_manifest = manifest.filter(F.col("ok"))
     out = maintenance.expired_snapshots(listing, ok_manifest, "billing", AS_OF).collect()
     assert [r["name"] for r in out] == ["billing-main--older"]
+
+
+def test_broken_inventory_replies_are_passed_over(spark):
+    """Text after the object makes a reply invalid; the search goes back until one is valid. Replies are made up."""
+    good = '{"code":0,"result":[["dev1"],["dev1"]]}'
+    bodies = [good, *[f"{good} <html>error"] * 9, '{"code":1,"result":[["x"]]}', '{"code":0,"result":null}', '{"code":"0","result":[]}']
+    replies = frame(spark, "service_replies", [
+        dict(reply_id=i, service="devices", kind="inventory", body=b, ts=AS_OF - timedelta(minutes=20 - i // 2))
+        for i, b in enumerate(bodies)
+    ])
+    current = frame(spark, "radcheck", [dict(username="old", attribute="a", op=":=", value="v")])
+    names = lambda rows: [r["username"] for r in maintenance.refresh_devices(rows, current, AS_OF).collect()]
+    assert names(replies) == ["dev1", "dev1"] and names(replies.filter("reply_id > 0")) == ["old"]
+
+
+def test_greetings_start_with_the_name_and_fill_every_field(spark):
+    users = frame(spark, "users", [user(1, fio="Иванова Анна"), user(2, fio=None, date_birth=date(1990, 3, 1))])
+    staff = frame(spark, "stuff_personal", [dict(stuffid=1, aclid=1, phone_mob="79", date_birth=date(1970, 3, 1))])
+    names = frame(spark, "names", [dict(first_name="Анна", country="RU", gender="female")])
+    rows = messaging.greetings(users, names, staff, AS_OF)
+    sent = messaging.build_outbox(rows, F.col("kind"), messaging.templates_frame(spark), F.lit("day"), AS_OF).collect()
+    texts = {(r["kind"], r["uid"]): r["text"] for r in sent}
+    assert set(texts) == {("birthday", 1), ("birthday", 2), ("staff_birthday", None)}
+    assert texts["birthday", 1].startswith("Анна, ") and texts["birthday", 2].startswith("happy") and "{" not in "".join(texts.values())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from abonent.operators import maintenance, payments
@@ -167,3 +168,17 @@ def test_direct_links_whole_units(spark):
     whole = payments.direct_payment_links(audience, "https://p/", "S1", whole_units=True).collect()[0]
     assert exact["amount_minor"] == 1999 and whole["amount_minor"] == 1900
     assert exact["url"] == "https://p/?lite-version=true&service=S1&%D0%9B_%D0%A1%D0%A7%D0%95%D0%A2=Ab 1&amount=1999"
+
+
+@pytest.mark.parametrize("body, status, reason", [
+    ('{"orderId":"x","formUrl":"u"}', "registered", None), (' {"orderId":"x"} ', "registered", None),
+    ('{"orderId":"x","formUrl":"u"} trailing', "rejected", "no orderId"), ('{"orderId":"x"}{"orderId":"y"}', "rejected", "no orderId"),
+    ('{"orderId":"x"', "rejected", "no orderId"), ('[{"orderId":"x"}]', "rejected", "no orderId"), ("", "rejected", "no orderId"),
+    ('{"orderId":5}', "rejected", "no orderId"), ('{"errorMessage":"busy"}', "rejected", "busy"), (None, "rejected", "no orderId"),
+])
+def test_only_one_whole_json_object_registers_an_order(spark, body, status, reason):
+    """Bank replies made up for the test, broken ones included."""
+    orders = frame(spark, "payment_orders", [dict(provider="bank_a", id=1, user_id=1)])
+    reply = dict(reply_id=1, service="bank_a", kind="register", ref="1", body=body, ts=ts("2025-03-01 00:00:00"))
+    got = payments.order_registration(orders, frame(spark, "service_replies", [reply])).first()
+    assert (got["status"], got["reason"]) == (status, reason)

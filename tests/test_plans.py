@@ -26,6 +26,12 @@ def test_reminder_filters_reach_the_scan(spark, data_dir):
     assert "In(key," in plan
 
 
+def test_audiences_read_subscribers_once(spark, data_dir):
+    sf = f"{data_dir}/sf0.01"
+    for job in (billing_jobs.payment_reminder_audience, billing_jobs.daily_reminder_run):
+        assert _plan(job(spark, sf)).count("/users.parquet") == 1
+
+
 def test_time_bands_reach_the_scan(spark, data_dir):
     plan = _plan(network_jobs.mass_outage_alert(spark, f"{data_dir}/sf0.01"))
     assert "GreaterThan(acctstoptime," in plan

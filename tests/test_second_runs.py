@@ -2,22 +2,36 @@
 
 from __future__ import annotations
 
+import os
 import shutil
+from datetime import timedelta
 
 from pyspark.sql import functions as F
 
 from abonent.functions.text import numeric_prefix
 from abonent.plans import billing_jobs, maintenance_jobs, network_jobs, payment_jobs, ticket_jobs
 from abonent.sources.tables import latest_version
-from abonent.streaming.runner import run_stream, stream_dirs, table_stream
+from abonent.streaming.runner import PeriodStream, table_stream
+
+
+def _copy(source: str, target: str, *without: str) -> str:
+    """Copy a table folder, leaving out some tables, into a folder that can be written to."""
+    os.makedirs(target)
+    for name in os.listdir(source):
+        if name.removesuffix(".parquet") not in without:
+            shutil.copyfile(f"{source}/{name}", f"{target}/{name}")
+    return target
 
 
 def test_stream_reads_a_table_folder(spark, data_dir, scratch):
     source = spark.read.parquet(f"{data_dir}/sf0.001/bugh_uslugi_stat.parquet")
     source.repartition(3).write.parquet(f"{scratch}/bugh_uslugi_stat.parquet")
-    sink, checkpoint = stream_dirs(spark, "folder", scratch + "/state")
-    run_stream(table_stream(spark, scratch, "bugh_uslugi_stat"), sink, checkpoint)
-    assert spark.read.parquet(sink).count() == source.count() > 0
+    stream = PeriodStream(
+        spark, f"{scratch}/state", "uid bigint, date_start timestamp", "date_start", "date_start timestamp", "date_start",
+        timedelta(0),
+    )
+    stream.take(table_stream(spark, scratch, "bugh_uslugi_stat").select("uid", "date_start"))
+    assert stream.history.read().count() == source.count() > 0
 
 
 def test_numbers_in_text_stay_exact(spark):
@@ -27,16 +41,14 @@ def test_numbers_in_text_stay_exact(spark):
 
 
 def test_payment_landed_between_runs_is_not_posted_again(spark, data_dir, scratch):
-    tables = f"{scratch}/tables"
-    shutil.copytree(f"{data_dir}/sf0.01", tables)
+    tables = f"{data_dir}/sf0.01"
     expected, _ = payment_jobs.run_order_settlement(spark, tables, f"{scratch}/all")
     keys = [tuple(r) for r in expected.select("category", "misc_id").collect()]
     landed = spark.read.parquet(f"{data_dir}/sf0.01/addons_pay_api.parquet")
     category, misc_id = keys[0]
     paid = landed.limit(1).withColumn("category", F.lit(category)).withColumn("misc_id", F.lit(misc_id))
     paid = paid.withColumn("record_id", F.lit(10**9).cast("long")).select([F.col(c).cast(t) for c, t in landed.dtypes])
-    more = f"{scratch}/more"
-    shutil.copytree(tables, more, ignore=lambda _, names: [n for n in names if n == "addons_pay_api.parquet"])
+    more = _copy(tables, f"{scratch}/more", "addons_pay_api")
     landed.unionByName(paid).write.parquet(f"{more}/addons_pay_api.parquet")
     payment_jobs.run_order_settlement(spark, more, f"{scratch}/rest")
     posted = spark.read.parquet(f"{scratch}/rest/addons_pay_api")
@@ -55,7 +67,7 @@ def test_bad_inventory_reply_keeps_the_last_list(spark, data_dir, scratch):
 
 def _with_table(spark, source: str, target: str, name: str, rows) -> str:
     """A copy of a table folder in which one table is replaced."""
-    shutil.copytree(source, target, ignore=lambda _, files: [f for f in files if f == f"{name}.parquet"])
+    _copy(source, target, name)
     rows.write.parquet(f"{target}/{name}.parquet")
     return target
 

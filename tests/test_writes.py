@@ -123,3 +123,10 @@ def test_snapshot_alert_when_every_destination_fails(spark, data_dir, scratch):
         spark, f"{data_dir}/sf0.001", [f"{scratch}/copies"], scratch, staff,
     )
     assert manifest.filter("NOT ok").count() == 0 and alerts.count() == 0
+    # The same run again adds neither manifest rows nor messages.
+    for _ in range(2):
+        _, alerts = maintenance_jobs.run_database_snapshot(
+            spark, f"{data_dir}/sf0.001", ["/proc/nowhere"], f"{scratch}/again", staff,
+        )
+    assert alerts.count() == 0 and spark.read.parquet(f"{scratch}/again/outbox").count() == 1
+    assert spark.read.parquet(f"{scratch}/again/snapshot_manifest").count() == manifest.count()
