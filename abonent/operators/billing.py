@@ -186,12 +186,16 @@ def with_profile(cand: DataFrame, fields: DataFrame) -> DataFrame:
     return cand.join(attrs, "uid", "left").groupBy(*cand.columns).agg(*_pivot())
 
 
-def _due_for(cand: DataFrame, fields: DataFrame, personal_ip_price: bool = False) -> DataFrame:
+def _judged(cand: DataFrame, fields: DataFrame, personal_ip_price: bool = False) -> DataFrame:
+    """Candidates (with their tariff) with the next charge and the amount due."""
     rated = with_profile(cand, fields).withColumn("ip_fee", _ip_fee(personal_ip_price))
-    rated = rated.withColumn("discount", _discount()).withColumn(
+    return with_amount(rated.withColumn("discount", _discount()).withColumn(
         "charge", (F.col("fixed_cost") + F.col("ip_fee") - F.col("discount")).cast(CHARGE_TYPE)
-    )
-    return with_amount(rated).filter(F.col("amount") != 0)
+    ))
+
+
+def _due_for(cand: DataFrame, fields: DataFrame) -> DataFrame:
+    return _judged(cand, fields).filter(F.col("amount") != 0)
 
 
 def payment_reminder_audience(
@@ -305,6 +309,30 @@ def daily_reminder_run(
     ).select("kind", "uid", "user", "sms_tel", "amount", "date")
 
 
+def income_forecast(
+    users: DataFrame, packets: DataFrame, fields: DataFrame, as_of, days: int = 30, zone: str = DEFAULT_ZONE
+) -> DataFrame:
+    """What each of the coming dates brings in, and what the subscribers' funds don't cover.
+
+    Subscribers are summed by billing day first, so each is rated once however
+    many dates fall on that day. All dates are judged by the present balances.
+    """
+    charged = users.filter((F.col("state") == 1) & (F.col("blocked") == 0)).join(
+        packets.select(*tariff_columns()).filter(F.col("fixed") == 11), "gid"
+    )
+    by_day = _judged(charged, fields).groupBy("date_abonka").agg(
+        F.count(F.lit(1)).alias("subscribers"), F.count_if(F.col("charge").isNull()).alias("unrated"),
+        F.sum("charge").alias("charge"), F.count_if(F.col("amount") > 0).alias("uncovered"), F.sum("amount").alias("shortfall"),
+    )
+    first, last = (F.lit(local_date(as_of, zone).isoformat()).cast("date") + n for n in (1, days))
+    dates = users.sparkSession.range(1).select(F.explode(F.sequence(first, last)).alias("day"))
+    filled = lambda name, kind: F.coalesce(F.col(name), F.lit(0)).cast(kind).alias(name)
+    return dates.join(by_day, F.dayofmonth("day") == F.col("date_abonka"), "left").select(
+        "day", filled("subscribers", "long"), filled("unrated", "long"), filled("charge", CHARGE_TYPE),
+        filled("uncovered", "long"), filled("shortfall", "decimal(38,2)"),
+    )
+
+
 # --- billing-day shift, bonus, discount removals --------------------------
 
 def billing_day_shift(

@@ -281,6 +281,51 @@ def settle_orders(pending: DataFrame, replies: DataFrame, as_of) -> tuple[DataFr
     return ledger_rows, rejected
 
 
+def payment_audit(orders: DataFrame, ledger: DataFrame, replies: DataFrame) -> DataFrame:
+    """Money the banks report paid that was not credited, went to the wrong subscriber or amount, or has no order.
+
+    Orders that share a bank id are one, described by the lowest. ``gap`` is
+    what the ledger lacks; it is negative for credits without an order.
+    """
+    key = ["provider", "ext_id"]
+    ordered = orders.filter(F.col("ext_id").isNotNull()).groupBy(*key).agg(
+        F.min(F.struct("id", "user_id", "order_price")).alias("_o")
+    ).select(*key, "_o.*")
+    status = replies.filter((F.col("kind") == "status") & F.col("transport_error").isNull())
+    paid = status.filter(_paid_code(F.col("service"), F.col("body")) == _paid_status(F.col("service"))).select(
+        F.col("service").alias("provider"), F.col("ref").alias("ext_id")
+    ).distinct().withColumn("_paid", F.lit(True))
+    bank = None
+    for name, spec in PROVIDERS.items():
+        is_it = F.col("category") == spec["category"]
+        bank = F.when(is_it, F.lit(name)) if bank is None else bank.when(is_it, F.lit(name))
+    credits = ledger.withColumn("provider", bank).filter(F.col("provider").isNotNull()).select(
+        "provider", F.col("misc_id").alias("ext_id"), "record_id", "user_ref", F.coalesce("amount", F.lit(0)).alias("_amount")
+    )
+    # Credits collapse per bank id; their lowest and highest subscriber tell whether another one got any.
+    credited = credits.filter(F.col("ext_id").isNotNull()).groupBy(*key).agg(
+        F.sum("_amount").alias("_sum"), F.min("user_ref").alias("_least"), F.max("user_ref").alias("_most"),
+        F.bool_or(F.col("user_ref").isNull()).alias("_nobody"),
+    )
+    gap = F.col("order_price") - F.coalesce(F.col("_sum"), F.lit(0))
+    other = F.col("_nobody") | (F.col("_least") != F.col("user_id")) | (F.col("_most") != F.col("user_id"))
+    problem = F.when(F.col("_sum").isNull(), F.when(F.col("_paid"), F.lit("not_credited"))).when(
+        other, F.lit("other_subscriber")
+    ).when(gap != 0, F.lit("amount"))
+    columns = ["source", "provider", "id", "user_id", "ext_id", "problem", "gap"]
+    found = ordered.join(credited, key, "left").join(paid, key, "left").select(
+        F.lit("order").alias("source"), *key, "id", "user_id", problem.alias("problem"), gap.cast("decimal(38,2)").alias("gap")
+    ).filter(F.col("problem").isNotNull())
+    # Credits without a bank id match no order and skip the join.
+    strays = credits.filter(F.col("ext_id").isNotNull()).join(ordered, key, "left_anti").unionByName(
+        credits.filter(F.col("ext_id").isNull())
+    ).select(
+        F.lit("ledger").alias("source"), *key, F.col("record_id").alias("id"), F.col("user_ref").alias("user_id"),
+        F.lit("no_order").alias("problem"), (-F.col("_amount")).cast("decimal(38,2)").alias("gap"),
+    )
+    return found.unionByName(strays).select(*columns)
+
+
 def stale_orders(
     orders: DataFrame, ledger: DataFrame, as_of, days: int = 3, any_payment: bool = False,
     page_base: dict[str, str] | None = None,

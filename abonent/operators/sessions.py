@@ -6,6 +6,8 @@ row with the highest ``radacctid``.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,48 @@ def sessions_once(radacct: DataFrame, *columns: str) -> DataFrame:
     return radacct.groupBy("acctuniqueid").agg(last).select("acctuniqueid", "_s.*")
 
 
+def router_outages(
+    radacct: DataFrame, as_of, window: timedelta = timedelta(minutes=10), threshold: int = 10, share: float = 0.2
+) -> DataFrame:
+    """Windows in which an access router cut off many of its subscribers, and what became of them.
+
+    Only a session that ends in a window can have been cut off in it, so each
+    session belongs to one window. Windows with too few such sessions go before
+    anybody's other sessions are looked at.
+    """
+    w, now = int(window.total_seconds()) * 1_000_000, ts_lit(as_of)
+    micros = F.unix_micros
+    sessions = sessions_once(radacct, "uid", "nasipaddress", "acctstarttime", "acctstoptime").filter(
+        F.col("uid").isNotNull() & (F.col("acctstarttime") <= now)
+        & (F.col("acctstoptime").isNull() | (F.col("acctstoptime") >= F.col("acctstarttime")))
+    ).select("uid", "nasipaddress", micros("acctstarttime").alias("start"), micros("acctstoptime").alias("stop"))
+    begin = (F.ceil(F.col("stop") / w) - 1).cast("long") * w
+    place = ["nasipaddress", "s"]
+    ended = sessions.withColumn("s", begin).filter(
+        (F.col("start") <= F.col("s")) & (F.col("s") + w <= micros(now))
+    ).select("uid", *place).distinct()
+    many = ended.groupBy(*place).count().filter(F.col("count") >= threshold).drop("count")
+    suspects = ended.join(many, place)
+
+    moment = F.col("s") + w
+    after = suspects.select("uid", "s").distinct().join(sessions.drop("nasipaddress"), "uid").groupBy("uid", "s").agg(
+        F.bool_or((F.col("start") <= moment) & (F.col("stop").isNull() | (F.col("stop") > moment))).alias("_open"),
+        F.max(F.when(F.col("stop") <= moment, F.col("stop"))).alias("_left"),
+        F.min(F.when(F.col("start") > moment, F.col("start"))).alias("_back"),
+    ).filter(~F.col("_open"))
+    lost = (F.coalesce("_back", micros(now)) - F.col("_left")).cast("decimal(38,0)")
+    cut = suspects.join(after, ["uid", "s"]).groupBy(*place).agg(
+        F.count(F.lit(1)).alias("dropped"), F.count("_back").alias("returned"), F.sum(lost).alias("_lost")
+    ).filter(F.col("dropped") >= threshold)
+    online = cut.select(*place).join(sessions, "nasipaddress").filter(
+        (F.col("start") <= F.col("s")) & (F.col("stop").isNull() | (F.col("stop") > F.col("s")))
+    ).groupBy(*place).agg(F.count_distinct("uid").alias("online"))
+    return cut.join(online, place).filter(F.col("dropped") >= share * F.col("online")).select(
+        "nasipaddress", F.timestamp_micros("s").alias("window_start"), "online", "dropped", "returned",
+        (F.col("_lost") * F.lit("0.000001").cast("decimal(7,6)")).cast("decimal(38,6)").alias("lost_seconds"),
+    )
+
+
 def stale_sessions(radacct: DataFrame, as_of) -> DataFrame:
     """Open sessions whose login has since reconnected to the same router, with that later start as stop time."""
     fields = ("uid", "username", "nasipaddress", "acctstarttime", "acctstoptime")

@@ -96,6 +96,12 @@ def discount_removal_notices(
     return billing.discount_removals(t.users, t.logs, as_of, window, zone)
 
 
+def income_forecast(spark: SparkSession, tables_dir: str, as_of=AS_OF, days: int = 30, zone: str = ZONE) -> DataFrame:
+    """Charges due on each of the coming dates, and the part that funds don't cover."""
+    t = Tables(prepare(spark), tables_dir)
+    return billing.income_forecast(t.users, t.packets, t.users_custom_fields, as_of, days, zone)
+
+
 def subscribers_as_of(spark: SparkSession, tables_dir: str, as_of=MID_FEBRUARY) -> DataFrame:
     """The subscriber table as it stood at ``as_of``, rebuilt from the change log."""
     t = Tables(prepare(spark), tables_dir)

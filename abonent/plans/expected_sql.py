@@ -582,7 +582,103 @@ WOMENS_DAY = """WITH one AS (
 SELECT sms_tel, uid, name FROM one
 WHERE split_part(name, ' ', 1) IN (SELECT first_name FROM names WHERE country = 'RU' AND gender = 'female')"""
 
+INCOME_FORECAST = f"""{RATED_CTES}
+SELECT d::DATE AS day, count(a.uid), count(*) FILTER (a.uid IS NOT NULL AND a.charge IS NULL),
+       CAST(coalesce(sum(a.charge), 0) AS DECIMAL(38,12)), count(*) FILTER (a.amount > 0),
+       CAST(coalesce(sum(a.amount), 0) AS DECIMAL(38,2))
+FROM generate_series(DATE '2025-03-02', DATE '2025-03-31', INTERVAL 1 DAY) g(d)
+LEFT JOIN amt a ON a.state = 1 AND a.blocked = 0 AND a.fixed = 11 AND a.date_abonka = day(d)
+GROUP BY d"""
+
+PAYMENT_AUDIT = """WITH o AS (
+    SELECT provider, ext_id, CASE provider WHEN 'bank_a' THEN 1 WHEN 'bank_b' THEN 2 END AS category,
+           min(id) AS id, arg_min(user_id, id) AS user_id, arg_min(order_price, id) AS order_price
+    FROM payment_orders WHERE ext_id IS NOT NULL GROUP BY provider, ext_id
+),
+judged AS (
+    SELECT o.*,
+           (SELECT count(*) FROM addons_pay_api a WHERE a.category = o.category AND a.misc_id = o.ext_id) AS credits,
+           (SELECT count(*) FROM addons_pay_api a WHERE a.category = o.category AND a.misc_id = o.ext_id
+                   AND a.user_ref IS DISTINCT FROM o.user_id) AS others,
+           order_price - coalesce((SELECT sum(amount) FROM addons_pay_api a
+                                   WHERE a.category = o.category AND a.misc_id = o.ext_id), 0) AS gap,
+           EXISTS (SELECT 1 FROM service_replies r WHERE r.kind = 'status' AND r.service = o.provider AND r.ref = o.ext_id
+                   AND r.transport_error IS NULL AND json_valid(r.body)
+                   AND CASE o.provider WHEN 'bank_a' THEN json_type(r.body, '$.orderStatus') IN ('UBIGINT', 'BIGINT')
+                                            AND CAST(json_extract(r.body, '$.orderStatus') AS VARCHAR) = '2'
+                                       ELSE json_type(r.body, '$.status') IN ('UBIGINT', 'BIGINT')
+                                            AND CAST(json_extract(r.body, '$.status') AS VARCHAR) = '0' END) AS paid
+    FROM o
+)
+SELECT 'order', provider, id, user_id, ext_id,
+       CASE WHEN credits = 0 THEN 'not_credited' WHEN others > 0 THEN 'other_subscriber' ELSE 'amount' END, CAST(gap AS DECIMAL(38,2))
+FROM judged WHERE (credits = 0 AND paid) OR (credits > 0 AND (others > 0 OR gap <> 0))
+UNION ALL
+SELECT 'ledger', CASE category WHEN 1 THEN 'bank_a' ELSE 'bank_b' END, record_id, user_ref, misc_id, 'no_order',
+       CAST(-coalesce(amount, 0) AS DECIMAL(38,2))
+FROM addons_pay_api a WHERE category IN (1, 2)
+  AND NOT EXISTS (SELECT 1 FROM o WHERE o.category = a.category AND o.ext_id = a.misc_id)"""
+
+ROUTER_OUTAGES = f"""WITH s AS (
+    SELECT uid, nasipaddress AS nas, acctstarttime AS a, acctstoptime AS b FROM radacct
+    QUALIFY row_number() OVER (PARTITION BY acctuniqueid ORDER BY radacctid DESC) = 1
+),
+ok AS (SELECT * FROM s WHERE uid IS NOT NULL AND a <= {AS_OF} AND (b IS NULL OR b >= a)),
+hit AS (
+    SELECT DISTINCT nas, uid, w, w + INTERVAL 10 MINUTE AS e
+    FROM (SELECT *, time_bucket(INTERVAL 10 MINUTE, b - INTERVAL 1 MICROSECOND) AS w FROM ok WHERE b IS NOT NULL)
+    WHERE a <= w AND w + INTERVAL 10 MINUTE <= {AS_OF}
+),
+big AS (SELECT nas, w FROM hit GROUP BY nas, w HAVING count(*) >= 10),
+gone AS (
+    SELECT h.*, (SELECT max(b) FROM ok WHERE ok.uid = h.uid AND b <= h.e) AS gone_at,
+           (SELECT min(a) FROM ok WHERE ok.uid = h.uid AND a > h.e) AS back_at
+    FROM hit h JOIN big USING (nas, w)
+    WHERE NOT EXISTS (SELECT 1 FROM ok WHERE ok.uid = h.uid AND a <= h.e AND (b IS NULL OR b > h.e))
+),
+cut AS (
+    SELECT nas, w, count(*) AS dropped, count(back_at) AS returned,
+           sum(epoch_us(coalesce(back_at, {AS_OF})) - epoch_us(gone_at)) AS lost
+    FROM gone GROUP BY nas, w HAVING count(*) >= 10
+),
+seen AS (
+    SELECT c.nas, c.w, count(DISTINCT ok.uid) AS online FROM cut c JOIN ok ON ok.nas = c.nas AND a <= c.w AND (b IS NULL OR b > c.w)
+    GROUP BY c.nas, c.w
+)
+SELECT nas, w AT TIME ZONE 'UTC', online, dropped, returned, CAST(CAST(lost AS DECIMAL(32,0)) * 0.000001 AS DECIMAL(38,6))
+FROM cut JOIN seen USING (nas, w) WHERE dropped >= 0.2 * online"""
+
+TICKET_RESPONSES = f"""WITH t AS (
+    SELECT CAST(date_trunc('week', timezone({ZONE}, creationdate)) AS DATE) AS week,
+           (SELECT min(epoch_us(m.date)) FROM tickets_messages m WHERE m.ticketid = t.ticketid AND m.stuffid <> 0
+            AND m.date >= t.creationdate AND m.date <= {AS_OF}) - epoch_us(creationdate) AS wait
+    FROM tickets_tickets t WHERE creationdate <= {AS_OF}
+)
+SELECT week, count(*), count(wait), CAST(quantile_disc(wait, 0.5) * 0.000001 AS DECIMAL(18,6)),
+       CAST(quantile_disc(wait, 0.9) * 0.000001 AS DECIMAL(18,6))
+FROM t GROUP BY week"""
+
+UNWARNED_BLOCKS = f"""WITH b AS (
+    SELECT DISTINCT uid, date, u.sms_tel FROM logs JOIN users u USING (uid)
+    WHERE valuename = 'blocked' AND date <= {AS_OF} AND {_num('oldvalue')} = 0 AND {_num('newvalue')} = 1
+),
+r AS (
+    SELECT b.uid, b.date, bool_or(coalesce(sms_error_text, '') = '') AS delivered,
+           last(sms_error_text ORDER BY sms_send_datetime, sms_id) AS last_error
+    FROM b JOIN sms_logs s ON s.uid = b.uid AND contains(sms_text, 'https://pay.')
+     AND sms_send_datetime >= b.date - INTERVAL 5 DAY AND sms_send_datetime < b.date
+    GROUP BY b.uid, b.date
+)
+SELECT b.uid, b.date AT TIME ZONE 'UTC',
+       CASE WHEN r.uid IS NOT NULL THEN 'failed' WHEN coalesce(sms_tel, '') = '' THEN 'no_phone' ELSE 'not_sent' END, last_error
+FROM b LEFT JOIN r ON r.uid = b.uid AND r.date = b.date WHERE NOT coalesce(delivered, false)"""
+
 EXPECTED = {
+    "income_forecast_job": INCOME_FORECAST,
+    "payment_audit_job": PAYMENT_AUDIT,
+    "router_outage_job": ROUTER_OUTAGES,
+    "ticket_response_report": TICKET_RESPONSES,
+    "unwarned_block_job": UNWARNED_BLOCKS,
     "discount_profile": DISCOUNT_PROFILE,
     "monthly_charge": MONTHLY_CHARGE,
     "amount_due": AMOUNT_DUE,

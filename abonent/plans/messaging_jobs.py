@@ -41,6 +41,12 @@ def womens_day_greetings(
     return messaging.womens_day_audience(t.users, t.names, as_of, zone, country)
 
 
+def unwarned_blocks(spark: SparkSession, tables_dir: str, as_of=AS_OF, days: int = 5) -> DataFrame:
+    """Subscribers who were blocked although no payment reminder had reached them."""
+    t = Tables(prepare(spark), tables_dir)
+    return messaging.unwarned_blocks(t.users, t.logs, t.sms_logs, as_of, days)
+
+
 def outbox(
     spark: SparkSession, tables_dir: str, as_of=AS_OF, zone: str = ZONE,
     receipt_base: str = "https://receipts.example/",

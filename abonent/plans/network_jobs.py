@@ -98,6 +98,15 @@ def run_stale_sessions(spark: SparkSession, tables_dir: str, out_dir: str, as_of
     return target
 
 
+def router_outages(
+    spark: SparkSession, tables_dir: str, as_of=AS_OF, window: timedelta = timedelta(minutes=10), threshold: int = 10,
+    share: float = 0.2,
+) -> DataFrame:
+    """Which router failed when, how many subscribers it cut off, and the online time they lost."""
+    t = Tables(prepare(spark), tables_dir)
+    return sessions.router_outages(t.radacct, as_of, window, threshold, share)
+
+
 def traffic_usage(spark: SparkSession, tables_dir: str, as_of=AS_OF, zone: str = ZONE) -> DataFrame:
     """Online time, sessions and traffic per subscriber and local day."""
     t = Tables(prepare(spark), tables_dir)

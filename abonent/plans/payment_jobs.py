@@ -177,6 +177,12 @@ def run_order_table_update(
     return target
 
 
+def payment_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paid orders without their money in the ledger, wrong credits, and credits without an order."""
+    t = Tables(prepare(spark), tables_dir)
+    return payments.payment_audit(t.payment_orders, t.addons_pay_api, t.service_replies)
+
+
 def missing_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payments whose fiscal receipt is missing, failed, unfinished or issued twice."""
     t = Tables(prepare(spark), tables_dir)

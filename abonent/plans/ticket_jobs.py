@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from abonent.functions.timebands import ts_lit
 from abonent.operators import maintenance, tickets
-from abonent.plans.defaults import AS_OF
+from abonent.plans.defaults import AS_OF, ZONE
 from abonent.session import ensure_checkpoint_dir, prepare
 from abonent.sources.schemas import SCHEMAS
 from abonent.sources.tables import Tables, next_version, path_exists
@@ -50,6 +50,12 @@ def ticket_close(spark: SparkSession, tables_dir: str, as_of=AS_OF, days: int =
     return tickets.close_performed_tickets(t.tickets_tickets, as_of, days, staff)
 
 
+def ticket_responses(spark: SparkSession, tables_dir: str, as_of=AS_OF, zone: str = ZONE) -> DataFrame:
+    """Per local week, how many tickets staff answered and how long subscribers waited."""
+    t = Tables(prepare(spark), tables_dir)
+    return tickets.response_times(t.tickets_tickets, t.tickets_messages, as_of, zone)
+
+
 def unanswered_tickets(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
     """Unfinished tickets where the subscriber wrote last, and since when they wait."""
     t = Tables(prepare(spark), tables_dir)

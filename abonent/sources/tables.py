@@ -139,22 +139,25 @@ def load_subscribers(
     return rows, quarantine
 
 
+def id_ranges(known: DataFrame, column: str = "uid", partitions: int = 64) -> list[str]:
+    """SQL conditions that split a table into parts of about equal size by an id column.
+
+    ``known`` is an earlier copy of the table, or any table with its ids. The
+    parts cover every id, also new ones and NULL, and none twice.
+    """
+    cuts = known.select(F.col(column).cast("double").alias("id")).approxQuantile(
+        "id", [n / partitions for n in range(1, partitions)], 0.1 / partitions
+    )
+    cuts = sorted({int(c) for c in cuts})
+    if not cuts:
+        return ["1 = 1"]
+    between_ = [f"{column} >= {low} AND {column} < {high}" for low, high in zip(cuts, cuts[1:])]
+    return [f"{column} < {cuts[0]} OR {column} IS NULL", *between_, f"{column} >= {cuts[-1]}"]
+
+
 def read_users_jdbc(
-    spark: SparkSession,
-    url: str,
-    table: str = "users",
-    lower_bound: int = 0,
-    upper_bound: int = 10_000_000,
-    partitions: int = 64,
+    spark: SparkSession, url: str, known: DataFrame, table: str = "users", partitions: int = 64,
     properties: dict | None = None,
 ) -> DataFrame:
-    """Partitioned database read of the subscriber table, split on ``uid`` ranges."""
-    return spark.read.jdbc(
-        url,
-        table,
-        column="uid",
-        lowerBound=lower_bound,
-        upperBound=upper_bound,
-        numPartitions=partitions,
-        properties=properties or {},
-    )
+    """Read the subscriber table from a database, in parts of about equal size by the ids of an earlier copy."""
+    return spark.read.jdbc(url, table, predicates=id_ranges(known, "uid", partitions), properties=properties or {})

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from abonent.functions.text import numeric_prefix
 from abonent.plans import billing_jobs, maintenance_jobs, network_jobs, payment_jobs, ticket_jobs
-from abonent.sources.tables import latest_version
+from abonent.sources.tables import id_ranges, latest_version
 from abonent.streaming.runner import PeriodStream, table_stream
 
 
@@ -142,3 +142,13 @@ def test_stale_sessions_take_a_stop_time(spark, data_dir, scratch):
     before = spark.read.parquet(f"{sf}/radacct.parquet")
     open_before, open_after = (d.filter("acctstoptime IS NULL").count() for d in (before, closed))
     assert closed.count() == before.count() and open_after < open_before
+
+
+def test_id_ranges_split_a_skewed_table_evenly(spark):
+    """Nine tenths of the ids lie in a narrow band far from the others."""
+    known = spark.range(900).selectExpr("5000000 + id AS uid").unionByName(spark.range(100).selectExpr("id * 1000 AS uid"))
+    ranges = id_ranges(known, "uid", 10)
+    rows = known.unionByName(spark.createDataFrame([(None,), (-5,), (10**12,)], "uid long"))
+    counts = [rows.filter(r).count() for r in ranges]
+    assert len(ranges) == 10 and sum(counts) == 1003 and max(counts) < 150
+    assert id_ranges(known.limit(0)) == ["1 = 1"]
