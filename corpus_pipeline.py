@@ -22,15 +22,16 @@ SEQUENCE_TOKENS = 2048
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in no language: null or empty texts and texts without a letter.
+    """Name the language of documents that have none, and drop those in no language.
 
-    Where no document is labelled with a language, all texts with a letter stay.
+    Null and empty texts and texts without a letter are in no language. Where no
+    document is labelled with a language, all texts with a letter stay as they are.
     """
     model = fit(docs)
     if not model.languages:
         return docs.filter(has_letter("text"))
     found = identify(docs, model)
-    return found.filter(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    return found.filter(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
