@@ -8,6 +8,8 @@ record holding the response.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,14 +21,15 @@ def _line(name: str, value: Column) -> Column:
     return F.when(value.isNotNull(), F.concat(F.lit(f"{name}: "), value.cast("string"), F.lit("\r\n"))).otherwise("")
 
 
-def write_archive(pages: DataFrame, folder: str) -> None:
-    """Write one record per page (page_id, url, html) under ``folder``.
+def write_archive(pages: DataFrame, folder: str, fetched: datetime | None = None) -> None:
+    """Write one record per page (page_id, url, html), fetched at one time (default: now), under ``folder``.
 
     Of equal payloads of at least ``REVISIT_FROM`` bytes the largest page_id is
     the response and the others revisit it; smaller payloads are all responses,
     though their bytes are stored once too. A null html is an empty payload, a
     null url has no target line; line breaks in a url are percent-encoded.
     """
+    date = (fetched or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.encode(F.coalesce(F.col("html"), F.lit("")), "UTF-8")
     rows = pages.select("page_id", "url", payload.alias("payload"))
     heads = rows.select(
@@ -40,6 +43,7 @@ def write_archive(pages: DataFrame, folder: str) -> None:
         F.lit("WARC/1.1\r\n"),
         _line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         _line("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.col("page_id").cast("string"), F.lit(">"))),
+        _line("WARC-Date", F.lit(date)),
         _line("WARC-Target-URI", url),
         _line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("sha1"))),
         _line("WARC-Refers-To", F.when(revisit, F.concat(F.lit("<urn:page:"), F.col("holder").cast("string"), F.lit(">")))),

@@ -1,9 +1,11 @@
 """License scan by conditional compression.
 
 A block of text that quotes a license shrinks when it is compressed with that
-license's wording as a dictionary. Blocks around license vocabulary are compared
-with the wording of every template, whatever the line breaks and comment marks;
-those confirmed are ranked by the bytes they save.
+license's wording as a dictionary. Each block around license vocabulary is
+compressed with every template, and the templates are ranked by the bytes they
+save. From the best on, the exact differences in wording decide: the first
+template that the block repeats, whatever its line breaks and comment marks, is
+the notice. What stands before and behind it is searched again.
 """
 
 from __future__ import annotations
@@ -55,10 +57,18 @@ for _id, _name in [
     for _version, _scope in [("4.0", "International"), ("3.0", "Unported"), ("2.0", "Generic")]:
         TEMPLATES.append((f"CC-{_id}-{_version}", f"licensed under a Creative Commons {_name} {_version} {_scope} License."))
         TEMPLATES.append((f"CC-{_id}-{_version}", f"Licensed under CC {_id} {_version}."))
+for _id, _name in [("MIT", "MIT License"), ("Apache-2.0", "Apache License, Version 2.0"), ("ISC", "ISC License"), ("BSD-2-Clause", "BSD 2-Clause License"),
+                   ("BSD-3-Clause", "BSD 3-Clause License"), ("MPL-2.0", "Mozilla Public License, version 2.0")]:
+    TEMPLATES.append((_id, f"Distributed under the {_name}."))
+for _id, _name, _version in [("GPL-2.0", "GPL", "2"), ("GPL-3.0", "GPL", "3"), ("AGPL-3.0", "AGPL", "3"), ("LGPL-2.1", "LGPL", "2.1"), ("LGPL-3.0", "LGPL", "3")]:
+    TEMPLATES += [(_id, f"under the {_name}{_form}{_version}") for _form in ("v", " v", "-", " version ")]
+for _id in sorted({i for i, _ in TEMPLATES}):
+    TEMPLATES += [(_id, f"SPDX-License-Identifier: {_id}{_form}") for _form in (("", "-only", "-or-later") if "GPL" in _id else ("",))]
 TEMPLATES = list(dict.fromkeys(TEMPLATES))
 # Words that tell licenses apart: a notice that departs from a template in one of them is another license.
-_TELLING = re.compile(r"mit|apache|gnu|general|affero|lesser|library|mozilla|isc|bsd|cc0?|by(-\w+)*|attribution.*|commons|international|unported|generic")
-VOCABULARY = ("licen", "copyright", "permission is hereby", "redistribut")
+_TELLING = re.compile(r"mit|apache|gnu|general|affero|lesser|library|mozilla|isc|bsd|[al]?gplv?|cc0?|by(-\w+)*|attribution.*|commons|international|unported|generic")
+_DENIAL = re.compile(r"\b(not|never|neither|no longer|isn't|aren't)(\s+\w+){0,3}\s*$", re.I)
+VOCABULARY = ("licen", "copyright", "permission is hereby", "redistribut", "gpl")
 BEFORE, AFTER = 300, 400  # characters of a block before and after a word of the vocabulary
 LONGEST = 1500  # characters a notice may take up, comment marks and indents included
 ALIKE = 0.9  # share of a template's words that a confirmed block repeats in order
@@ -112,7 +122,7 @@ def wording(have: list[tuple[str, int, int]], want: list[str]) -> tuple[int, int
         ]
         alike = sum(m.size for m in runs) / len(want)
         other = any(_TELLING.fullmatch(w) or w[0].isdigit() for gone, _ in changes for w in gone)
-        other |= any(_TELLING.fullmatch(w) for _, new in changes for w in new)
+        other |= any(_TELLING.fullmatch(w) or w in ("not", "never") for _, new in changes for w in new)
         if alike >= ALIKE and not other:
             listed = [" ".join([*(f"-{w}" for w in gone), *(f"+{w}" for w in new)]) for gone, new in changes if gone or new]
             return have[first + begin][1], have[first + end - 1][2], alike, listed
@@ -127,19 +137,26 @@ def _notices(text: str, begin: int, end: int) -> list[dict]:
     while parts:
         at, stop = parts.pop()
         block = text[at:stop]
-        have = [(m[0].lower(), m.start(), m.end()) for m in _WORDS.finditer(block)]
-        places = [(k, place) for k, want in enumerate(_WANTED) if (place := wording(have, want))]
-        if not places:
+        if not _HIT.search(block):
             continue
         data = _BREAK.sub(" ", block).encode("utf-8", "surrogatepass")
         size = len(plain.compress(data))
-        gain, k, (a, b, alike, changes) = max(
-            ((size - len(primed[k].compress(data)), k, place) for k, place in places), key=lambda x: (x[0], -x[1])
-        )
-        if gain <= 0:
-            continue
-        found.append({"license": TEMPLATES[k][0], "begin": at + a, "end": at + b, "saved_bytes": gain, "alike": alike, "changes": changes})
-        parts += [(at, at + a), (at + b, stop)]
+        gains = [size - len(with_template.compress(data)) for with_template in primed]
+        have = [(m[0].lower(), m.start(), m.end()) for m in _WORDS.finditer(block)]
+        for k in sorted(range(len(gains)), key=lambda k: -gains[k]):
+            if gains[k] <= 0:
+                break
+            place = wording(have, _WANTED[k])
+            if place:
+                a, b, alike, changes = place
+                # "not licensed under ..." names a license but grants none.
+                if not _DENIAL.search(re.split(r"[.!?;]\s", block[max(0, a - 60) : a])[-1]):
+                    found.append({
+                        "license": TEMPLATES[k][0], "begin": at + a, "end": at + b, "saved_bytes": gains[k], "alike": alike,
+                        "changes": changes,
+                    })
+                parts += [(at, at + a), (at + b, stop)]
+                break
     return found
 
 

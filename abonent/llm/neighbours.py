@@ -3,8 +3,10 @@
 Vectors are dealt to the posting lists of their nearest centroids; one near a
 border goes to several lists. A query searches the centroids through a small
 in-memory graph and reads only the lists whose centroid is not much farther
-than the nearest. Lists are read in blocks of bounded size, so a vector that
-occurs millions of times is spread over many tasks.
+than the nearest. How many that may be is measured on a sample: few where vectors
+form groups, many where they point anywhere, for then neighbours lie in all lists.
+Lists are read in blocks of bounded size, so a vector that occurs millions of
+times is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ SAMPLE = 20_000  # vectors that the centroids are fitted on, at most
 LIST_SIZE = 500  # vectors a list is meant to hold
 BLOCK = 4_000  # vectors of a list that one task compares at a time
 COPIES = 4  # lists a border vector joins, at most
+SPREAD = 1.1  # how much farther than the nearest their centroids may be
 
 
 def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -100,6 +103,21 @@ def _directions(rows: np.ndarray, longest: float | None) -> np.ndarray:
     return np.hstack([rows / longest, np.sqrt(np.maximum(1 - (norms / longest) ** 2, 0))]).astype(np.float32)
 
 
+def lists_needed(centroids: Centroids, sample: np.ndarray, longest: float, k: int, found: float = 0.97) -> int:
+    """How many of the nearest lists hold the share ``found`` of the ``k`` nearest vectors, measured within a sample."""
+    asked = np.arange(0, len(sample), max(1, len(sample) // 256))
+    scores = sample[asked] @ sample.T
+    scores[np.arange(len(asked)), asked] = -np.inf
+    near = np.argpartition(-scores, min(k, len(sample) - 1), axis=1)[:, :k]
+    held, far = centroids.near(_directions(sample, longest), COPIES)
+    held = np.where(far <= np.maximum(far[:, :1], 0.05) * SPREAD, held, held[:, :1])
+    order = np.argsort(-(_directions(sample[asked], None) @ centroids.points.T), axis=1, kind="stable")
+    place = np.empty_like(order)
+    np.put_along_axis(place, order, np.arange(order.shape[1])[None], 1)
+    needed = np.take_along_axis(place, held[near].reshape(len(asked), -1), 1).reshape(*near.shape, -1).min(2) + 1
+    return int(np.quantile(needed, found))
+
+
 def _lists(rows: DataFrame, centroids: Centroids, width: int, ratio: float, longest: float | None = None) -> DataFrame:
     """Add ``list``: one row per posting list within ``ratio`` times the nearest centroid's distance."""
     shared = rows.sparkSession.sparkContext.broadcast(centroids)  # 4,096 points at most
@@ -124,7 +142,6 @@ def search(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     probe: int = 48,
-    share: float = 0.375,
     ratio: float = 1.35,
 ) -> DataFrame:
     """The ``k`` nearest other vectors found for each query: query_id, rank, vec_id, score.
@@ -133,8 +150,8 @@ def search(
     ties go to the smaller id. Vectors that are null, zero or hold a null or
     non-finite component take no part, neither do rows without an id; of rows
     with one id and one vector a single one counts. All vectors must have the
-    same length. A query reads the nearest ``share`` of all lists, ``probe`` at
-    least; one that finds fewer than ``k`` is compared with all vectors.
+    same length. A query reads as many of the nearest lists as
+    ``lists_needed`` says, ``probe`` at least; one that finds fewer than ``k`` is compared with all vectors.
     """
     base = usable(vectors, id_col, vector_col).distinct()
     asked = usable(queries, id_col, vector_col).distinct()
@@ -145,7 +162,7 @@ def search(
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
     total, longest = base.agg(F.count("*"), F.max(norm)).first()
     centroids = fit_centroids(_directions(sample, longest), total)
-    probe = max(probe, int(share * len(centroids.points)))
+    probe = max(probe, lists_needed(centroids, sample, longest, k))
     known = vectors.sparkSession.sparkContext.broadcast((np.array([r["id"] for r in part]), sample))
 
     @F.pandas_udf("double")
@@ -159,7 +176,7 @@ def search(
             out += [np.partition(s, -3 * k)[-3 * k] if len(s) > 3 * k else -np.inf for s in scores]
         return pd.Series(out, dtype=float)
 
-    placed = _lists(base, centroids, COPIES, 1.1, longest)
+    placed = _lists(base, centroids, COPIES, SPREAD, longest)
     sizes = placed.groupBy("list").count().withColumn("blocks", F.ceil(F.col("count") / BLOCK).cast("int"))
     blocks = F.broadcast(sizes.select("list", "blocks"))  # one row per list, 4,096 at most
     held = placed.join(blocks, "list").select("list", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"), "id", "v")

@@ -10,6 +10,7 @@ import os
 import random
 import textwrap
 from collections import defaultdict
+from datetime import datetime, timezone
 
 import numpy as np
 import pytest
@@ -160,6 +161,32 @@ def test_archive_round_trip(spark, scratch):
     assert spark.read.parquet(scratch + "/archive/payloads").count() == 4
 
 
+def test_whole_records_are_rebuilt(spark, scratch):
+    """Byte for byte, dates and revisits included."""
+    html = "<p>é</p>" * 200
+    rows = [(1, "http://a", html), (2, "http://b", html), (3, None, "short")]
+    fetched = datetime(2025, 3, 1, 12, tzinfo=timezone.utc)
+    archive.write_archive(spark.createDataFrame(rows, "page_id long, url string, html string"), scratch + "/archive", fetched)
+    got = {r.page_id: bytes(r.record) for r in archive.read_archive(spark, scratch + "/archive").select(
+        "page_id", archive.record_bytes().alias("record")).collect()}
+
+    def record(kind, page, url, body, more="", length=None):
+        digest = hashlib.sha1(body).hexdigest()
+        target = f"WARC-Target-URI: {url}\r\n" if url else ""
+        head = (
+            f"WARC/1.1\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:page:{page}>\r\nWARC-Date: 2025-03-01T12:00:00Z\r\n{target}"
+            f"WARC-Payload-Digest: sha1:{digest}\r\n{more}Content-Type: text/html; charset=utf-8\r\n"
+            f"Content-Length: {len(body) if length is None else length}\r\n\r\n"
+        )
+        return head.encode() + (body if length is None else b"") + b"\r\n\r\n"
+
+    profile = "WARC-Refers-To: <urn:page:2>\r\nWARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest\r\n"
+    assert got == {
+        1: record("revisit", 1, "http://a", html.encode(), profile, 0), 2: record("response", 2, "http://b", html.encode()),
+        3: record("response", 3, None, b"short"),
+    }
+
+
 def test_archive_keeps_one_payload_of_repeated_rows(spark, scratch):
     rows = [(1, "u", "page " * 300)] * 3 + [(2, "v", "page " * 300), (2, "v", "other"), (7, "w", "other")] + [(None, "x", "lone")] * 2
     archive.write_archive(spark.createDataFrame(rows, "page_id long, url string, html string"), scratch + "/archive")
@@ -214,6 +241,17 @@ def test_neighbours_recall(spark):
     assert neighbours.search(table.limit(0), table).count() == 0
 
 
+def test_grouped_vectors_need_few_lists():
+    """Neighbours in tight groups are found in a small part of the lists."""
+    rng = np.random.default_rng(3)
+    for groups in (500, 2000):
+        points = rng.normal(size=(groups, 16))[rng.integers(0, groups, 12_000)] + rng.normal(size=(12_000, 16)) / 20
+        longest = np.linalg.norm(points, axis=1).max()
+        centroids = neighbours.fit_centroids(neighbours._directions(points, longest), len(points), size=len(points) // groups)
+        needed = neighbours.lists_needed(centroids, points, longest, 5)
+        assert needed < len(centroids.points) / 10, (groups, needed)
+
+
 def test_neighbours_of_a_small_group_and_of_unequal_norms(spark, monkeypatch):
     rng = np.random.default_rng(2)
     points = rng.normal(size=(6000, 16))
@@ -262,7 +300,7 @@ def test_licenses_are_confirmed_by_wording(spark):
 
 def test_licenses_wrapped_over_lines_and_side_by_side():
     for name, template in licenses.TEMPLATES:
-        wrapped = "int a;\n" + "\n".join(f" * {line}" for line in textwrap.wrap(template, 40)) + "\nint b;"
+        wrapped = "int a;\n" + "\n".join(f" * {line}" for line in textwrap.wrap(template, 40, break_on_hyphens="SPDX" not in template)) + "\nint b;"
         assert [f["license"] for f in licenses.scan(wrapped)] == [name]
     both = "Released under the MIT License. Licensed under the Apache License, Version 2.0."
     assert [f["license"] for f in licenses.scan(both)] == ["MIT", "Apache-2.0"]
@@ -278,3 +316,24 @@ def test_licenses_wrapped_over_lines_and_side_by_side():
 ])
 def test_licenses_of_other_versions_are_told_apart(notice, license_):
     assert [f["license"] for f in licenses.scan(notice)] == ([license_] if license_ else [])
+
+
+@pytest.mark.parametrize(("notice", "license_"), [
+    ("// SPDX-License-Identifier: Apache-2.0", ["Apache-2.0"]), ("# SPDX-License-Identifier: GPL-2.0-or-later", ["GPL-2.0"]),
+    ("Distributed under the MIT license.", ["MIT"]), ("released under the GPLv2 or later", ["GPL-2.0"]),
+    ("This work is not licensed under the MIT License.", []), ("It was never released under the GPLv3.", []),
+    ("This is not a toy. Licensed under the MIT License.", ["MIT"]),
+    ("This work is not licensed under the GNU General Public License, version 3.", []),
+])
+def test_short_forms_count_and_denials_do_not(notice, license_):
+    assert [f["license"] for f in licenses.scan(f"Some words before it.\n{notice}\nMore words after it.")] == license_
+
+
+def test_missing_languages_are_filled_in(spark):
+    """What the model says takes effect; letters alone don't tell a language. All texts are made up."""
+    words = {"aa": "mano tiru sola neri", "bb": "kxch wrtz gpfk dvst"}
+    rows = [(i, " ".join(random.Random(i).choices(w.split(), k=30)), name) for i in range(60) for name, w in [list(words.items())[i % 2]]]
+    rows += [(100, words["aa"] * 3, None), (101, words["bb"] * 3, None), (102, "123 456", None), (103, None, "aa")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r.doc_id: r.lang for r in corpus_pipeline.known_language(spark, table, "").collect()}
+    assert len(got) == 62 and got[100] == "aa" and got[101] == "bb" and all(got[i] == rows[i][2] for i in range(60))
