@@ -126,4 +126,6 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         names, scores = shared.value.predict(texts.where(texts.notna(), None).tolist())
         return pd.DataFrame({"lang_pred": names, "score": scores})
 
-    return docs.select(*spare).withColumn("_guess", guess(F.col("text"))).select(*spare, "_guess.*")
+    # Marked so that a filter on the language doesn't make the planner predict twice.
+    once = guess.asNondeterministic()
+    return docs.select(*spare).withColumn("_guess", once(F.col("text"))).select(*spare, "_guess.*")
