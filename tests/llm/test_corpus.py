@@ -337,3 +337,11 @@ def test_missing_languages_are_filled_in(spark):
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     got = {r.doc_id: r.lang for r in corpus_pipeline.known_language(spark, table, "").collect()}
     assert len(got) == 62 and got[100] == "aa" and got[101] == "bb" and all(got[i] == rows[i][2] for i in range(60))
+
+
+def test_stage_changes_are_counted_per_source(spark):
+    rows = lambda *r: spark.createDataFrame(list(r), "doc_id long, text string, source string")
+    before = rows((1, "abc", "a"), (2, "abc", "a"), (3, "abc", "a"), (4, None, "b"), (None, "x", "b"), (5, "y", None))
+    after = rows((1, "abc", "a"), (2, "a", "a"), (None, "x", "b"), (5, "y", None))
+    got = {tuple(r) for r in corpus_pipeline.stage_changes(before, after, "s").collect()}
+    assert got == {("s", "a", 3, 1, 1, 1), ("s", "b", 2, 1, 0, 1), ("s", None, 1, 0, 0, 1)}
