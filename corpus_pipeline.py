@@ -7,6 +7,8 @@ before the next one reads it, so a lost executor never repeats earlier stages.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,3 +73,27 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, tables_dir), name.replace(" ", "-"))
     return docs
+
+
+def stage_changes(before: DataFrame, after: DataFrame, stage: str) -> DataFrame:
+    """Per source, how many documents a stage got, dropped, cut and left as they were."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0))
+    left = after.groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source")).agg(F.sum(size).alias("_left"))
+    told = before.groupBy("doc_id", "source").agg(F.count(F.lit(1)).alias("_n"), F.sum(size).alias("_had")).join(
+        left, F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")), "left"
+    )
+    some = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("_n"))), F.lit(0)).alias
+    gone, cut = F.col("_left").isNull(), F.col("_left") < F.col("_had")
+    return told.groupBy("source").agg(
+        F.sum("_n").alias("documents"), some(gone)("dropped"), some(cut)("cut"), some(~gone & ~cut)("kept")
+    ).select(F.lit(stage).alias("stage"), "*")
+
+
+def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each stage before packing, which keeps everything, does to the documents of each source."""
+    docs, parts = spark.read.parquet(f"{tables_dir}/documents.parquet"), []
+    for name, stage in STAGES[:-1]:
+        after = materialize(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+        parts.append(stage_changes(docs, after, name))
+        docs = after
+    return reduce(DataFrame.unionByName, parts)
