@@ -74,6 +74,33 @@ def test_fingerprints_follow_edits(docs, none):
     assert phrases.compare_with_edits(none).count() == 0
 
 
+def _plain_phrases(text: str) -> set[str]:
+    """Phrases by the definition: again and again the shortest stretch that is not in the dictionary yet."""
+    known, phrase = set(), ""
+    for letter in text:
+        phrase += letter
+        if phrase not in known:
+            known.add(phrase)
+            phrase = ""
+    return known
+
+
+def test_likeness_is_the_overlap_of_phrase_sets(docs):
+    """Exact where both sets fit a fingerprint, an estimate beyond."""
+    texts = [t or "" for t in _texts()]
+    exact = 0
+    for r in phrases.compare_with_edits(docs).collect():
+        own, following = texts[r.doc_id], texts[(r.doc_id + 1) % len(texts)]
+        edited = own[: len(own) - len(own) // 4] + following[: len(own) // 4]
+        for other, near in ((edited, r.near_edited), (following, r.near_next)):
+            a, b = _plain_phrases(own), _plain_phrases(other)
+            overlap = len(a & b) / len(a | b) if a | b else 1.0
+            small = len(a | b) <= phrases.KEPT
+            exact += small
+            assert abs(near - overlap) < (1e-9 if small else 0.2), (r.doc_id, near, overlap)
+    assert exact > 20
+
+
 @pytest.mark.parametrize("ids", [[2**60 + 12345678901234567 * i for i in range(40)], [2**63 - 1 - i for i in range(39, -1, -1)], [None] * 40, [None, *range(39)]])
 def test_fingerprints_of_large_and_missing_ids(spark, ids):
     texts = [f"{i:02} made up text" for i in range(40)]
@@ -289,6 +316,34 @@ def test_chat_round_trip_and_sharing(spark):
     assert got[21].turns_sha256 == digest("\n\n") and got[3].loss_sha256 == digest("answer 0") and len(got) == 10
 
 
+def test_trees_hold_each_conversation_token_by_token(spark):
+    """Following a conversation from root to leaf gives its own tokens, positions and attention."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    encode = packing.byte_encoder(ranks).encode_ordinary
+    rng = random.Random(4)
+    said = ["", "hello", "a longer question", "why?", "because"]
+    talks = {c: [(("user", "assistant")[t % 2], rng.choice(said)) for t in range(rng.randint(1, 5))] for c in range(40)}
+    rows = [(c, t, role, text) for c, turns in talks.items() for t, (role, text) in enumerate(turns)]
+    trees = chat.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), ranks)
+    seen = {}
+    for tree in trees.collect():
+        for conversation in tree.conversations:
+            path, at = [], conversation.leaf
+            while at >= 0:
+                path.insert(0, tree.nodes[at])
+                at = tree.nodes[at].parent
+            places = [i for n in path for i in range(n.begin, n.end)]
+            assert [tree.positions[i] for i in places] == list(range(len(places)))
+            for depth, node in enumerate(path):
+                attended = [i for span in node.attends for i in range(span.begin, span.end)]
+                assert attended == [i for n in path[:depth] for i in range(n.begin, n.end)]
+            seen[conversation.conv_id] = [tree.tokens[i] for i in places]
+    want = {c: [i for role, text in turns for part in (f"### {role}: ", text, " </turn>\n") for i in encode(part)] for c, turns in talks.items()}
+    assert seen == want and sum(len(t.tokens) for t in trees.collect()) < sum(map(len, want.values()))
+    digests = {r.conv_id: r.turns_sha256 for r in chat.read_conversations(trees, ranks).collect()}
+    assert digests == {c: hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in turns).encode()).hexdigest() for c, turns in talks.items()}
+
+
 def test_licenses_are_confirmed_by_wording(spark):
     mit = dict(reversed(licenses.TEMPLATES))["MIT"]
     rows = [(1, f"Text before.\n{mit}\nText after."), (2, "We sell a driving license and copyright advice."), (3, None), (4, "")]
