@@ -105,17 +105,20 @@ def _directions(rows: np.ndarray, longest: float | None) -> np.ndarray:
 
 def lists_needed(centroids: Centroids, sample: np.ndarray, longest: float, k: int, found: float = 0.97) -> int:
     """How many of the nearest lists hold the share ``found`` of the ``k`` nearest vectors, measured within a sample."""
-    asked = np.arange(0, len(sample), max(1, len(sample) // 256))
-    scores = sample[asked] @ sample.T
-    scores[np.arange(len(asked)), asked] = -np.inf
-    near = np.argpartition(-scores, min(k, len(sample) - 1), axis=1)[:, :k]
-    held, far = centroids.near(_directions(sample, longest), COPIES)
-    held = np.where(far <= np.maximum(far[:, :1], 0.05) * SPREAD, held, held[:, :1])
-    order = np.argsort(-(_directions(sample[asked], None) @ centroids.points.T), axis=1, kind="stable")
-    place = np.empty_like(order)
-    np.put_along_axis(place, order, np.arange(order.shape[1])[None], 1)
-    needed = np.take_along_axis(place, held[near].reshape(len(asked), -1), 1).reshape(*near.shape, -1).min(2) + 1
-    return int(np.quantile(needed, found))
+    held = []
+    for i in range(0, len(sample), 1024):  # the graph search holds the links of all rows at once
+        lists, far = centroids.near(_directions(sample[i : i + 1024], longest), COPIES)
+        held.append(np.where(far <= np.maximum(far[:, :1], 0.05) * SPREAD, lists, lists[:, :1]))
+    held, needed = np.concatenate(held), []
+    for query in range(0, len(sample), max(1, len(sample) // 256)):
+        scores = sample @ sample[query]
+        scores[query] = -np.inf
+        near = np.argpartition(-scores, min(k, len(sample) - 1))[:k]
+        order = np.argsort(-(centroids.points @ _directions(sample[query : query + 1], None)[0]), kind="stable")
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        needed.append(place[held[near]].min(1) + 1)
+    return int(np.quantile(np.concatenate(needed), found))
 
 
 def _lists(rows: DataFrame, centroids: Centroids, width: int, ratio: float, longest: float | None = None) -> DataFrame:
