@@ -14,7 +14,9 @@ its first holders are compared one by one.
 
 Documents are handled in blocks. A block sends each bucket once, however many
 of its documents are in it, and a q-gram found in very many contexts is not
-gathered at all but goes straight to its windows.
+gathered at all but goes straight to its windows. What a block sends is dealt in
+one step while there are few blocks and in several steps beyond that, so that the
+number of messages a block writes stays bounded however large the corpus is.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ GRAM = 20  # bytes of the initial buckets
 BLOCK_BYTES = 8 << 20  # text of a block, about
 STRETCH = 1 << 20  # suffixes scanned at a time
 CROWDED = 32  # different texts around one q-gram that a block reports
+FAN_OUT = 4096  # messages that a block writes in one step, at most
 _LAST = 2**63 - 1  # stands for a missing doc_id
 _POSITION = np.uint64((1 << 24) - 1)
 
@@ -124,22 +127,84 @@ class Block:
         return at, pointers(self.words, at, self.length)
 
 
-def _pack(*columns: np.ndarray) -> bytes:
-    """Columns of one length as bytes; the first, usually ascending, by its differences."""
-    columns = (np.diff(columns[0], prepend=columns[0].dtype.type(0)), *columns[1:])
-    planes = [np.ascontiguousarray(c).view(np.uint8).reshape(len(c), -1).T.tobytes() for c in columns]
+# Columns of each kind of message. The first three are packed by their differences; ``to`` is the address.
+RUNS, CROWDS, WINDOWS, RUN_ANSWERS, WINDOW_ANSWERS = range(5)
+_ANSWER = ("<u4", "<u4", "u1", "<u4", "<i4")  # to, seat, open, doc_id low and high
+_COLUMNS = {
+    RUNS: ("<u4", "<u4", "<u4", "<u4", "<u4", "<u2", "<u4", "<i4"),  # to, bucket, seat, block, text low and high, doc_id low and high
+    CROWDS: ("<u4", "<u4"),  # to, bucket
+    WINDOWS: ("<u4", "<u8", "<u4", "<u4", "<u4", "<i4"),  # to, bucket, seat, block, doc_id low and high
+    RUN_ANSWERS: _ANSWER,
+    WINDOW_ANSWERS: _ANSWER,
+}
+
+
+def _pack(kind: int, columns: list[np.ndarray]) -> bytes:
+    """Columns of one length as bytes."""
+    typed = [np.asarray(c).astype(k, copy=False) for c, k in zip(columns, _COLUMNS[kind], strict=True)]
+    typed[:3] = [np.diff(c, prepend=c.dtype.type(0)) for c in typed[:3]]
+    planes = [np.ascontiguousarray(c).view(np.uint8).reshape(len(c), -1).T.tobytes() for c in typed]
     return zstandard.compress(b"".join(planes), 1)
 
 
-def _unpack(data: bytes, *kinds: str) -> list[np.ndarray]:
-    data = zstandard.decompress(data)
-    n, out, at = len(data) // sum(np.dtype(k).itemsize for k in kinds), [], 0
-    for k in kinds:
-        size = np.dtype(k).itemsize
-        out.append(np.frombuffer(data, np.uint8, n * size, at).reshape(size, n).T.copy().view(k).reshape(n))
-        at += n * size
-    out[0] = np.cumsum(out[0], dtype=kinds[0])
-    return out
+def _unpack(kind: int, messages: pa.Table) -> list[np.ndarray]:
+    """The columns of all messages of one kind, one after the other."""
+    kinds = _COLUMNS[kind]
+    parts = [[np.empty(0, k) for k in kinds]]
+    for of, data in zip(messages["kind"].to_pylist(), messages["rows"].to_pylist(), strict=True):
+        if of == kind:
+            data = zstandard.decompress(data)
+            n, out, at = len(data) // sum(np.dtype(k).itemsize for k in kinds), [], 0
+            for k in kinds:
+                size = np.dtype(k).itemsize
+                out.append(np.frombuffer(data, np.uint8, n * size, at).reshape(size, n).T.copy().view(k).reshape(n))
+                at += n * size
+            out[:3] = [np.cumsum(c, dtype=c.dtype) for c in out[:3]]
+            parts.append(out)
+    return [np.concatenate(c) for c in zip(*parts, strict=True)]
+
+
+class Routes:
+    """Addresses 0 to ``size`` - 1 of blocks and parts, and the steps in which entries reach them.
+
+    An address has one digit per step, and each step puts one digit right. So a
+    task writes at most ``base`` messages a step, and gets as many.
+    """
+
+    def __init__(self, wanted: int, most: int):
+        self.steps = 1
+        while most**self.steps < wanted:
+            self.steps += 1
+        self.base = next(b for b in range(1, most + 1) if b**self.steps >= wanted)
+        self.size = self.base**self.steps
+
+    def deal(self, here: int, step: int, kind: int, columns: list[np.ndarray]) -> list[tuple[int, int, bytes]]:
+        """Messages (node, kind, rows) that take entries from the node ``here`` one step towards their first column."""
+        if not len(columns[0]):
+            return []
+        order = np.argsort(columns[0], kind="stable")
+        weight = self.base ** (self.steps - 1 - step)
+        digit = columns[0][order].astype(np.int64) // weight % self.base
+        borders = np.flatnonzero(np.diff(digit, prepend=-1))
+        stay = here - here // weight % self.base * weight
+        return [
+            (stay + int(digit[a]) * weight, kind, _pack(kind, [c[order[a:b]] for c in columns]))
+            for a, b in zip(borders, [*borders[1:], len(order)], strict=True)
+        ]
+
+    def deliver(self, messages: DataFrame) -> DataFrame:
+        """Messages of the first step, taken through the other steps."""
+
+        def relay(step: int):
+            def run(table: pa.Table) -> pa.Table:
+                here, kinds = table["node"][0].as_py(), set(table["kind"].to_pylist())
+                return _messages([m for k in sorted(kinds) for m in self.deal(here, step, k, _unpack(k, table))])
+
+            return run
+
+        for step in range(1, self.steps):
+            messages = messages.groupBy("node").applyInArrow(relay(step), _MESSAGE)
+        return messages
 
 
 def _narrowed(edges: np.ndarray, data: bytes) -> np.ndarray:
@@ -155,8 +220,7 @@ def _narrowed(edges: np.ndarray, data: bytes) -> np.ndarray:
     return np.array(out, np.int64)
 
 
-_MESSAGE = "part int, block int, kind int, rows binary"
-_KEY = ("<u4", "<u4", "<u2", "<u4", "<i4")  # bucket; text, low and high; doc_id, low and high
+_MESSAGE = "node int, kind int, rows binary"
 
 
 def _split_id(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -167,31 +231,17 @@ def _join_id(low: np.ndarray, high: np.ndarray) -> np.ndarray:
     return high.astype(np.int64) << 32 | low.astype(np.int64)
 
 
-def _deal(bucket: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """An order that sorts entries by part and the part borders in it."""
-    part = (bucket & np.uint64(0xFFFFFFFF)) % np.uint64(parts)
-    order = np.argsort(part, kind="stable")
-    return order, np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
+def _messages(rows: list[tuple[int, int, bytes]]) -> pa.Table:
+    columns = list(zip(*rows, strict=True)) or [[]] * 3
+    kinds = [pa.int32(), pa.int32(), pa.binary()]
+    return pa.table([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=["node", "kind", "rows"])
 
 
-def _messages(rows: list[tuple[int, int, int, bytes]]) -> pa.Table:
-    columns = list(zip(*rows, strict=True)) or [[]] * 4
-    kinds = [pa.int32(), pa.int32(), pa.int32(), pa.binary()]
-    return pa.table([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=["part", "block", "kind", "rows"])
-
-
-def _apply(
-    answers: pa.Table, kind: int, bucket: np.ndarray, parts: int, first: np.ndarray, doubt: np.ndarray, sent: np.ndarray
-) -> None:
-    """Take over the answers to what was ``sent``: earlier holders, and whether windows must be compared."""
-    order, borders = _deal(bucket, parts)
-    for part, k, data in zip(answers["part"].to_pylist(), answers["kind"].to_pylist(), answers["rows"].to_pylist(), strict=True):
-        if k == kind:
-            at, low, high, open_ = _unpack(data, "<u4", "<u4", "<i4", "u1")
-            target = order[borders[part] : borders[part + 1]]
-            target = target[sent[target]][at]
-            first[target] = _join_id(low, high)
-            doubt[target] = open_ > 0
+def _apply(answers: pa.Table, kind: int, first: np.ndarray, doubt: np.ndarray) -> None:
+    """Take over the answers of one kind: earlier holders, and whether windows must be compared."""
+    _, seat, open_, low, high = _unpack(kind, answers)
+    first[seat] = _join_id(low, high)
+    doubt[seat] = open_ > 0
 
 
 def find_repeats(
@@ -209,82 +259,62 @@ def find_repeats(
     if length < 2 * GRAM:
         raise ValueError(f"length must be at least {2 * GRAM}")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = max(shuffle_partitions(docs), total // BLOCK_BYTES)
+    routes = Routes(max(shuffle_partitions(docs), total // BLOCK_BYTES), FAN_OUT)
     extra = F.struct(*[F.col(c) for c in keep]) if keep else F.lit(None).cast("int")
     dealt = docs.select(
-        F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block"),
+        F.pmod(F.xxhash64("doc_id"), F.lit(routes.size)).cast("int").alias("block"),
         F.col("doc_id").cast("long").alias("doc_id"),
         F.col("text").cast("string").alias("text"),
         extra.alias("extra"),
     )
-    parts = blocks
     no_answers = _messages([])
 
     def block_of(table: pa.Table) -> Block:
         return Block(table["doc_id"].to_pylist(), table["text"].to_pylist(), length)
 
+    def part_of(bucket: np.ndarray) -> np.ndarray:
+        return ((bucket & np.uint64(0xFFFFFFFF)) % np.uint64(routes.size)).astype("<u4")
+
     def send(table: pa.Table) -> pa.Table:
-        block, name, rows = block_of(table), table["block"][0].as_py(), []
-        order, borders = _deal(block.anchor, parts)
-        bucket = (block.anchor >> np.uint64(32)).astype("<u4")
-        for part in range(parts):
-            own = order[borders[part] : borders[part + 1]]
-            if len(own):
-                crowd = block.crowded[own]
-                some = own[~crowd]
-                text = block.text[some]
-                columns = [bucket[some], text.astype("<u4"), (text >> np.uint64(32)).astype("<u2")]
-                rows.append((part, name, 0, _pack(*columns, *_split_id(block.holder[some]))))
-                if crowd.any():
-                    rows.append((part, name, 1, np.unique(bucket[own[crowd]]).tobytes()))
-        return _messages(rows)
+        block, name = block_of(table), table["block"][0].as_py()
+        to, bucket = part_of(block.anchor), (block.anchor >> np.uint64(32)).astype("<u4")
+        some, crowd = np.flatnonzero(~block.crowded), np.flatnonzero(block.crowded)
+        crowd = crowd[np.unique(block.anchor[crowd], return_index=True)[1]]
+        text = block.text[some]
+        runs = [to[some], bucket[some], some, np.full(len(some), name), text & np.uint64(0xFFFFFFFF), text >> np.uint64(32)]
+        rows = routes.deal(name, 0, RUNS, [*runs, *_split_id(block.holder[some])])
+        return _messages(rows + routes.deal(name, 0, CROWDS, [to[crowd], bucket[crowd]]))
 
     def settle(table: pa.Table) -> pa.Table:
         """Per q-gram bucket, sorted by the text around it: who holds a text first, and which texts differ."""
-        names, got, crowds = [], [], [np.empty(0, "<u4")]
-        for name, kind, data in zip(table["block"].to_pylist(), table["kind"].to_pylist(), table["rows"].to_pylist(), strict=True):
-            if kind == 1:
-                crowds.append(np.frombuffer(data, "<u4"))
-            else:
-                got.append(_unpack(data, *_KEY))
-                got[-1].append(np.arange(len(got[-1][0])))
-                names.append(np.full(len(got[-1][0]), name, np.int32))
-        if not got:
+        _, bucket, seat, name, low, high, id_low, id_high = _unpack(RUNS, table)
+        if not len(bucket):
             return no_answers
-        bucket, low, high, id_low, id_high, at = (np.concatenate(c) for c in zip(*got, strict=True))
-        text, ids, name = high.astype(np.uint64) << np.uint64(32) | low, _join_id(id_low, id_high), np.concatenate(names)
+        crowds = _unpack(CROWDS, table)[1]
+        text, ids = high.astype(np.uint64) << np.uint64(32) | low, _join_id(id_low, id_high)
         order = np.lexsort((text, bucket))
-        bucket, text, ids, name, at = bucket[order], text[order], ids[order], name[order], at[order]
+        bucket, text, ids, name, seat = bucket[order], text[order], ids[order], name[order], seat[order]
         new_bucket = np.diff(bucket.astype(np.int64), prepend=-1) != 0
         new_text = new_bucket | np.r_[True, text[1:] != text[:-1]]
         heads, tops = np.flatnonzero(new_text), np.flatnonzero(new_bucket)
-        if not len(heads):
-            return no_answers
         first = np.minimum.reduceat(ids, heads)[np.cumsum(new_text) - 1]
         of = np.cumsum(new_bucket) - 1
         texts = np.add.reduceat(new_text.astype(np.int64), tops)
         several = np.minimum.reduceat(ids, tops) != np.maximum.reduceat(ids, tops)
-        open_ = ((texts > 1) & several | np.isin(bucket[tops], np.concatenate(crowds)))[of]
-        return _answers(name, at, ids, first, open_, 0, table)
+        open_ = ((texts > 1) & several | np.isin(bucket[tops], crowds))[of]
+        return answer(table, RUN_ANSWERS, name, seat, ids, first, open_)
 
-    def _answers(name, at, ids, first, open_, kind, table) -> pa.Table:
+    def answer(table, kind, name, seat, ids, first, open_) -> pa.Table:
         tell = np.flatnonzero((first < ids) | open_)
-        tell = tell[np.argsort(name[tell], kind="stable")]
-        edges = np.flatnonzero(np.diff(name[tell], prepend=-1))
-        part = table["part"][0].as_py()
-        return _messages(
-            [
-                (part, int(name[rows[0]]), kind, _pack(at[rows].astype("<u4"), *_split_id(first[rows]), open_[rows].astype("u1")))
-                for rows in np.split(tell, edges[1:])
-                if len(rows)
-            ]
-        )
+        tell = tell[np.lexsort((seat[tell], name[tell]))]
+        columns = [name[tell], seat[tell], open_[tell], *_split_id(first[tell])]
+        return _messages(routes.deal(table["node"][0].as_py(), 0, kind, columns))
 
     def judged(table: pa.Table, answers: pa.Table) -> tuple[Block, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The block, the first holder of each group, and the windows left to compare with their buckets and holders."""
         block = block_of(table)
         first, doubt = block.holder.copy(), block.crowded.copy()
-        _apply(answers, 0, block.anchor, parts, first, doubt, ~block.crowded)
+        _apply(answers, RUN_ANSWERS, first, doubt)
         at, bucket = block.windows(first, doubt)
         buckets, which = np.unique(bucket, return_inverse=True)
         holder = np.full(len(buckets), _LAST)
@@ -295,33 +325,25 @@ def find_repeats(
         if not table.num_rows:
             return no_answers
         _, _, _, buckets, _, holder = judged(table, answers)
-        order, borders = _deal(buckets, parts)
-        rows = []
-        for part in range(parts):
-            own = order[borders[part] : borders[part + 1]]
-            if len(own):
-                rows.append((part, table["block"][0].as_py(), 2, _pack(buckets[own], *_split_id(holder[own]))))
-        return _messages(rows)
+        name = table["block"][0].as_py()
+        seat = np.arange(len(buckets))
+        return _messages(routes.deal(name, 0, WINDOWS, [part_of(buckets), buckets, seat, np.full(len(seat), name), *_split_id(holder)]))
 
     def compare(table: pa.Table) -> pa.Table:
         """Per window bucket, the first document that has it."""
-        got = [_unpack(data, "<u8", "<u4", "<i4") for data in table["rows"].to_pylist()]
-        name = np.concatenate([np.full(len(g[0]), b, np.int32) for g, b in zip(got, table["block"].to_pylist(), strict=True)])
-        at = np.concatenate([np.arange(len(g[0])) for g in got])
-        bucket, low, high = (np.concatenate(c) for c in zip(*got, strict=True))
+        _, bucket, seat, name, low, high = _unpack(WINDOWS, table)
         ids = _join_id(low, high)
         order = np.argsort(bucket, kind="stable")
         new = np.r_[True, np.diff(bucket[order]) != 0]
         first = np.empty(len(ids), np.int64)
         first[order] = np.minimum.reduceat(ids[order], np.flatnonzero(new))[np.cumsum(new) - 1]
-        return _answers(name, at, ids, first, np.zeros(len(ids), bool), 2, table)
+        return answer(table, WINDOW_ANSWERS, name, seat, ids, first, np.zeros(len(ids), bool))
 
     def cut(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         if not table.num_rows:
             return empty
         block, first, at, buckets, which, holder = judged(table, answers)
-        every = np.ones(len(buckets), bool)
-        _apply(answers, 2, buckets, parts, holder, ~every, every)
+        _apply(answers, WINDOW_ANSWERS, holder, np.zeros(len(buckets), bool))
         cover = np.zeros(block.starts[-1] + length + 1, np.int32)
         gone = first[block.group] < block.ids[block.doc]
         np.add.at(cover, block.first[gone], 1)
@@ -346,11 +368,12 @@ def find_repeats(
     span = pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))
     empty = pa.table({"doc_id": pa.array([], pa.int64()), "n_bytes": pa.array([], pa.int64()), "spans": pa.array([], span), "kept": pa.array([], pa.binary())})
     by_block = dealt.groupBy("block")
-    answers = by_block.applyInArrow(send, _MESSAGE).groupBy("part").applyInArrow(settle, _MESSAGE)
-    asked = by_block.cogroup(answers.groupBy("block")).applyInArrow(ask, _MESSAGE)
-    later = asked.groupBy("part").applyInArrow(compare, _MESSAGE)
+    runs = routes.deliver(by_block.applyInArrow(send, _MESSAGE))
+    answers = routes.deliver(runs.groupBy("node").applyInArrow(settle, _MESSAGE))
+    asked = routes.deliver(by_block.cogroup(answers.groupBy("node")).applyInArrow(ask, _MESSAGE))
+    later = routes.deliver(asked.groupBy("node").applyInArrow(compare, _MESSAGE))
     kind = dealt.schema["extra"].dataType.simpleString()
-    result = by_block.cogroup(answers.unionByName(later).groupBy("block")).applyInArrow(
+    result = by_block.cogroup(answers.unionByName(later).groupBy("node")).applyInArrow(
         cut, f"doc_id long, n_bytes long, spans array<struct<begin:long,end:long>>, kept binary, extra {kind}"
     )
     return result.select("doc_id", "n_bytes", "spans", "kept", *[F.col(f"extra.{c}").alias(c) for c in keep])

@@ -139,8 +139,9 @@ def test_components_of_a_chain_and_a_star(spark):
     assert found == {i: 0 for i in range(21)} | {i: 100 for i in range(100, 130)}
 
 
-@pytest.mark.parametrize("length", [50, 100])
-def test_repeats_equal_brute_force(docs, none, length):
+@pytest.mark.parametrize(("length", "fan_out"), [(50, 4096), (100, 4096), (50, 2)])
+def test_repeats_equal_brute_force(docs, none, length, fan_out, monkeypatch):
+    monkeypatch.setattr(repeats, "FAN_OUT", fan_out)
     seen, want = {}, {}
     for i, t in enumerate(_texts()):
         data = (t or "").encode()
@@ -155,6 +156,25 @@ def test_repeats_equal_brute_force(docs, none, length):
     assert repeats.find_repeats(none, length).count() == 0
 
 
+def test_messages_stay_few_and_reach_their_address():
+    entries, written = 20_000, {}
+    for blocks in (64, 512):
+        routes, rng = repeats.Routes(blocks, 8), np.random.default_rng(1)
+        to = rng.integers(0, routes.size, entries).astype("<u4")
+        sent = routes.deal(5, 0, repeats.CROWDS, [to, np.arange(entries)])
+        written[blocks] = len(sent)
+        for step in range(1, routes.steps):
+            read = [(node, repeats._unpack(kind, repeats._messages([(node, kind, rows)]))) for node, kind, rows in sent]
+            sent = [m for node, columns in read for m in routes.deal(node, step, repeats.CROWDS, columns)]
+        got = []
+        for node, kind, rows in sent:
+            address, entry = repeats._unpack(kind, repeats._messages([(node, kind, rows)]))
+            assert (address == node).all()
+            got += zip(entry.tolist(), address.tolist(), strict=True)
+        assert sorted(got) == list(enumerate(to.tolist()))
+    assert written[64] == written[512] == 8
+
+
 def test_language_on_held_out_texts(spark):
     rng = random.Random(3)
     parts = {"aa": ["the", "ing", "tion", "and"], "bb": ["eau", "oui", "que", "elle"], "cc": ["sch", "ung", "ein", "der"]}
