@@ -6,7 +6,12 @@ a value between j and j+1 to the slot that its permutation names next. A slot
 filled in one round can't improve in a later one, so a document is done once all
 its slots are filled, for most after a round or two. Bands of equal slots bring
 candidates together, their full sets confirm the links, and union-find groups
-them.
+them, in its distributed form of alternating stars.
+
+A bucket too large for one task is first compared within its parts, each joined
+by the same few members. Only members that this leaves outside the bucket's main
+group are then compared across parts, so the copies of one page are sent to a
+task or two each, however many there are.
 """
 
 from __future__ import annotations
@@ -29,6 +34,7 @@ from abonent.llm.pieces import Memory
 ROWS, BANDS = 4, 20  # a link at 0.8 is missed once in 30,000 times, at 0.85 once in 2 million
 SLOTS = ROWS * BANDS
 BLOCK = 1024  # members of a bucket that are compared with as many others in one task
+GUIDES = 32  # members of a large bucket, about, that are compared with all of it first
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _EMPTY = np.uint64(2**64 - 1)
 _word_hash = Memory(xxhash.xxh3_64_intdigest)
@@ -154,6 +160,38 @@ def link_groups(sets: list[np.ndarray], percent: int, first: int = 0) -> list[tu
     return out
 
 
+def _within_parts(members: DataFrame, bins: int) -> DataFrame:
+    """Tasks that compare small buckets whole, and large ones part by part, each part with the bucket's guides."""
+    parts = F.ceil(F.col("size") / BLOCK).cast("int")
+    guide = (parts > 1) & (F.pmod(F.xxhash64("bucket", "head"), "size") < GUIDES)
+    own = F.array(F.pmod(F.xxhash64("head"), parts).cast("int"))
+    placed = members.withColumn("part", F.explode(F.when(guide, F.sequence(F.lit(0), parts - 1)).otherwise(own)))
+    spread = F.when(parts == 1, F.pmod("bucket", F.lit(bins))).otherwise(F.xxhash64("bucket", "part"))
+    return placed.select("head", "bucket", spread.alias("bin"), F.lit(False).alias("left"), F.lit(False).alias("pair"))
+
+
+def _across_parts(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Tasks that compare the members outside a large bucket's main group with all its other members."""
+    known = members.join(groups.withColumnRenamed("node", "head"), "head", "left")
+    known = materialize(known.select("head", "bucket", F.coalesce("component", "head").alias("component")), "members")
+    sizes = known.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
+    main = sizes.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("all"))
+    # Parts below ``outer`` hold the members outside the main group, the others the main group.
+    outer = F.ceil((F.col("all") - F.col("main.n")) / BLOCK).cast("int")
+    inner = F.ceil(F.col("main.n") / BLOCK).cast("int")
+    main = main.select("bucket", F.col("main.component").alias("of"), outer.alias("outer"), inner.alias("inner"))
+    placed = known.join(main.filter("outer > 0"), "bucket")
+    inside = F.col("component") == F.col("of")
+    turn = F.xxhash64("head")
+    own = F.when(inside, F.col("outer") + F.pmod(turn, "inner")).otherwise(F.pmod(turn, "outer")).cast("int")
+    last = F.when(inside, F.col("outer")).otherwise(F.col("outer") + F.col("inner")) - 1
+    placed = placed.select("head", "bucket", own.alias("own"), F.explode(F.sequence(F.lit(0), last)).alias("other"))
+    low, high = F.least("own", "other"), F.greatest("own", "other")
+    return placed.select(
+        "head", "bucket", F.xxhash64("bucket", low, high).alias("bin"), (F.col("own") == low).alias("left"), (low != high).alias("pair")
+    )
+
+
 def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets overlap by at least ``percent`` of their union.
 
@@ -173,18 +211,9 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     )
     # Buckets with the same members are compared once.
     once = buckets.filter("size > 1").groupBy("size", "who").agg(F.min(F.struct("band", "key")).alias("of"))
-    parts = F.ceil(F.col("size") / BLOCK).cast("int")
-    once = once.select("of.band", "of.key", parts.alias("parts"))
-    own = F.pmod(F.xxhash64("head"), "parts").cast("int")
-    placed = members.join(once, ["band", "key"]).withColumn("own", own)
-    # A bucket too large for one task is compared part by part.
-    others = F.transform(
-        F.sequence(F.lit(0), F.col("parts") - 1), lambda x: F.struct(F.least(x, "own").alias("i"), F.greatest(x, "own").alias("j"))
-    )
-    placed = placed.select("head", "own", "parts", F.xxhash64("band", "key").alias("bucket"), F.explode(others).alias("p"))
-    bins = shuffle_partitions(docs) * 4
-    spread = F.when(F.col("parts") == 1, F.pmod("bucket", F.lit(bins))).otherwise(F.xxhash64("bucket", "p.i", "p.j"))
-    tasks = placed.select("head", "bucket", spread.alias("bin"), (F.col("own") == F.col("p.i")).alias("left"), (F.col("p.i") != F.col("p.j")).alias("pair"))
+    once = materialize(once.select("of.band", "of.key", "size"), "buckets")
+    bucket = F.xxhash64("band", "key").alias("bucket")
+    placed = members.join(once, ["band", "key"]).select("head", bucket, "size")
 
     def confirm(group: pd.DataFrame) -> pd.DataFrame:
         known = {i: shingles(t, words) for i, t in zip(group["head"], group["text"], strict=True)}
@@ -192,14 +221,22 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
         for _, bucket in group.sort_values(["bucket", "left"], ascending=False).groupby("bucket", sort=False):
             ids = bucket["head"].to_numpy()
             first = int(bucket["left"].sum()) if bucket["pair"].iloc[0] else 0
-            if first == len(ids) or len(ids) < 2:
+            if len(ids) < 2 or bucket["pair"].iloc[0] and first in (0, len(ids)):
                 continue
             out += [(ids[a], ids[b]) for a, b in link_groups([known[i] for i in ids], percent, first)]
         return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
 
-    texts = tasks.join(rows.withColumnRenamed("doc_id", "head"), "head")
-    links = texts.groupBy("bin").applyInPandas(confirm, "a long, b long")
-    groups = connected_components(links).withColumnRenamed("node", "head")
+    def links(tasks: DataFrame) -> DataFrame:
+        texts = tasks.join(rows.withColumnRenamed("doc_id", "head"), "head")
+        return texts.groupBy("bin").applyInPandas(confirm, "a long, b long")
+
+    groups = connected_components(links(_within_parts(placed, shuffle_partitions(docs) * 4)))
+    large = F.col("size") > BLOCK
+    if not once.filter(large).isEmpty():
+        across = _across_parts(placed.filter(large).select("head", "bucket"), groups)
+        known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        groups = connected_components(known.unionByName(links(across)))
+    groups = groups.withColumnRenamed("node", "head")
     named = classes.select("digest", "head").join(groups, "head", "left")
     named = named.select("digest", F.coalesce("component", "head").alias("component_id"))
     whole = sets.select("doc_id", "n_shingles", "digest").join(named, "digest", "left")

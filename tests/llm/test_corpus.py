@@ -133,6 +133,37 @@ def test_near_copies_equal_brute_force(docs, none, words, percent):
     assert near_copies.near_copies(none).count() == 0
 
 
+def test_large_buckets_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK", 8)
+    monkeypatch.setattr(near_copies, "GUIDES", 2)
+    rng = random.Random(8)
+    pages = [[f"w{p}x{i}" for i in range(60)] for p in range(3)]
+    texts = []
+    for i in range(150):  # of each page some copies are close to each other and some are not
+        words = list(pages[i % 3])
+        for at in rng.sample(range(60), rng.randint(0, 4)):
+            words[at] = f"new{i}"
+        texts.append(" ".join(words))
+    found = near_copies.near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 3, 85).collect()
+    want = _brute_groups(texts, 3, 85)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == dict(enumerate(want))
+    assert 3 < len({g for _, g in want}) < 150
+
+
+@pytest.mark.parametrize("outside", [0, 5])
+def test_copies_of_one_page_are_sent_a_few_times(spark, outside):
+    n = 20_000
+    members = spark.range(n).select(F.col("id").alias("head"), F.lit(1).cast("long").alias("bucket"), F.lit(n).cast("long").alias("size"))
+    within = near_copies._within_parts(members, 8)
+    assert n <= within.count() < 1.1 * n
+    assert within.groupBy("bin").count().agg(F.max("count")).first()[0] < 1.3 * near_copies.BLOCK
+    groups = spark.range(outside, n).select(F.col("id").alias("node"), F.lit(outside).alias("component"))
+    across = near_copies._across_parts(members.select("head", "bucket"), groups)
+    sent = {r["head"]: r["count"] for r in across.groupBy("head").count().collect()}
+    assert len(sent) == (n if outside else 0)
+    assert all(times == 1 for head, times in sent.items() if head >= outside)
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 130)] + [(5, 5), (3, 4)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
