@@ -43,7 +43,8 @@ def numeric_prefix(col: Column | str) -> Column:
 def json_object(body: Column, schema: str) -> Column:
     """The fields ``schema`` of a text that is exactly one JSON object; NULL for anything else, text after it included."""
     found = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<struct<{schema}>>")
-    return F.when(F.size(found) == 1, F.get(found, 0))
+    # As the argument of a function the parsed text is used twice but parsed once.
+    return F.get(F.transform(F.array(found), lambda items: F.when(F.size(items) == 1, F.get(items, 0))), 0)
 
 
 def given_name(fio: Column | str) -> Column:

@@ -115,14 +115,6 @@ def latest_open_order(
 
 # --- registration ------------------------------------------------------------
 
-def _json_string_field(body: Column, field: str) -> Column:
-    """A top-level field of a JSON body only when it is a non-empty JSON string."""
-    parsed = json_object(body, f"{field}: string")
-    raw = F.get_json_object(body, f"$.{field}")
-    quoted = F.regexp_like(body, F.lit(r'"' + field + r'"\s*:\s*"'))
-    return F.when(quoted & has_text(raw), parsed[field])
-
-
 def order_registration(orders: DataFrame, replies: DataFrame) -> DataFrame:
     """Registration outcome of every order: registered, rejected or no_reply."""
     reg = replies.filter(F.col("kind") == "register").select(
@@ -130,23 +122,25 @@ def order_registration(orders: DataFrame, replies: DataFrame) -> DataFrame:
     )
     latest = _latest(reg, ["provider", "ref"], ["body", "transport_error"])
     keyed = orders.select("provider", "id", "user_id").withColumn("ref", F.col("id").cast("string"))
-    joined = keyed.join(latest, ["provider", "ref"], "left")
-    order_id = _json_string_field(F.col("body"), "orderId")
-    form_url = json_object(F.col("body"), "formUrl: string")["formUrl"]
+    joined = keyed.join(latest, ["provider", "ref"], "left").withColumn(
+        "_reply", json_object(F.col("body"), "orderId: string, formUrl: string, errorMessage: string")
+    )
+    # Only a non-empty JSON string is a bank id; a number or null is none.
+    quoted = F.regexp_like(F.col("body"), F.lit(r'"orderId"\s*:\s*"'))
+    order_id = F.col("_reply.orderId")
     has_reply = F.col("reply_id").isNotNull()
-    registered = has_reply & order_id.isNotNull()
+    registered = has_reply & F.coalesce(quoted & has_text(order_id), F.lit(False))
     status = F.when(~has_reply, F.lit("no_reply")).when(registered, F.lit("registered")).otherwise(
         F.lit("rejected")
     )
     reason = F.when(
         has_reply & ~registered,
-        F.coalesce(F.col("transport_error"), json_object(F.col("body"), "errorMessage: string")["errorMessage"],
-                   F.lit("no orderId")),
+        F.coalesce(F.col("transport_error"), F.col("_reply.errorMessage"), F.lit("no orderId")),
     )
     return joined.select(
         "provider", "id", "user_id", status.alias("status"),
         F.when(registered, order_id).alias("ext_id"),
-        F.when(registered, form_url).alias("form_url"),
+        F.when(registered, F.col("_reply.formUrl")).alias("form_url"),
         reason.alias("reason"),
     )
 
