@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from abonent.llm.frames import tokenizer_file
-from abonent.session import materialize
+from abonent.session import discard, materialize
 from abonent.llm.language import UNKNOWN, fit, has_letter, identify
 from abonent.llm.near_copies import near_copies
 from abonent.llm.packing import pack_documents
@@ -90,10 +90,22 @@ def stage_changes(before: DataFrame, after: DataFrame, stage: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What each stage before packing, which keeps everything, does to the documents of each source."""
-    docs, parts = spark.read.parquet(f"{tables_dir}/documents.parquet"), []
-    for name, stage in STAGES[:-1]:
-        after = materialize(stage(spark, docs, tables_dir), name.replace(" ", "-"))
-        parts.append(stage_changes(docs, after, name))
-        docs = after
+    """What each stage before packing, which keeps everything, does to the documents of each source.
+
+    A stage is counted as soon as it has run. Its input and its shuffle files go
+    then, so that the disk holds one stage at a time.
+    """
+    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(cleanup)
+    spark.conf.set(cleanup, "true")
+    try:
+        docs, parts = spark.read.parquet(f"{tables_dir}/documents.parquet"), []
+        for name, stage in STAGES[:-1]:
+            after = materialize(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+            parts.append(materialize(stage_changes(docs, after, name), "stage-changes"))
+            discard(docs)
+            docs = after
+        discard(docs)
+    finally:
+        spark.conf.set(cleanup, before)
     return reduce(DataFrame.unionByName, parts)
