@@ -26,6 +26,7 @@ LIST_SIZE = 500  # vectors a list is meant to hold
 BLOCK = 4_000  # vectors of a list that one task compares at a time
 COPIES = 4  # lists a border vector joins, at most
 SPREAD = 1.1  # how much farther than the nearest their centroids may be
+STEP = 2**18  # links that a search of the graph follows at once, at most
 
 
 def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -43,30 +44,30 @@ class Centroids:
 
     def near(self, rows: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """For each unit vector the ``width`` nearest centroids found in the graph and their distances."""
+        width = min(width, len(self.points))
+        step = max(1, STEP // (width * self.links.shape[1]))
+        found = [self._walk(rows[i : i + step], width) for i in range(0, max(len(rows), 1), step)]
+        return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
+
+    def _walk(self, rows: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Best-first search for all rows at once: open the unopened among the best until none is left."""
         count = len(self.points)
-        width = min(width, count)
-        seen = np.zeros((len(rows), count), bool)
-        if width * self.links.shape[1] >= count:  # the graph would visit most of them
-            marks = rows @ self.points.T
-            best = np.argsort(-marks, axis=1, kind="stable")[:, :width]
-            return best, np.sqrt(np.maximum(2 - 2 * np.take_along_axis(marks, best, 1), 0))
         marks = np.full((len(rows), count), -np.inf, np.float32)
+        opened = np.zeros((len(rows), count), bool)
         entry = np.unique(np.linspace(0, count - 1, max(1, int(count**0.5))).astype(int))
         marks[:, entry] = rows @ self.points[entry].T
         each = np.arange(len(rows))[:, None]
         while True:
-            # Best-first for all rows at once: open the unopened among the best.
             best = np.argpartition(-marks, width - 1, axis=1)[:, :width]
-            fresh = ~seen[each, best] & np.isfinite(marks[each, best])
-            if not fresh.any():
+            at, k = np.nonzero(~opened[each, best] & np.isfinite(marks[each, best]))
+            if not len(at):
                 break
-            at, k = np.nonzero(fresh)
-            opened = best[at, k]
-            seen[at, opened] = True
-            others = self.links[opened]
-            marks[at[:, None], others] = np.einsum("nd,nkd->nk", rows[at], self.points[others])
-        order = np.argsort(-marks[each, best], axis=1, kind="stable")
-        best = best[each, order]
+            opened[at, best[at, k]] = True
+            reached = np.zeros((len(rows), count), bool)
+            reached[at[:, None], self.links[best[at, k]]] = True
+            row, other = np.nonzero(reached & np.isneginf(marks))  # a centroid is compared once
+            marks[row, other] = np.einsum("nd,nd->n", rows[row], self.points[other])
+        best = best[each, np.argsort(-marks[each, best], axis=1, kind="stable")]
         return best, np.sqrt(np.maximum(2 - 2 * marks[each, best], 0))
 
 

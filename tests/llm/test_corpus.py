@@ -319,6 +319,19 @@ def test_neighbours_recall(spark):
     assert neighbours.search(table.limit(0), table).count() == 0
 
 
+def test_graph_finds_the_nearest_centroids():
+    rng = np.random.default_rng(4)
+    points = rng.normal(size=(9000, 16))
+    for size, width in ((3, 8), (90, 60), (9000, 5)):  # 3,000 lists, 100 lists, one list
+        centroids = neighbours.fit_centroids(points, len(points), size=size)
+        rows = (points[:400] / np.linalg.norm(points[:400], axis=1, keepdims=True)).astype(np.float32)
+        found, far = centroids.near(rows, width)
+        exact = np.argsort(-(rows @ centroids.points.T), axis=1)[:, :width]
+        same = np.mean([len(set(a) & set(b)) / len(b) for a, b in zip(found.tolist(), exact.tolist(), strict=True)])
+        assert same > 0.95 and (np.diff(far, axis=1) >= 0).all(), (size, same)
+    assert len(centroids.near(rows[:0], 5)[0]) == 0
+
+
 def test_grouped_vectors_need_few_lists():
     """Neighbours in tight groups are found in a small part of the lists."""
     rng = np.random.default_rng(3)
