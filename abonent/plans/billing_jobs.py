@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from abonent.operators import billing, debtors, history
 from abonent.plans.defaults import AS_OF, ZONE
+from abonent.plans.outputs import write_snapshot
 from abonent.session import prepare
 from abonent.functions.timebands import ts_lit
 from abonent.operators import maintenance
@@ -155,7 +156,7 @@ def current_subscribers(spark: SparkSession, tables_dir: str, out_dir: str) -> D
 
 def run_billing_day_shift(
     spark: SparkSession, tables_dir: str, out_dir: str, as_of=AS_OF, zone: str = ZONE, days: int = 1,
-    back: int = 2,
+    back: int = 2, part_ids: int | None = None,
 ) -> DataFrame:
     """Append one audit row per change, then write the next users snapshot.
 
@@ -164,7 +165,8 @@ def run_billing_day_shift(
     rows (stuffid 0, logtypeid 1, valuename ``date_abonka``, old and new day
     as text, dated ``as_of``) record each shift; the users snapshot is a new
     version folder with only ``date_abonka`` changed. A re-run with the same
-    ``as_of`` changes nothing.
+    ``as_of`` changes nothing. With ``part_ids`` only changed parts of the
+    snapshot are written (see ``write_snapshot``).
     """
     t = Tables(prepare(spark), tables_dir)
     users = current_subscribers(spark, tables_dir, out_dir)
@@ -172,7 +174,7 @@ def run_billing_day_shift(
     changes = billing.billing_day_shift(users, t.packets, t.logs, as_of, zone, days, back).checkpoint(eager=True)
     shifted = changes.select("uid", F.col("new_day").alias("date_abonka"))
     nxt = maintenance.apply_changes(users, shifted, ["uid"], ["date_abonka"])
-    nxt.write.mode("errorifexists").parquet(next_version(spark, f"{out_dir}/users"))
+    write_snapshot(spark, out_dir, "users", nxt, "uid", part_ids)
     changes.select(
         "uid", "gid", F.lit(0).cast("long").alias("stuffid"), F.lit(1).alias("logtypeid"),
         ts_lit(as_of).alias("date"), F.lit("date_abonka").alias("valuename"),

@@ -12,9 +12,9 @@ from abonent.operators.replay import event_runs, first_run, quiet_runs, run_inde
 from abonent.functions.text import has_text
 from abonent.functions.timebands import instant, ts_lit
 from abonent.plans.defaults import AS_OF, ZONE
-from abonent.plans.outputs import append_output
+from abonent.plans.outputs import append_output, write_snapshot
 from abonent.session import prepare
-from abonent.sources.tables import Tables, next_version
+from abonent.sources.tables import Tables
 
 HISTORY_START = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
@@ -90,12 +90,16 @@ def stale_sessions(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFra
     return sessions.stale_sessions(t.radacct, as_of)
 
 
-def run_stale_sessions(spark: SparkSession, tables_dir: str, out_dir: str, as_of=AS_OF) -> str:
-    """Write the next accounting table, in which stale sessions have a stop time, as a new version; returns its path."""
+def run_stale_sessions(
+    spark: SparkSession, tables_dir: str, out_dir: str, as_of=AS_OF, part_ids: int | None = None
+) -> str:
+    """Write the next accounting table, in which stale sessions have a stop time; returns its path.
+
+    It is a new version, or with ``part_ids`` only the changed parts (see ``write_snapshot``).
+    """
     t = Tables(prepare(spark), tables_dir)
-    target = next_version(spark, f"{out_dir}/radacct")
-    sessions.close_stale_sessions(t.radacct, sessions.stale_sessions(t.radacct, as_of)).write.parquet(target)
-    return target
+    rows = sessions.close_stale_sessions(t.radacct, sessions.stale_sessions(t.radacct, as_of))
+    return write_snapshot(spark, out_dir, "radacct", rows, "radacctid", part_ids)
 
 
 def router_outages(

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from abonent.functions.timebands import ts_lit
 from abonent.operators import maintenance, tickets
 from abonent.plans.defaults import AS_OF, ZONE
+from abonent.plans.outputs import write_snapshot
 from abonent.session import ensure_checkpoint_dir, prepare
 from abonent.sources.schemas import SCHEMAS
-from abonent.sources.tables import Tables, next_version, path_exists
+from abonent.sources.tables import Tables, path_exists
 
 
 def new_ticket_alert(
@@ -84,7 +85,7 @@ def current_tickets(spark: SparkSession, tables_dir: str, out_dir: str) -> DataF
 
 def run_ticket_transition(
     spark: SparkSession, tables_dir: str, out_dir: str, which: str = "start", as_of=AS_OF,
-    days: int = 3, staff: int = 1,
+    days: int = 3, staff: int = 1, part_ids: int | None = None,
 ) -> DataFrame:
     """Append one log row and one note per change, then write the next tickets snapshot.
 
@@ -92,7 +93,8 @@ def run_ticket_transition(
     the changes of earlier runs. The change set is checkpointed once and every
     output derives from it. Logs and notes are appended only where not yet
     written for this change, the changes after them, and the snapshot is a new
-    version folder, so a run that dies part-way is simply run again.
+    version folder, so a run that dies part-way is simply run again. With
+    ``part_ids`` only changed parts of the snapshot are written (see ``write_snapshot``).
     """
     ensure_checkpoint_dir(prepare(spark))
     base = current_tickets(spark, tables_dir, out_dir)
@@ -113,7 +115,7 @@ def run_ticket_transition(
             rows = maintenance.new_rows(spark.read.parquet(path), rows, key)
         rows.write.mode("append").parquet(path)
     nxt = tickets.apply_ticket_changes(base, changes, cols)
-    nxt.write.mode("errorifexists").parquet(next_version(spark, f"{out_dir}/tickets_tickets"))
+    write_snapshot(spark, out_dir, "tickets_tickets", nxt, "ticketid", part_ids)
     types = {f.name: f.dataType for f in SCHEMAS["tickets_tickets"].fields}
     changes.select(
         "ticketid", ts_lit(as_of).alias("changed_at"), F.lit(old).alias("old_status"), "new_status",
