@@ -66,59 +66,53 @@ def ensure_categories(existing: DataFrame, wanted: DataFrame) -> DataFrame:
 
 # --- guarded registry reloads ------------------------------------------------------
 
-def latest_valid_inventory(replies: DataFrame, service: str, as_of, at_once: int = 8) -> DataFrame:
+def latest_valid_inventory(replies: DataFrame, service: str, as_of, at_once: int = 8) -> DataFrame | None:
     """The newest inventory payload whose body is JSON with code 0 and a non-null result array.
 
-    Zero or one row with ``result`` as an array of string arrays. Replies are
-    parsed from the newest on, ``at_once`` at a time, until one is valid.
+    One row with ``result`` as an array of string arrays, or None without a
+    valid reply. Replies are parsed from the newest on, ``at_once`` at a time,
+    until one is valid.
     """
-    inventory = replies.filter(
+    older = replies.filter(
         (F.col("service") == service) & (F.col("kind") == "inventory") & (F.col("ts") <= ts_lit(as_of))
     )
     code_is_int = F.regexp_like(F.col("body"), F.lit(r'"code"\s*:\s*-?[0-9]+\s*[,}]'))
-    older = inventory
-    while True:
-        newest = older.orderBy(F.desc("ts"), F.desc("reply_id")).limit(at_once)
-        next_ = newest.select(F.unix_micros("ts").alias("at"), "reply_id").collect()
-        if not next_:
-            return replies.sparkSession.createDataFrame([], "result array<array<string>>")
-        at, last = F.timestamp_micros(F.lit(next_[-1]["at"])), F.lit(next_[-1]["reply_id"])
-        parsed = older.filter((F.col("ts") > at) | ((F.col("ts") == at) & (F.col("reply_id") >= last))).withColumn(
-            "_p", json_object(F.col("body"), "code: int, result: array<array<string>>")
-        )
-        valid = parsed.filter(code_is_int & (F.col("_p.code") == 0) & F.col("_p.result").isNotNull())
-        best = valid.agg(F.max(F.struct("ts", "reply_id", F.col("_p.result").alias("result"))).alias("_b")).filter(
-            F.col("_b").isNotNull()
-        ).select(F.col("_b.result").alias("result"))
-        if not best.isEmpty():
-            return best
-        older = older.filter((F.col("ts") < at) | ((F.col("ts") == at) & (F.col("reply_id") < last)))
-
-
-def _reload(current: DataFrame, payload: DataFrame, rows_of: DataFrame) -> DataFrame:
-    """The reloaded rows when a valid payload exists, else ``current`` unchanged."""
-    marker = payload.select(F.lit(0).alias("_k"))
-    kept = current.withColumn("_k", F.lit(0)).join(marker, "_k", "left_anti").drop("_k")
-    return rows_of.unionByName(kept)
+    parsed = json_object(F.col("body"), "code: int, result: array<array<string>>")
+    at = lambda reply: F.timestamp_micros(F.lit(reply["at"]))
+    newest_first = lambda rows: rows.orderBy(F.desc("ts"), F.desc("reply_id"))
+    place = [F.unix_micros("ts").alias("at"), "reply_id"]
+    while next_ := newest_first(older).limit(at_once).select(*place).collect():
+        last = next_[-1]
+        later = (F.col("ts") > at(last)) | ((F.col("ts") == at(last)) & (F.col("reply_id") >= last["reply_id"]))
+        read = older.filter(later).withColumn("_p", parsed)
+        valid = read.filter(code_is_int & (F.col("_p.code") == 0) & F.col("_p.result").isNotNull())
+        best = newest_first(valid.select("ts", "reply_id")).limit(1).select(*place).first()
+        if best:
+            chosen = valid.filter((F.col("ts") == at(best)) & F.col("reply_id").eqNullSafe(best["reply_id"]))
+            return chosen.limit(1).select("_p.result")
+        older = older.filter(~later)
+    return None
 
 
 def refresh_devices(replies: DataFrame, current: DataFrame, as_of) -> DataFrame:
     """Device allow-list from the newest valid inventory; repeated items kept."""
     payload = latest_valid_inventory(replies, "devices", as_of)
-    items = payload.select(F.explode("result").alias("_item")).select(
+    if payload is None:
+        return current.select("username", "attribute", "op", "value")
+    return payload.select(F.explode("result").alias("_item")).select(
         F.get(F.col("_item"), 0).alias("username"),
         F.lit("Auth-Type").alias("attribute"), F.lit(":=").alias("op"), F.lit("Accept").alias("value"),
     )
-    return _reload(current.select("username", "attribute", "op", "value"), payload, items)
 
 
 def refresh_routers(replies: DataFrame, current: DataFrame, as_of, secret_ref: str) -> DataFrame:
     """Router registry from the newest valid inventory; the secret comes only from configuration."""
     payload = latest_valid_inventory(replies, "routers", as_of)
-    items = payload.select(F.explode("result").alias("_item")).select(
+    if payload is None:
+        return current.select("nasname", "secret")
+    return payload.select(F.explode("result").alias("_item")).select(
         F.get(F.col("_item"), 0).alias("nasname"), F.lit(secret_ref).alias("secret"),
     )
-    return _reload(current.select("nasname", "secret"), payload, items)
 
 
 # --- snapshots ---------------------------------------------------------------------
