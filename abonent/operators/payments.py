@@ -81,6 +81,7 @@ def order_requests(
         F.col("amount").cast("decimal(10,2)").alias("order_price"),
         (F.col("amount") * 100).cast("long").alias("amount_minor"),
         expires.alias("expires_at"),
+        ts_lit(as_of).alias("order_time"),
         F.concat_ws(":", F.lit(kind), F.lit(provider), F.col("uid").cast("string"), F.lit(period))
         .alias("request_key"),
     )
@@ -155,12 +156,11 @@ def apply_registration(orders: DataFrame, registration: DataFrame) -> DataFrame:
     ).select(*orders.columns)
 
 
-def next_orders(orders: DataFrame, replies: DataFrame, requests: DataFrame, as_of) -> DataFrame:
+def next_orders(orders: DataFrame, replies: DataFrame, requests: DataFrame) -> DataFrame:
     """The next ``payment_orders`` table: bank ids from the landed replies, then the new order requests."""
     columns = ["id", "provider", "user_id", "order_id", "ext_id", "order_time", "order_price"]
     known = apply_registration(orders, order_registration(orders, replies)).select(*columns)
-    new = requests.withColumn("ext_id", F.lit(None).cast("string")).withColumn("order_time", ts_lit(as_of))
-    return known.unionByName(new.select(*columns))
+    return known.unionByName(requests.withColumn("ext_id", F.lit(None).cast("string")).select(*columns))
 
 
 def not_ordered_at(audience: DataFrame, orders: DataFrame, provider: str, as_of) -> DataFrame:

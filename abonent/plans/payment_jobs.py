@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from abonent.functions.timebands import instant
 from abonent.operators import billing, maintenance, messaging, payments
 from abonent.plans.defaults import AS_OF, ZONE
-from abonent.plans.outputs import append_output, read_output
+from abonent.plans.outputs import append_output, read_output, write_version
 from abonent.session import prepare
-from abonent.sources.tables import Tables, conform, latest_version, next_version
+from abonent.sources.tables import Tables, conform, latest_version
 from abonent.sources.schemas import SCHEMAS
 
 ORDER_COLUMNS = (
@@ -143,19 +143,17 @@ def order_conversion(spark: SparkSession, tables_dir: str, as_of=AS_OF, days: in
 
 
 def order_table_update(
-    spark: SparkSession, tables_dir: str, as_of=AS_OF, days: int = 2, zone: str = ZONE, provider: str = "bank_a",
-    orders: DataFrame | None = None,
+    spark: SparkSession, tables_dir: str, as_of=AS_OF, days: int = 2, zone: str = ZONE, provider: str = "bank_a"
 ) -> DataFrame:
     """The next ``payment_orders`` table: bank ids from the replies, then today's payment reminders as new orders.
 
-    ``orders`` replaces the landed table. Subscribers it already holds an
-    order for from this very run get no second one.
+    Subscribers for whom it already holds an order from this very run get no second one.
     """
     t = Tables(prepare(spark), tables_dir)
-    current = t.payment_orders if orders is None else orders
+    current = t.payment_orders
     audience = payments.not_ordered_at(_audience(t, "payment", as_of, zone, days), current, provider, as_of)
     requests = payments.order_requests(audience, current, provider, as_of, "payment", zone)
-    return payments.next_orders(current, t.service_replies, requests, as_of)
+    return payments.next_orders(current, t.service_replies, requests)
 
 
 def run_order_table_update(
@@ -164,17 +162,20 @@ def run_order_table_update(
 ) -> str:
     """Write the next orders table as a new version under ``out_dir``; returns its path.
 
-    It starts from the landed orders together with those of the newest
-    version that have not landed yet.
+    Today's payment reminders are requested first, unless they already are. The
+    table holds the landed orders, those of the newest version that have not
+    landed yet, and every request of ``run_reminder_orders``, whatever its kind,
+    so that no reminder is ordered twice.
     """
-    orders = Tables(prepare(spark), tables_dir).payment_orders
+    run_reminder_orders(spark, tables_dir, out_dir, "payment", provider, as_of, zone, days)
+    t, key = Tables(spark, tables_dir), ["provider", "id"]
+    orders = t.payment_orders
     newest = latest_version(spark, f"{out_dir}/payment_orders")
     if newest is not None:
         own = conform(spark.read.parquet(newest), SCHEMAS["payment_orders"])
-        orders = orders.unionByName(own.join(orders.select("provider", "id"), ["provider", "id"], "left_anti"))
-    target = next_version(spark, f"{out_dir}/payment_orders")
-    order_table_update(spark, tables_dir, as_of, days, zone, provider, orders).write.parquet(target)
-    return target
+        orders = orders.unionByName(own.join(orders.select(*key), key, "left_anti"))
+    requests = read_output(spark, out_dir, "order_requests").join(orders.select(*key), key, "left_anti")
+    return write_version(spark, out_dir, "payment_orders", payments.next_orders(orders, t.service_replies, requests))
 
 
 def payment_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -199,7 +200,7 @@ def reminder_effect(spark: SparkSession, tables_dir: str, as_of=AS_OF, zone: str
 
 def run_reminder_orders(
     spark: SparkSession, tables_dir: str, out_dir: str, kind: str = "payment",
-    provider: str = "bank_a", as_of=AS_OF, zone: str = ZONE,
+    provider: str = "bank_a", as_of=AS_OF, zone: str = ZONE, days: int | None = None,
 ) -> DataFrame:
     """Append this run's order requests to ``out_dir/order_requests``, once per key."""
     path = f"{out_dir}/order_requests"
@@ -210,7 +211,7 @@ def run_reminder_orders(
         orders = orders.unionByName(
             existing.select(*[c for c in orders.columns if c in existing.columns]), allowMissingColumns=True
         )
-    fresh = reminder_orders(spark, tables_dir, kind, provider, as_of, zone, orders=orders)
+    fresh = reminder_orders(spark, tables_dir, kind, provider, as_of, zone, days, orders)
     fresh.write.mode("append").parquet(path)
     return fresh
 

@@ -152,3 +152,20 @@ def test_id_ranges_split_a_skewed_table_evenly(spark):
     counts = [rows.filter(r).count() for r in ranges]
     assert len(ranges) == 10 and sum(counts) == 1003 and max(counts) < 150
     assert id_ranges(known.limit(0)) == ["1 = 1"]
+
+
+def test_reminders_of_every_kind_are_ordered_once(spark, data_dir, scratch):
+    """Requests made before the table is updated become its orders; none is made anew."""
+    sf, key = f"{data_dir}/sf0.01", ["provider", "id"]
+    requested = [
+        payment_jobs.run_reminder_orders(spark, sf, scratch, kind, provider).select(*key, "user_id", "order_price", "order_time")
+        for kind, provider in (("payment", "bank_a"), ("block", "bank_a"), ("credit", "bank_b"))
+    ]
+    before = spark.read.parquet(f"{sf}/payment_orders.parquet")
+    # Another moment of the same local day asks for nothing that is already ordered.
+    for as_of in ("2025-03-01T00:00:00Z", "2025-03-01T03:00:00Z"):
+        after = spark.read.parquet(payment_jobs.run_order_table_update(spark, sf, scratch, as_of=as_of))
+        new = after.join(before, key, "left_anti").select(requested[0].columns)
+        wanted = requested[0].unionByName(requested[1]).unionByName(requested[2])
+        assert new.count() == wanted.count() == new.select(*key).distinct().count() > 0
+        assert new.exceptAll(wanted).isEmpty()
