@@ -42,6 +42,15 @@ def _digests(rows: DataFrame, name: str) -> DataFrame:
     return rows.groupBy("part").agg(F.struct(F.count(F.lit(1)), total).alias(name))
 
 
+def _write_all_parts(spark: SparkSession, out_dir: str, name: str, parted: DataFrame) -> str:
+    """Write the next version of a table in parts; returns its path."""
+    if parted.isEmpty():  # without a part there would be no file to name the columns
+        return write_version(spark, out_dir, name, parted.drop("part"))
+    target = next_version(spark, f"{out_dir}/{name}")
+    parted.repartition("part").write.partitionBy("part").parquet(target)
+    return target
+
+
 def write_snapshot(
     spark: SparkSession, out_dir: str, name: str, rows: DataFrame, key: str, part_ids: int | None = None
 ) -> str:
@@ -56,30 +65,25 @@ def write_snapshot(
     in parts, a whole new version is written. Readers that must not meet a
     half-finished change need whole versions.
     """
-    if part_ids is None or rows.isEmpty():  # no part would hold an empty table's columns
+    if part_ids is None:
         return write_version(spark, out_dir, name, rows)
     parted = rows.withColumn("part", F.expr(f"({key} - pmod({key}, {part_ids})) div {part_ids}"))
-    whole = parted.repartition("part").write.partitionBy("part")
     newest = latest_version(spark, f"{out_dir}/{name}")
     kept = None if newest is None else spark.read.parquet(newest)
     if kept is None or set(kept.columns) != set(parted.columns):
-        target = next_version(spark, f"{out_dir}/{name}")
-        whole.parquet(target)
-        return target
+        return _write_all_parts(spark, out_dir, name, parted)
     kept = kept.select(*[F.col(c).cast(t).alias(c) for c, t in parted.dtypes])
     now, before = _digests(parted, "_now"), _digests(kept, "_before").withColumnRenamed("part", "_part")
     same_part = F.col("part").eqNullSafe(F.col("_part"))
     both = now.join(before, same_part, "full").filter(~F.col("_now").eqNullSafe(F.col("_before")))
     changed = materialize(both.select("part", F.col("_now").isNull().alias("gone")), "changed-parts")
     if not changed.filter("gone").isEmpty():
-        target = next_version(spark, f"{out_dir}/{name}")
-        whole.parquet(target)
+        newest = _write_all_parts(spark, out_dir, name, parted)
     else:
-        target = newest
         touched = parted.join(changed.select(F.col("part").alias("_part")), same_part, "left_semi").repartition("part")
-        touched.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(target)
+        touched.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(newest)
     discard(changed)
-    return target
+    return newest
 
 
 def write_router_list(
