@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from abonent.functions.timebands import DEFAULT_ZONE, local_ts, ts_lit
@@ -27,38 +27,55 @@ def router_outages(
 ) -> DataFrame:
     """Windows in which an access router cut off many of its subscribers, and what became of them.
 
-    Only a session that ends in a window can have been cut off in it, so each
-    session belongs to one window. Windows with too few such sessions go before
-    anybody's other sessions are looked at.
+    Subscribers are judged at window bounds only, so sessions that one starts between
+    two bounds count as one, which lasts to their latest stop. No session is compared
+    with another: the rows of a subscriber or router are read once in order of time,
+    and there are at most a few per window, however many sessions there are.
     """
     w, now = int(window.total_seconds()) * 1_000_000, ts_lit(as_of)
-    micros = F.unix_micros
+    micros, forever = F.unix_micros, F.lit(1 << 62)
+
+    def bound(at):
+        """The first window bound at or after an instant."""
+        return F.ceil(F.col(at) / w).cast("long") * w
+
     sessions = sessions_once(radacct, "uid", "nasipaddress", "acctstarttime", "acctstoptime").filter(
         F.col("uid").isNotNull() & (F.col("acctstarttime") <= now)
         & (F.col("acctstoptime").isNull() | (F.col("acctstoptime") >= F.col("acctstarttime")))
-    ).select("uid", "nasipaddress", micros("acctstarttime").alias("start"), micros("acctstoptime").alias("stop"))
-    begin = (F.ceil(F.col("stop") / w) - 1).cast("long") * w
-    place = ["nasipaddress", "s"]
-    ended = sessions.withColumn("s", begin).filter(
-        (F.col("start") <= F.col("s")) & (F.col("s") + w <= micros(now))
-    ).select("uid", *place).distinct()
-    many = ended.groupBy(*place).count().filter(F.col("count") >= threshold).drop("count")
-    suspects = ended.join(many, place)
-
-    moment = F.col("s") + w
-    after = suspects.select("uid", "s").distinct().join(sessions.drop("nasipaddress"), "uid").groupBy("uid", "s").agg(
-        F.bool_or((F.col("start") <= moment) & (F.col("stop").isNull() | (F.col("stop") > moment))).alias("_open"),
-        F.max(F.when(F.col("stop") <= moment, F.col("stop"))).alias("_left"),
-        F.min(F.when(F.col("start") > moment, F.col("start"))).alias("_back"),
-    ).filter(~F.col("_open"))
+    ).select(
+        "uid", "nasipaddress", micros("acctstarttime").alias("start"),
+        F.coalesce(micros("acctstoptime"), forever).alias("stop"),
+    ).withColumns({"since": bound("start"), "until": bound("stop")})
+    seen = sessions.filter(F.col("since") < F.col("until")).select("nasipaddress", "uid", "since", "until")
+
+    # Offline at a bound: all that began before it has stopped, and the next start is later.
+    in_time = Window.partitionBy("uid").orderBy("since")
+    away = sessions.groupBy("uid", "since").agg(F.min("start").alias("start"), F.max("stop").alias("stop")).select(
+        "uid", F.max("stop").over(in_time).alias("_left"), F.lead("start").over(in_time).alias("_back")
+    ).withColumn("until", bound("_left")).filter(
+        (F.col("until") <= micros(now)) & (F.col("_back").isNull() | (F.col("_back") > F.col("until")))
+    )
     lost = (F.coalesce("_back", micros(now)) - F.col("_left")).cast("decimal(38,0)")
-    cut = suspects.join(after, ["uid", "s"]).groupBy(*place).agg(
+    cut = seen.drop("since").join(away, ["uid", "until"]).distinct().groupBy(
+        "nasipaddress", (F.col("until") - w).alias("s")
+    ).agg(
         F.count(F.lit(1)).alias("dropped"), F.count("_back").alias("returned"), F.sum(lost).alias("_lost")
-    ).filter(F.col("dropped") >= threshold)
-    online = cut.select(*place).join(sessions, "nasipaddress").filter(
-        (F.col("start") <= F.col("s")) & (F.col("stop").isNull() | (F.col("stop") > F.col("s")))
-    ).groupBy(*place).agg(F.count_distinct("uid").alias("online"))
-    return cut.join(online, place).filter(F.col("dropped") >= share * F.col("online")).select(
+    ).filter((F.col("dropped") >= threshold) & F.col("nasipaddress").isNotNull())
+
+    # Online: one more from the bound at which a subscriber is first seen, one less from the first without them.
+    earlier = Window.partitionBy("nasipaddress", "uid").orderBy("since").rowsBetween(Window.unboundedPreceding, -1)
+    stays = seen.groupBy("nasipaddress", "uid", "since").agg(F.max("until").alias("until")).withColumn(
+        "since", F.greatest("since", F.max("until").over(earlier))
+    ).filter(F.col("since") < F.col("until"))
+    begun = F.struct(F.col("since").alias("s"), F.lit(1).alias("step"))
+    over = F.struct(F.col("until").alias("s"), F.lit(-1).alias("step"))
+    steps = stays.select("nasipaddress", F.explode(F.array(begun, over)).alias("_c")).groupBy(
+        "nasipaddress", F.col("_c.s").alias("s")
+    ).agg(F.sum("_c.step").alias("_step"))
+    online = F.sum("_step").over(Window.partitionBy("nasipaddress").orderBy("s"))
+    return steps.unionByName(cut, allowMissingColumns=True).withColumn("online", online).filter(
+        F.col("dropped") >= share * F.col("online")
+    ).select(
         "nasipaddress", F.timestamp_micros("s").alias("window_start"), "online", "dropped", "returned",
         (F.col("_lost") * F.lit("0.000001").cast("decimal(7,6)")).cast("decimal(38,6)").alias("lost_seconds"),
     )

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import json
+import time
 from datetime import timedelta
 
-from abonent.operators import network, tickets
+from pyspark.sql import functions as F
+
+from abonent.operators import network, sessions, tickets
 from tests.fixtures import frame, ts, user
 
 AS_OF = ts("2024-01-31 00:00:00")
@@ -118,6 +121,24 @@ def test_outage_history_equals_repeated_checks(spark, data_dir):
     assert hist == brute and brute
 
 
+def test_router_outages_stay_quick_when_every_window_has_one(spark):
+    """Ten subscribers of one router drop every twenty minutes for nine months and return 18 minutes later."""
+    n = 20_000
+    first = int(ts("2023-01-01 00:00:00").timestamp())
+    bound = F.lit(first) + F.floor(F.col("id") / 10) * 1200
+    rows = spark.range(10 * n).select(
+        F.col("id").alias("radacctid"), F.col("id").cast("string").alias("acctuniqueid"), (F.col("id") % 10).alias("uid"),
+        F.lit("r1").alias("nasipaddress"), F.timestamp_seconds(bound - 60).alias("acctstarttime"),
+        F.timestamp_seconds(bound + 60).alias("acctstoptime"),
+    )
+    begin = time.monotonic()
+    found = sessions.router_outages(rows, ts("2023-01-01 00:00:00") + timedelta(seconds=1200 * n - 60)).groupBy(
+        "online", "dropped", "returned", "lost_seconds"
+    ).count().collect()
+    assert time.monotonic() - begin < 60
+    assert sorted(tuple(map(int, r)) for r in found) == [(10, 10, 0, 10800, 1), (10, 10, 10, 10800, n - 1)]
+
+
 def test_boost_windows_are_inclusive(spark):
     users = frame(spark, "users", [user(1), user(2, state=2), user(3, sms_tel=None)])
     services = frame(spark, "bugh_uslugi_stat", [
