@@ -29,15 +29,13 @@ from pyspark.sql import functions as F
 from abonent.operators.components import connected_components
 from abonent.llm.frames import shuffle_partitions
 from abonent.session import materialize
-from abonent.llm.pieces import Memory
 
 ROWS, BANDS = 4, 20  # a link at 0.8 is missed once in 30,000 times, at 0.85 once in 2 million
 SLOTS = ROWS * BANDS
 BLOCK = 1024  # members of a bucket that are compared with as many others in one task
 GUIDES = 32  # members of a large bucket, about, that are compared with all of it first
-_WORD = re.compile(rb"[^\x20\x09-\x0D]+")
+_WORD = re.compile(rb"[^\x20\x09-\x0D]+")  # what a word is; bytes.split() finds the same, faster
 _EMPTY = np.uint64(2**64 - 1)
-_word_hash = Memory(xxhash.xxh3_64_intdigest)
 
 
 def _mix(a: np.ndarray, b) -> np.ndarray:
@@ -53,15 +51,16 @@ def shingles(text: str | None, words: int) -> np.ndarray:
     A-Z are lower-cased; words are separated by spaces and ASCII controls 9-13.
     A text with fewer words is one shingle, one without words has none.
     """
-    found = _WORD.findall((text or "").encode("utf-8", "surrogatepass").lower())
+    found = (text or "").encode("utf-8", "surrogatepass").lower().split()
     if not found:
         return np.empty(0, np.uint64)
-    hashes = np.fromiter(map(_word_hash.__getitem__, found), np.uint64, len(found))
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))
     size = min(words, len(found))
     grams = np.full(len(found) - size + 1, size, np.uint64)
     for k in range(size):
         grams = _mix(grams, hashes[k : len(hashes) - size + 1 + k])
-    return np.unique(grams)
+    grams.sort()
+    return grams[np.append(True, grams[1:] != grams[:-1])]
 
 
 def signatures(sets: list[np.ndarray]) -> np.ndarray:

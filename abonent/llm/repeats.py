@@ -32,6 +32,7 @@ from abonent.llm.frames import shuffle_partitions
 GRAM = 20  # bytes of the initial buckets
 BLOCK_BYTES = 8 << 20  # text of a block, about
 STRETCH = 1 << 20  # suffixes scanned at a time
+PORTION = 1 << 13  # pointers computed at a time
 CROWDED = 32  # different texts around one q-gram that a block reports
 FAN_OUT = 4096  # messages that a block writes in one step, at most
 _LAST = 2**63 - 1  # stands for a missing doc_id
@@ -39,9 +40,20 @@ _POSITION = np.uint64((1 << 24) - 1)
 
 
 def _mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    x = (a ^ a >> np.uint64(31)) * np.uint64(0x9FB21C651E98DF25) + b
-    x = (x ^ x >> np.uint64(28)) * np.uint64(0xD6E8FEB86659FD93)
-    return x ^ x >> np.uint64(32)
+    """A 64-bit hash of a pair, element by element, in portions that stay in the processor's cache."""
+    out = np.empty(len(a), np.uint64)
+    spare = np.empty(min(len(a), PORTION), np.uint64)
+    for i in range(0, len(a), PORTION):
+        x = out[i : i + PORTION]
+        high = spare[: len(x)]
+        x[:] = a[i : i + PORTION]
+        x ^= np.right_shift(x, np.uint64(31), out=high)
+        x *= np.uint64(0x9FB21C651E98DF25)
+        x += b[i : i + PORTION]
+        x ^= np.right_shift(x, np.uint64(28), out=high)
+        x *= np.uint64(0xD6E8FEB86659FD93)
+        x ^= np.right_shift(x, np.uint64(32), out=high)
+    return out
 
 
 def _depths(length: int) -> tuple[int, int]:
@@ -57,6 +69,9 @@ def pointers(words: np.ndarray, at: np.ndarray | slice, length: int) -> np.ndarr
     if length == 8:
         return words[at]
     half, later = _depths(length)
+    if isinstance(at, slice) and later < at.stop - at.start:
+        both = pointers(words, slice(at.start, at.stop + later), half)
+        return _mix(both[: at.stop - at.start], both[later:])
     ahead = slice(at.start + later, at.stop + later) if isinstance(at, slice) else at + later
     return _mix(pointers(words, at, half), pointers(words, ahead, half))
 

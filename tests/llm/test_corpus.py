@@ -9,12 +9,14 @@ import hashlib
 import os
 import random
 import textwrap
+import time
 from collections import defaultdict
 from datetime import datetime, timezone
 
 import numpy as np
 import pytest
 import sentencepiece
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -464,3 +466,19 @@ def test_stage_changes_are_counted_per_source(spark):
     after = rows((1, "abc", "a"), (2, "a", "a"), (None, "x", "b"), (5, "y", None))
     got = {tuple(r) for r in corpus_pipeline.stage_changes(before, after, "s").collect()}
     assert got == {("s", "a", 3, 1, 1, 1), ("s", "b", 2, 1, 0, 1), ("s", None, 1, 0, 0, 1)}
+
+
+def test_shingling_takes_little_more_than_hashing_the_words():
+    """Made-up words, nearly all different, as names and numbers are in a large corpus."""
+    text = " ".join(f"w{i * 7919}" for i in range(400_000))
+
+    def best(work):
+        times = []
+        for _ in range(3):
+            begin = time.process_time()
+            work()
+            times.append(time.process_time() - begin)
+        return min(times)
+
+    plain = best(lambda: [xxhash.xxh3_64_intdigest(w) for w in text.encode().split()])
+    assert best(lambda: near_copies.shingles(text, 5)) < 3 * plain
