stale_session_job: compare only the starts from a login's first open session on

Symptom: the job wrote 225 MB and read 349 MB of shuffle data for a 0.05 GB accounting table.
Evidence: every start of every login went through five more shuffles to find its next reconnection, though only 10 thousand of 1 million sessions were open, and no other session's next start is used.
Fix: join the starts with each login's first open session before they are ordered, in 16 parts a login so that a very common one is spread over tasks; both uses of the starts share one shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 529 -> 352 s, shuffle 2.31 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 1590 -> 1055 s, shuffle 14.30 -> 6.19 GB, spill 0.00 -> 0.00 GB, read 2.34 -> 2.34 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 436 -> 311 MB; with hot keys, at 1 GB of input CPU 529 -> 391 s, shuffle 2.14 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 352 -> 302 MB.

@@ -15,6 +15,8 @@ from abonent.functions.timebands import DEFAULT_ZONE, local_ts, ts_lit
 from abonent.operators.network import login_key
 from abonent.operators.running import day_slot, earlier_max
 
+LOGIN_PARTS = 16  # parts in which the starts of one login are compared with its first open session
+
 
 def sessions_once(radacct: DataFrame, *columns: str) -> DataFrame:
     """One row per session: ``acctuniqueid``, ``radacctid`` and ``columns`` of its last record."""
@@ -87,15 +89,23 @@ def stale_sessions(radacct: DataFrame, as_of) -> DataFrame:
     started = sessions_once(radacct, *fields).filter(F.col("acctstarttime") <= ts_lit(as_of)).withColumn(
         "_login", login_key("username")
     )
-    # Ordered by falling start, the greatest negated start so far is the next reconnection.
-    starts = started.select("_login", "nasipaddress", "acctstarttime").distinct().withColumn(
-        "_back", -F.unix_micros("acctstarttime")
+    open_ = started.filter(F.col("acctstoptime").isNull()).drop("acctstoptime")
+    # Most logins have at most their newest session open; what began before the first open one ends none.
+    # Each login is compared in parts, so that one with very many sessions doesn't stay in one task.
+    first = open_.groupBy("_login", "nasipaddress").agg(F.min("acctstarttime").alias("_first")).withColumn(
+        "_part", F.explode(F.sequence(F.lit(0), F.lit(LOGIN_PARTS - 1)))
     )
     slot = -F.unix_date(day_slot("acctstarttime"))
+    # The starts are read twice below; with the slots checked here, both readers share one shuffle.
+    starts = started.filter(slot.isNotNull()).withColumn(
+        "_part", F.pmod(F.xxhash64("acctstarttime"), F.lit(LOGIN_PARTS)).cast("int")
+    ).join(first, ["_login", "nasipaddress", "_part"]).filter(F.col("acctstarttime") >= F.col("_first")).select(
+        "_login", "nasipaddress", "acctstarttime"
+    ).distinct().withColumn("_back", -F.unix_micros("acctstarttime"))
+    # Ordered by falling start, the greatest negated start so far is the next reconnection.
     following = earlier_max(starts, ["_login", "nasipaddress"], ["_back"], F.col("_back"), slot, "_next").filter(
         F.col("_next").isNotNull()
     ).drop("_back")
-    open_ = started.filter(F.col("acctstoptime").isNull()).drop("acctstoptime")
     return open_.join(following, ["_login", "nasipaddress", "acctstarttime"]).select(
         "acctuniqueid", "radacctid", "uid", "username", "nasipaddress", "acctstarttime",
         F.timestamp_micros(-F.col("_next")).alias("acctstoptime"),
