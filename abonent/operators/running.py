traffic_usage_job: account for each subscriber's day in one shuffle

Symptom: the job wrote 216 MB and read 272 MB of shuffle data for a 0.05 GB accounting table.
Evidence: to find overlaps, a day was split by hour, and the latest end of each hour was shuffled three times, the sessions twice; yet nothing is carried over midnight.
Fix: deal the sessions out by subscriber and day once, and sum each day with windows over the order that this leaves. A subscriber with very many sessions is still spread over the days.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 464 -> 354 s, shuffle 2.19 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 8 -> 15 s, peak JVM execution memory of a task 604 -> 134 MB; at 6 GB of input CPU 1729 -> 1013 s, shuffle 13.28 -> 6.14 GB, spill 0.00 -> 0.00 GB, read 2.72 -> 2.72 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 453 -> 235 MB; with hot keys, at 1 GB of input CPU 418 -> 330 s, shuffle 2.01 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 537 -> 134 MB.

@@ -7,14 +7,20 @@ from pyspark.sql import functions as F
 
 
 def earlier_max(
-    df: DataFrame, keys: list[str], order: list[str], value: Column, slot: Column, name: str
+    df: DataFrame, keys: list[str], order: list[str], value: Column, slot: Column | None, name: str
 ) -> DataFrame:
     """Add ``name``: the greatest ``value`` among the rows before each row of its key, NULL before the first.
 
     ``slot`` must not fall as ``order`` rises (an hour or day of the ordering
     time). Rows are compared within a slot; one row per slot carries the
     maximum of the slots before it. Rows with a NULL key or slot are dropped.
+
+    Keys that hold a slot already, such as a subscriber and a day, need none (None):
+    nothing is carried then, and the rows stay dealt out by their keys for a later grouping.
     """
+    if slot is None:
+        group = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return df.dropna(subset=keys).withColumn(name, F.max(value).over(group))
     rows = df.withColumn("_slot", slot).withColumn("_value", value)
     before = Window.partitionBy(*keys).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
     carried = rows.groupBy(*keys, "_slot").agg(F.max("_value").alias("_top")).select(

@@ -145,16 +145,27 @@ def traffic_usage(radacct: DataFrame, as_of, zone: str = DEFAULT_ZONE) -> DataFr
         F.unix_micros(F.greatest(start, midnight(F.col("day")))).alias("_from"),
         F.unix_micros(F.least(F.col("_end"), midnight(F.date_add("day", 1)))).alias("_to"),
         ended.cast("long").alias("_ended"),
-        F.when(ended, F.col("acctinputoctets")).cast("decimal(20,0)").alias("_in"),
-        F.when(ended, F.col("acctoutputoctets")).cast("decimal(20,0)").alias("_out"),
+        F.when(ended, F.col("acctinputoctets")).alias("_in"),
+        F.when(ended, F.col("acctoutputoctets")).alias("_out"),
     )
-    hour = F.floor(F.col("_from") / 3_600_000_000)
-    reached = earlier_max(pieces, ["uid", "day"], ["_from", "_to"], F.col("_to"), hour, "_reached")
+    # Pieces end at midnight, so no day needs anything from the days before it.
+    reached = earlier_max(pieces, ["uid", "day"], ["_from", "_to"], F.col("_to"), None, "_reached")
     fresh = F.greatest(F.lit(0), F.col("_to") - F.greatest("_from", "_reached"))
-    seconds = F.sum(fresh).cast("decimal(24,0)") * F.lit("0.000001").cast("decimal(6,6)")
-    return reached.groupBy("uid", "day").agg(
+    whole_day = Window.partitionBy("uid", "day")
+
+    def total(column, kind="long"):
+        return F.sum(column.cast(kind)).over(whole_day)
+
+    def octets(name):
+        return F.coalesce(total(F.col(name), "decimal(20,0)"), F.lit(0)).cast("decimal(38,0)")
+
+    # The rows lie in order of days by now, so windows sum them without a table of all days in memory.
+    # Only the first piece of a day has none before it: it stands for the day.
+    seconds = total(fresh).cast("decimal(24,0)") * F.lit("0.000001").cast("decimal(6,6)")
+    return reached.select(
+        "uid", "day", "_reached",
         seconds.cast("decimal(18,6)").alias("online_seconds"),
-        F.sum("_ended").alias("sessions"),
-        F.coalesce(F.sum("_in"), F.lit(0)).cast("decimal(38,0)").alias("octets_in"),
-        F.coalesce(F.sum("_out"), F.lit(0)).cast("decimal(38,0)").alias("octets_out"),
-    )
+        total(F.col("_ended")).alias("sessions"),
+        octets("_in").alias("octets_in"),
+        octets("_out").alias("octets_out"),
+    ).filter(F.col("_reached").isNull()).drop("_reached")
