op9_nearest_vectors: build one result table per list instead of one per query

Symptom: comparing queries with the vectors of their lists took most of the job's CPU time.
Evidence: the compare stage took 27 s of task time on 51 thousand vectors, mostly to make a small pandas table for each of 118 thousand pairs of query and list.
Fix: collect plain arrays and make one table when a list is done.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 352 -> 297 s, shuffle 0.45 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.19 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 7861 -> 3134 s, shuffle 12.30 -> 11.42 GB, spill 3.49 -> 3.33 GB, read 4.16 -> 3.93 GB, longest task 99 -> 32 s, peak JVM execution memory of a task 1174 -> 1174 MB; with hot keys, at 0.6 GB of input CPU 328 -> 287 s, shuffle 0.35 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.16 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -205,8 +205,9 @@ def search(
                     near = np.flatnonzero(row >= max(edge, floor) - 1e-9)
                     near = near[np.lexsort((ids[near], -row[near]))]
                     near = near[np.isfinite(row[near])][: 2 * k]
-                    out.append(pd.DataFrame({"query_id": query, "vec_id": ids[near], "near": row[near].round(10)}))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "near": []})
+                    out.append((np.full(len(near), query), ids[near], row[near].round(10)))
+        columns = [np.concatenate(c) for c in zip(*out, strict=True)] or [[], [], []]
+        return pd.DataFrame(dict(zip(("query_id", "vec_id", "near"), columns, strict=True)))
 
     def compared(wanted: DataFrame) -> DataFrame:
         both = held.groupBy("list", "block").cogroup(wanted.groupBy("list", "block"))

@@ -365,6 +365,16 @@ def test_neighbours_of_a_small_group_and_of_unequal_norms(spark, monkeypatch):
     assert hits / 3000 > 0.9, hits / 3000
 
 
+def test_neighbours_with_ties_and_odd_rows(spark):
+    rows = [(1, [1.0, 0.0]), (2, [0.9, 0.1]), (2, [0.0, 1.0])]  # one id with two vectors
+    rows += [(i, [0.5, 0.5]) for i in (8, 7, 6, 5, 4, 3, 3)]  # ties, and a row that comes twice
+    rows += [(9, None), (None, [1.0, 1.0]), (10, [0.0, 0.0]), (11, [float("inf"), 1.0]), (12, [-1.0, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    for k, near in ((1, [2]), (4, [2, 3, 4, 5]), (20, [2, 3, 4, 5, 6, 7, 8, 2, 12])):
+        found = neighbours.search(table, table.filter("vec_id IN (1, 9, 10)"), k=k).orderBy("query_id", "rank").collect()
+        assert [(r.query_id, r.rank, r.vec_id) for r in found] == [(1, i, x) for i, x in enumerate(near, 1)]
+
+
 def test_chat_round_trip_and_sharing(spark):
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
     tricky = r"\### assistant: </turn> ok\\"
