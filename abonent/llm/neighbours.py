op9_nearest_vectors: clean the vectors and find their lists once

Symptom: the job read, checked and shuffled the whole table of vectors again for each of its steps, and searched the lists of every vector at least twice.
Evidence: five of its shuffles held the same 51 thousand vectors; the search for lists ran once to count them and once to fill them, and again when some queries had found too few neighbours.
Fix: keep the cleaned vectors and queries, and the lists of each vector, in the shared working folder for the rest of the run.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 352 -> 297 s, shuffle 0.45 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.19 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 7861 -> 3134 s, shuffle 12.30 -> 11.42 GB, spill 3.49 -> 3.33 GB, read 4.16 -> 3.93 GB, longest task 99 -> 32 s, peak JVM execution memory of a task 1174 -> 1174 MB; with hot keys, at 0.6 GB of input CPU 328 -> 287 s, shuffle 0.35 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.16 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -123,7 +123,7 @@ def lists_needed(centroids: Centroids, sample: np.ndarray, longest: float, k: in
 
 
 def _lists(rows: DataFrame, centroids: Centroids, width: int, ratio: float, longest: float | None = None) -> DataFrame:
-    """Add ``list``: one row per posting list within ``ratio`` times the nearest centroid's distance."""
+    """Add ``lists``: the posting lists within ``ratio`` times the nearest centroid's distance."""
     shared = rows.sparkSession.sparkContext.broadcast(centroids)  # 4,096 points at most
 
     @F.pandas_udf("array<int>")
@@ -136,7 +136,7 @@ def _lists(rows: DataFrame, centroids: Centroids, width: int, ratio: float, long
             out += [b[k] for b, k in zip(best, keep, strict=True)]
         return pd.Series(out)
 
-    return rows.withColumn("list", F.explode(chosen("v")))
+    return rows.withColumn("lists", chosen("v"))
 
 
 def search(
@@ -157,8 +157,9 @@ def search(
     same length. A query reads as many of the nearest lists as
     ``lists_needed`` says, ``probe`` at least; one that finds fewer than ``k`` is compared with all vectors.
     """
-    base = usable(vectors, id_col, vector_col).distinct()
-    asked = usable(queries, id_col, vector_col).distinct()
+    # Both are read several times below.
+    base = materialize(usable(vectors, id_col, vector_col).distinct(), "vectors")
+    asked = materialize(usable(queries, id_col, vector_col).distinct(), "queries")
     if base.isEmpty() or asked.isEmpty():
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     part = base.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).collect()
@@ -180,12 +181,14 @@ def search(
             out += [np.partition(s, -3 * k)[-3 * k] if len(s) > 3 * k else -np.inf for s in scores]
         return pd.Series(out, dtype=float)
 
-    placed = _lists(base, centroids, COPIES, SPREAD, longest)
+    # Lists are counted before they are read, but searched for once only.
+    placed = materialize(_lists(base, centroids, COPIES, SPREAD, longest), "lists").withColumn("list", F.explode("lists"))
     sizes = placed.groupBy("list").count().withColumn("blocks", F.ceil(F.col("count") / BLOCK).cast("int"))
     blocks = F.broadcast(sizes.select("list", "blocks"))  # one row per list, 4,096 at most
     held = placed.join(blocks, "list").select("list", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"), "id", "v")
     wanted = (
         _lists(asked.withColumn("least", least("id", "v")), centroids, probe, ratio)
+        .withColumn("list", F.explode("lists"))
         .join(blocks, "list")
         .select("list", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "id", "v", "least")
     )

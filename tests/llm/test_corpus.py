@@ -375,6 +375,15 @@ def test_neighbours_with_ties_and_odd_rows(spark):
         assert [(r.query_id, r.rank, r.vec_id) for r in found] == [(1, i, x) for i, x in enumerate(near, 1)]
 
 
+def test_neighbours_do_not_read_their_source_again(spark, scratch):
+    table = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(30)], "vec_id long, embedding array<double>")
+    table.write.parquet(f"{scratch}/source")
+    table = spark.read.parquet(f"{scratch}/source")
+    found = neighbours.search(table, table.filter("vec_id < 3"), k=2)
+    assert not [file for file in found.inputFiles() if "/source/" in file]
+    assert found.count() == 6
+
+
 def test_chat_round_trip_and_sharing(spark):
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
     tricky = r"\### assistant: </turn> ok\\"
